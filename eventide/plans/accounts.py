@@ -38,3 +38,14 @@ def fraud_alerts(txns: DataFrame, small: float = SMALL_AMOUNT, large: float = LA
 
 def run_fraud_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return fraud_alerts(read_table(spark, folder, "account_txns"))
+
+
+# --- reference SQL (DuckDB) stating the job's result, used by the tests -------------------
+
+FRAUD_ALERTS_SQL = """
+SELECT seq, account_id, event_time, amount, p_seq AS small_seq FROM (
+  SELECT *, lag(amount) OVER w AS p_amount, lag(event_time) OVER w AS p_time, lag(seq) OVER w AS p_seq
+  FROM (SELECT DISTINCT * FROM account_txns)
+  WINDOW w AS (PARTITION BY account_id ORDER BY event_time, seq))
+WHERE amount > 500.0 AND p_amount < 1.0 AND event_time < p_time + INTERVAL 60 SECOND
+"""

@@ -131,3 +131,48 @@ def run_driving_segments_pattern(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_keyed_event_sort(spark: SparkSession, folder: str) -> DataFrame:
     return keyed_event_sort(_cars(spark, folder))
+
+
+# --- reference SQL (DuckDB) stating each job's result, used by the tests -------------------
+
+_SUMMARY = """min(event_time) AS start_time, count(*) AS length, CAST(trunc(max(speed)) AS INTEGER) AS max_speed,
+       stddev_pop(CAST(coalesce(throttle, 0) AS DOUBLE)) AS erraticness"""
+_LABELLED = """SELECT car_id, start_time, length, max_speed, erraticness,
+       CASE WHEN erraticness < 2.5 THEN 'calm' WHEN erraticness < 5 THEN 'busy' ELSE 'crazy' END AS label"""
+
+DRIVING_SESSIONS_SQL = f"""
+{_LABELLED} FROM (
+  SELECT car_id, sid, {_SUMMARY} FROM (
+    SELECT *, sum(brk) OVER (PARTITION BY car_id ORDER BY event_time, seq ROWS UNBOUNDED PRECEDING) AS sid FROM (
+      SELECT *, CASE WHEN lag(event_time) OVER (PARTITION BY car_id ORDER BY event_time, seq) IS NULL
+                       OR event_time > lag(event_time) OVER (PARTITION BY car_id ORDER BY event_time, seq)
+                          + INTERVAL 15 SECOND THEN 1 ELSE 0 END AS brk
+      FROM (SELECT DISTINCT * FROM car_events)))
+  GROUP BY car_id, sid)
+"""
+
+DRIVING_SEGMENTS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM car_events),
+stops AS (SELECT DISTINCT car_id, event_time AS s FROM d WHERE speed = 0),
+seg AS (
+  SELECT d.*, (SELECT min(s) FROM stops WHERE stops.car_id = d.car_id AND stops.s >= d.event_time) AS nxt
+  FROM d WHERE speed <> 0)
+{_LABELLED} FROM (SELECT car_id, nxt, {_SUMMARY} FROM seg WHERE nxt > event_time GROUP BY car_id, nxt)
+"""
+
+DRIVING_SEGMENTS_PATTERN_SQL = f"""
+WITH d AS (
+  SELECT *, sum(CASE WHEN speed = 0 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY car_id ORDER BY event_time, seq ROWS UNBOUNDED PRECEDING) AS k,
+            sum(CASE WHEN speed = 0 THEN 1 ELSE 0 END) OVER (PARTITION BY car_id) AS total
+  FROM (SELECT DISTINCT * FROM car_events))
+{_LABELLED} FROM (SELECT car_id, k, {_SUMMARY} FROM d WHERE speed <> 0 AND k >= 1 AND k < total GROUP BY car_id, k)
+"""
+
+KEYED_EVENT_SORT_SQL = """
+SELECT seq, id, car_id, event_time, longitude, latitude, consumption, speed, throttle, engine_load,
+       row_number() OVER (PARTITION BY car_id ORDER BY event_time, seq) AS position
+FROM (SELECT *, max(event_time) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pm
+      FROM (SELECT DISTINCT * FROM car_events))
+WHERE pm IS NULL OR event_time > pm - INTERVAL 30 SECOND
+"""

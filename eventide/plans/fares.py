@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions import sql_text as q
 from eventide.functions import geo
 from eventide.functions.times import millis_between, plus_seconds, window_start
 from eventide.operators.basics import distinct_deliveries, latest_per_key
@@ -233,3 +234,70 @@ def run_ride_fare_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_upsert_ride_status(spark: SparkSession, folder: str) -> DataFrame:
     return upsert_ride_status(_rides(spark, folder))
+
+
+# --- reference SQL (DuckDB) stating each job's result, used by the tests -------------------
+
+_DISTINCT_FARES = "(SELECT DISTINCT * FROM fares)"
+_DISTINCT_STARTS = "(SELECT DISTINCT * FROM rides WHERE is_start)"
+
+HOURLY_TIPS_SQL = f"""
+SELECT {q.hour_start('start_time')} + INTERVAL 1 HOUR AS window_end, driver_id, sum(coalesce(tip, 0)) AS tips
+FROM {_DISTINCT_FARES} GROUP BY ALL
+"""
+
+HOURLY_TOP_DRIVER_SQL = f"""
+SELECT window_end, driver_id, tips FROM ({HOURLY_TIPS_SQL})
+QUALIFY row_number() OVER (PARTITION BY window_end ORDER BY tips DESC, driver_id) = 1
+"""
+
+DRIVER_DAILY_EARNINGS_SQL = """
+SELECT driver_id, CAST(start_time AS DATE) AS day, count(*) AS fares, sum(total_fare) AS total,
+       sum(coalesce(tip, 0)) AS tips
+FROM (SELECT * FROM fares QUALIFY row_number() OVER (PARTITION BY ride_id ORDER BY seq DESC) = 1)
+GROUP BY ALL
+"""
+
+GROUP_COUNT_SQL = f"SELECT payment_type, count(tip) AS cnt FROM {_DISTINCT_FARES} GROUP BY payment_type"
+
+RIDES_AND_FARES_SQL = f"""
+SELECT s.ride_id, s.seq AS ride_seq, f.seq AS fare_seq, s.taxi_id, s.driver_id, s.start_time, s.start_lon,
+       s.start_lat, s.end_lon, s.end_lat, s.passenger_cnt, f.payment_type, f.tip, f.tolls, f.total_fare
+FROM {_DISTINCT_STARTS} s JOIN {_DISTINCT_FARES} f ON s.ride_id = f.ride_id
+"""
+
+EXPIRING_JOIN_SQL = f"""
+SELECT coalesce(s.ride_id, f.ride_id) AS ride_id,
+       CASE WHEN s.seq IS NOT NULL AND f.seq IS NOT NULL THEN 'matched'
+            WHEN s.seq IS NOT NULL THEN 'unmatched_ride' ELSE 'unmatched_fare' END AS status,
+       s.seq AS ride_seq, f.seq AS fare_seq, coalesce(s.start_time, f.start_time) AS start_time,
+       s.taxi_id, f.total_fare
+FROM {_DISTINCT_STARTS} s FULL OUTER JOIN {_DISTINCT_FARES} f ON s.ride_id = f.ride_id
+"""
+
+PENDING_JOIN_ROWS_SQL = f"""
+SELECT 'ride' AS side, ride_id, seq, start_time FROM {_DISTINCT_STARTS} s
+WHERE NOT EXISTS (SELECT 1 FROM fares f WHERE f.ride_id = s.ride_id)
+UNION ALL
+SELECT 'fare', ride_id, seq, start_time FROM {_DISTINCT_FARES} f
+WHERE NOT EXISTS (SELECT 1 FROM rides r WHERE r.is_start AND r.ride_id = f.ride_id)
+"""
+
+RIDE_FARE_FACTS_SQL = f"""
+WITH e AS (SELECT * FROM rides WHERE NOT is_start QUALIFY row_number() OVER (PARTITION BY ride_id ORDER BY seq DESC) = 1),
+f AS (SELECT * FROM fares QUALIFY row_number() OVER (PARTITION BY ride_id ORDER BY seq DESC) = 1)
+SELECT e.ride_id, e.taxi_id, e.driver_id, e.start_time, e.end_time, {q.millis('e.start_time', 'e.end_time')} AS millis,
+       {q.box('e.start_lon', 'e.start_lat')} AND {q.box('e.end_lon', 'e.end_lat')} AS in_box,
+       {q.km('e.start_lon', 'e.start_lat', 'e.end_lon', 'e.end_lat')} AS km,
+       f.payment_type, f.tip, f.tolls, f.total_fare
+FROM e LEFT JOIN f ON e.ride_id = f.ride_id
+"""
+
+UPSERT_RIDE_STATUS_SQL = """
+WITH s AS (SELECT * FROM rides WHERE is_start QUALIFY row_number() OVER (PARTITION BY ride_id ORDER BY seq DESC) = 1),
+e AS (SELECT * FROM rides WHERE NOT is_start QUALIFY row_number() OVER (PARTITION BY ride_id ORDER BY seq DESC) = 1)
+SELECT coalesce(s.ride_id, e.ride_id) AS ride_id, coalesce(s.taxi_id, e.taxi_id) AS taxi_id,
+       coalesce(s.driver_id, e.driver_id) AS driver_id, coalesce(s.start_time, e.start_time) AS start_time,
+       e.end_time, CASE WHEN e.ride_id IS NOT NULL THEN 'ended' ELSE 'ongoing' END AS status
+FROM s FULL OUTER JOIN e ON s.ride_id = e.ride_id
+"""

@@ -11,6 +11,8 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from eventide.functions import sql_text as q
 from pyspark.sql import types as T
 
 from eventide.functions import geo
@@ -266,3 +268,34 @@ def run_nearest_taxi_expiring(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_rule_pair_matches(spark: SparkSession, folder: str) -> DataFrame:
     return rule_pair_matches(read_table(spark, folder, "shape_items"), read_table(spark, folder, "shape_rules"))
+
+
+# --- reference SQL (DuckDB) stating each job's result, used by the tests -------------------
+
+ONGOING_RIDES_SQL = f"""
+SELECT request_id, taxi_id, ride_id, driver_id, start_time, seq FROM (
+  SELECT r.query_id AS request_id, r.as_of, r.min_minutes, d.*
+  FROM ride_queries r JOIN (SELECT *, {q.EVENT_TIME} AS et FROM (SELECT DISTINCT * FROM rides)) d
+    ON r.kind = 'request' AND d.et <= r.as_of
+  QUALIFY row_number() OVER (PARTITION BY r.query_id, d.taxi_id ORDER BY d.et DESC, d.is_start, d.seq) = 1)
+WHERE is_start AND {q.millis('start_time', 'as_of')} // 60000 >= min_minutes
+"""
+
+NEAREST_TAXI_SQL = f"""
+SELECT query_id, arg_min(taxi_id, (km, end_seq)) AS taxi_id, arg_min(ride_id, (km, end_seq)) AS ride_id,
+       arg_min(end_seq, (km, end_seq)) AS end_seq, min(km) AS km
+FROM (SELECT q.query_id, e.taxi_id, e.ride_id, e.seq AS end_seq,
+             {q.km('q.longitude', 'q.latitude', 'e.end_lon', 'e.end_lat')} AS km
+      FROM location_queries q JOIN (SELECT DISTINCT * FROM rides WHERE NOT is_start) e ON e.seq > q.seq)
+GROUP BY query_id
+"""
+
+RULE_PAIR_MATCHES_SQL = """
+SELECT rule_id, color, first_item_id, second_item_id FROM (
+  SELECT r.rule_id, a.color, a.item_id AS first_item_id,
+         (SELECT b.item_id FROM shape_items b
+          WHERE b.color = a.color AND b.shape = r.second_shape AND b.seq > a.seq
+          ORDER BY b.seq LIMIT 1) AS second_item_id
+  FROM shape_rules r JOIN shape_items a ON a.shape = r.first_shape)
+WHERE second_item_id IS NOT NULL
+"""

@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions import sql_text as q
 from eventide.functions import geo
 from eventide.functions.times import fractional_minutes, millis_between, ride_event_time, whole_minutes
 from eventide.operators.basics import distinct_deliveries
@@ -95,3 +96,43 @@ def run_travel_time_prediction(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_travel_time_prediction_error(spark: SparkSession, folder: str) -> DataFrame:
     return travel_time_prediction_error(_rides(spark, folder))
+
+
+# --- reference SQL (DuckDB) stating each job's result, used by the tests -------------------
+
+_MODEL_INPUTS = f"""
+(SELECT seq, ride_id, is_start, start_time, end_time, {q.EVENT_TIME} AS et,
+        {q.cell('end_lon', 'end_lat')} AS end_cell,
+        {q.angle('start_lon', 'start_lat', 'end_lon', 'end_lat')} // 45 AS bucket,
+        {q.km('start_lon', 'start_lat', 'end_lon', 'end_lat')} AS x,
+        CASE WHEN NOT is_start THEN {q.millis('start_time', 'end_time')} / 60000.0 END AS y
+ FROM (SELECT DISTINCT * FROM rides) WHERE {q.RIDE_BOX})
+"""
+
+TRAVEL_TIME_MODEL_SQL = f"""
+SELECT end_cell, bucket, count(*) AS n,
+       CASE WHEN count(*) >= 2 AND sum(x * x) <> 0 THEN sum(x * y) / sum(x * x) END AS slope
+FROM {_MODEL_INPUTS} WHERE NOT is_start GROUP BY end_cell, bucket
+"""
+
+TRAVEL_TIME_PREDICTION_SQL = f"""
+SELECT seq, ride_id,
+       CASE WHEN coalesce(n, 0) >= 2 AND sxx <> 0 THEN CAST(trunc(sxy / sxx * x) AS INTEGER) ELSE -1 END AS minutes
+FROM (
+  SELECT *, sum(CASE WHEN is_start THEN 0 ELSE 1 END) OVER w AS n,
+            sum(CASE WHEN is_start THEN 0 ELSE x * y END) OVER w AS sxy,
+            sum(CASE WHEN is_start THEN 0 ELSE x * x END) OVER w AS sxx
+  FROM {_MODEL_INPUTS}
+  WINDOW w AS (PARTITION BY end_cell, bucket ORDER BY et, CASE WHEN is_start THEN 0 ELSE 1 END, seq
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+WHERE is_start
+"""
+
+TRAVEL_TIME_PREDICTION_ERROR_SQL = f"""
+SELECT p.ride_id, p.seq AS start_seq, e.seq AS end_seq, p.minutes AS predicted,
+       {q.millis('e.start_time', 'e.end_time')} // 60000 AS actual,
+       p.minutes - {q.millis('e.start_time', 'e.end_time')} // 60000 AS error
+FROM ({TRAVEL_TIME_PREDICTION_SQL}) p
+JOIN (SELECT DISTINCT * FROM rides WHERE NOT is_start AND {q.RIDE_BOX}) e ON p.ride_id = e.ride_id
+WHERE p.minutes >= 0
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions import geo
+from eventide.functions import sql_text as q
 from eventide.functions.times import (
     fractional_minutes,
     millis_between,
@@ -394,3 +395,173 @@ run_hourly_cell_demand = _job(hourly_cell_demand)
 run_approx_distinct_taxis_hourly = _job(approx_distinct_taxis_hourly)
 run_approx_duration_quantiles_per_cell = _job(approx_duration_quantiles_per_cell)
 run_popular_places = _job(popular_places)
+
+
+# --- reference SQL (DuckDB) stating each job's result, used by the tests -------------------
+
+
+
+_DISTINCT_RIDES = "(SELECT DISTINCT * FROM rides)"
+
+RIDE_CLEANSING_SQL = f"SELECT * FROM rides WHERE {q.RIDE_BOX}"
+
+RIDE_CELLS_SQL = f"""
+SELECT seq, ride_id, is_start, taxi_id, {q.cell('start_lon', 'start_lat')} AS start_cell,
+       {q.cell('end_lon', 'end_lat')} AS end_cell
+FROM {_DISTINCT_RIDES} WHERE {q.RIDE_BOX}
+"""
+
+RIDE_EVENT_CELL_SQL = f"""
+SELECT seq, ride_id, {q.EVENT_TIME} AS event_time, is_start,
+       CASE WHEN is_start THEN {q.cell('start_lon', 'start_lat')} ELSE {q.cell('end_lon', 'end_lat')} END AS cell
+FROM {_DISTINCT_RIDES} WHERE {q.RIDE_BOX}
+"""
+
+CELL_CENTERS_SQL = f"""
+WITH cells AS (
+  SELECT {q.cell('start_lon', 'start_lat')} AS cell FROM rides WHERE {q.RIDE_BOX}
+  UNION SELECT {q.cell('end_lon', 'end_lat')} FROM rides WHERE {q.RIDE_BOX})
+SELECT cell, {q.center_lon('cell')} AS lon, {q.center_lat('cell')} AS lat FROM cells
+"""
+
+RIDE_DURATIONS_SQL = f"""
+SELECT seq, ride_id, {q.cell('start_lon', 'start_lat')} AS start_cell,
+       {q.millis('start_time', 'end_time')} AS millis, {q.millis('start_time', 'end_time')} // 60000 AS minutes
+FROM {_DISTINCT_RIDES} WHERE NOT is_start AND {q.RIDE_BOX}
+"""
+
+RIDE_DISTANCES_SQL = f"""
+SELECT seq, ride_id, {q.km('start_lon', 'start_lat', 'end_lon', 'end_lat')} AS km
+FROM {_DISTINCT_RIDES} WHERE NOT is_start
+"""
+
+RIDE_DIRECTIONS_SQL = f"""
+SELECT seq, ride_id, a AS angle, a // 45 AS bucket FROM (
+  SELECT seq, ride_id, {q.angle('start_lon', 'start_lat', 'end_lon', 'end_lat')} AS a
+  FROM {_DISTINCT_RIDES} WHERE NOT is_start)
+"""
+
+RIDE_FEATURES_SQL = f"""
+SELECT seq, ride_id, taxi_id, driver_id, start_time, end_time,
+       {q.cell('start_lon', 'start_lat')} AS start_cell, {q.cell('end_lon', 'end_lat')} AS end_cell,
+       {q.millis('start_time', 'end_time')} AS millis,
+       {q.km('start_lon', 'start_lat', 'end_lon', 'end_lat')} AS km,
+       {q.angle('start_lon', 'start_lat', 'end_lon', 'end_lat')} AS angle,
+       {q.angle('start_lon', 'start_lat', 'end_lon', 'end_lat')} // 45 AS bucket
+FROM {_DISTINCT_RIDES} WHERE NOT is_start AND {q.RIDE_BOX}
+"""
+
+DEDUPE_RIDE_EVENTS_SQL = f"""
+SELECT seq, ride_id, is_start, start_time, end_time, start_lon, start_lat, end_lon, end_lat,
+       passenger_cnt, taxi_id, driver_id FROM {_DISTINCT_RIDES}
+"""
+
+LATEST_RIDE_PER_TAXI_SQL = f"""
+SELECT taxi_id, seq, ride_id, is_start, start_time, end_time, start_lon, start_lat, end_lon, end_lat,
+       passenger_cnt, driver_id
+FROM {_DISTINCT_RIDES}
+QUALIFY row_number() OVER (PARTITION BY taxi_id ORDER BY {q.EVENT_TIME} DESC, is_start ASC, seq ASC) = 1
+"""
+
+RIDE_COUNT_SQL = f"""
+SELECT seq, driver_id, count(*) OVER (PARTITION BY driver_id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS count
+FROM {_DISTINCT_RIDES}
+"""
+
+LONGEST_RIDE_PER_CELL_SQL = f"""
+SELECT seq, ride_id, start_cell, minutes,
+       max(minutes) OVER (PARTITION BY start_cell ORDER BY seq ROWS UNBOUNDED PRECEDING) AS max_minutes
+FROM (SELECT seq, ride_id, {q.cell('start_lon', 'start_lat')} AS start_cell,
+             {q.millis('start_time', 'end_time')} // 60000 AS minutes
+      FROM {_DISTINCT_RIDES} WHERE NOT is_start AND {q.RIDE_BOX})
+"""
+
+LONG_RIDES_SQL = f"""
+SELECT s.seq, s.ride_id, s.is_start, s.start_time, s.end_time, s.start_lon, s.start_lat, s.end_lon,
+       s.end_lat, s.passenger_cnt, s.taxi_id, s.driver_id
+FROM {_DISTINCT_RIDES} s
+WHERE s.is_start AND NOT EXISTS (
+  SELECT 1 FROM rides e WHERE NOT e.is_start AND e.ride_id = s.ride_id
+    AND e.end_time <= s.start_time + INTERVAL 2 HOUR)
+"""
+
+LONG_RIDES_PATTERN_SQL = f"""
+WITH o AS (
+  SELECT *, lead(is_start) OVER w AS nxt_start, lead(end_time) OVER w AS nxt_end
+  FROM (SELECT *, {q.EVENT_TIME} AS et FROM {_DISTINCT_RIDES})
+  WINDOW w AS (PARTITION BY ride_id ORDER BY et, is_start DESC, seq))
+SELECT seq, ride_id, taxi_id, start_time,
+       CASE WHEN nxt_start = false AND nxt_end < start_time + INTERVAL 120 MINUTE
+            THEN 'completed' ELSE 'timed_out' END AS status
+FROM o WHERE is_start
+"""
+
+_WATERMARKED_RIDES = f"""
+(SELECT seq, ride_id, is_start, et AS event_time,
+        max(et) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+ FROM (SELECT *, {q.EVENT_TIME} AS et FROM {_DISTINCT_RIDES}))
+"""
+
+EVENT_WATERMARKS_SQL = f"""
+SELECT seq, ride_id, is_start, event_time, prev_max - INTERVAL 60 SECOND AS watermark FROM {_WATERMARKED_RIDES}
+"""
+
+LATE_EVENT_SPLIT_SQL = f"""
+SELECT seq, ride_id, is_start, event_time,
+       CASE WHEN event_time <= prev_max - INTERVAL 60 SECOND THEN 'late' ELSE 'on_time' END AS status
+FROM {_WATERMARKED_RIDES}
+"""
+
+GLOBAL_EVENT_SORT_SQL = f"""
+SELECT seq, ride_id, is_start, event_time, row_number() OVER (ORDER BY event_time, seq) AS position
+FROM {_WATERMARKED_RIDES}
+WHERE prev_max IS NULL OR event_time > prev_max - INTERVAL 1 SECOND
+"""
+
+TRAILING_ARRIVALS_SQL = f"""
+SELECT seq, CAST(cell AS VARCHAR) AS cell, end_time AS event_time,
+       count(*) OVER (PARTITION BY cell ORDER BY end_time
+                      RANGE BETWEEN INTERVAL 10 MINUTE PRECEDING AND CURRENT ROW) AS count
+FROM (SELECT seq, end_time, {q.cell('end_lon', 'end_lat')} AS cell FROM {_DISTINCT_RIDES} WHERE NOT is_start)
+"""
+
+HOURLY_CELL_DEMAND_SQL = f"""
+SELECT {q.cell('start_lon', 'start_lat')} AS cell, {q.hour_start('start_time')} AS window_start,
+       count(*) AS pickups, count(DISTINCT taxi_id) AS taxis
+FROM {_DISTINCT_RIDES} WHERE is_start AND {q.RIDE_BOX} GROUP BY ALL
+"""
+
+POPULAR_PLACES_SQL = f"""
+WITH ev AS (
+  SELECT is_start, CAST(epoch_ms({q.EVENT_TIME}) AS BIGINT) AS t,
+         CASE WHEN is_start THEN {q.cell('start_lon', 'start_lat')} ELSE {q.cell('end_lon', 'end_lat')} END AS cell
+  FROM {_DISTINCT_RIDES} WHERE {q.RIDE_BOX}),
+w AS (
+  SELECT cell, is_start, (t // 300000 - k) * 300000 + 900000 AS end_ms
+  FROM ev, (VALUES (0), (1), (2)) AS ks(k)
+  WHERE t >= 0)
+SELECT {q.center_lon('cell')} AS lon, {q.center_lat('cell')} AS lat, to_timestamp(end_ms / 1000) AS window_end,
+       is_start, count(*) AS count
+FROM w GROUP BY cell, is_start, end_ms HAVING count(*) >= 20
+"""
+
+RIDE_QUALITY_REPORT_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM rides),
+wm AS (SELECT *, max({q.EVENT_TIME}) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pm FROM d),
+z AS (SELECT *, (start_lon = 0 OR start_lat = 0 OR end_lon = 0 OR end_lat = 0) AS zero FROM wm),
+per_ride AS (SELECT ride_id, bool_or(is_start) AS hs, bool_or(NOT is_start) AS he FROM d GROUP BY ride_id)
+SELECT 'repeated_row' AS "check", (SELECT count(*) FROM rides) - (SELECT count(*) FROM d) AS rows
+UNION ALL SELECT 'zero_coordinate', count(*) FILTER (WHERE zero) FROM z
+UNION ALL SELECT 'outside_box', count(*) FILTER (WHERE NOT zero AND NOT {q.RIDE_BOX}) FROM z
+UNION ALL SELECT 'negative_duration', count(*) FILTER (WHERE NOT is_start AND end_time < start_time) FROM z
+UNION ALL SELECT 'long_ride', count(*) FILTER (WHERE NOT is_start AND {q.millis('start_time', 'end_time')} > 7200000) FROM z
+UNION ALL SELECT 'missing_end', count(*) FILTER (WHERE hs AND NOT he) FROM per_ride
+UNION ALL SELECT 'missing_start', count(*) FILTER (WHERE he AND NOT hs) FROM per_ride
+UNION ALL SELECT 'late_60s', count(*) FILTER (WHERE {q.EVENT_TIME} <= pm - INTERVAL 60 SECOND) FROM z
+"""
+
+APPROX_DISTINCT_TAXIS_HOURLY_SQL = f"""
+SELECT {q.hour_start('start_time')} AS window_start, CAST(count(DISTINCT taxi_id) AS DOUBLE) AS taxis,
+       count(*) AS rides
+FROM {_DISTINCT_RIDES} WHERE is_start GROUP BY ALL
+"""

@@ -79,3 +79,29 @@ def run_latest_value_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_customer_version_history(spark: SparkSession, folder: str) -> DataFrame:
     return customer_version_history(read_table(spark, folder, "customer_versions"))
+
+
+# --- reference SQL (DuckDB) stating each job's result, used by the tests -------------------
+
+_KEPT_VERSIONS = """(SELECT * FROM (SELECT DISTINCT * FROM customer_versions)
+  QUALIFY row_number() OVER (PARTITION BY customer_id, event_time ORDER BY seq DESC) = 1)"""
+
+EVENT_TIME_JOIN_SQL = f"""
+SELECT t.seq, t.event_time, t.customer_id, t.trade_info, v.event_time AS version_time, v.customer_info,
+       v.seq AS version_seq
+FROM (SELECT DISTINCT * FROM trades) t ASOF LEFT JOIN {_KEPT_VERSIONS} v
+  ON t.customer_id = v.customer_id AND t.event_time >= v.event_time
+"""
+
+LATEST_VALUE_JOIN_SQL = """
+SELECT t.seq, t.event_time, t.customer_id, t.trade_info, v.event_time AS version_time, v.customer_info,
+       v.seq AS version_seq
+FROM (SELECT DISTINCT * FROM trades) t ASOF LEFT JOIN (SELECT DISTINCT * FROM customer_versions) v
+  ON t.customer_id = v.customer_id AND t.seq > v.seq
+"""
+
+CUSTOMER_VERSION_HISTORY_SQL = f"""
+SELECT customer_id, event_time AS valid_from,
+       lead(event_time) OVER (PARTITION BY customer_id ORDER BY event_time) AS valid_to, customer_info, seq
+FROM {_KEPT_VERSIONS}
+"""

@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions import sql_text as q
 from eventide.functions.times import plus_seconds, window_start
 from eventide.operators.basics import arrival_watermark, distinct_deliveries
 from eventide.sources.tables import read_table
@@ -46,3 +47,21 @@ def run_user_event_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_late_event_counts(spark: SparkSession, folder: str) -> DataFrame:
     return late_event_counts(read_table(spark, folder, "user_events"))
+
+
+# --- reference SQL (DuckDB) stating each job's result, used by the tests -------------------
+
+_MARKED_USER_EVENTS = f"""
+(SELECT *, {q.second_end('event_time')} AS window_end,
+        {q.second_end('event_time')} <= max(event_time) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS late
+ FROM (SELECT DISTINCT * FROM user_events))
+"""
+
+USER_EVENT_COUNTS_SQL = f"""
+SELECT window_end, user_id, count(*) AS count FROM {_MARKED_USER_EVENTS} WHERE late IS NOT TRUE GROUP BY ALL
+"""
+
+LATE_EVENT_COUNTS_SQL = f"""
+SELECT {q.second_end('arrival_time')} AS arrival_window_end, count(*) AS count
+FROM {_MARKED_USER_EVENTS} WHERE late GROUP BY ALL
+"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventide.functions import sql_text as q
 from eventide.operators.scan import Running, range_block, running
 from eventide.sources.tables import read_table
 
@@ -382,3 +383,59 @@ def run_blocklist_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_moving_average(spark: SparkSession, folder: str) -> DataFrame:
     return moving_average(_lines(spark, folder))
+
+
+# --- reference SQL (DuckDB) stating each job's result, used by the tests -------------------
+
+WORD_COUNT_SQL = """
+SELECT line AS word, count(*) AS count FROM landing_lines WHERE feed = 'words' AND line <> '' GROUP BY line
+"""
+
+BLOCKLIST_FILTER_SQL = """
+SELECT d.file_name, d.line_no, d.line AS word FROM landing_lines d
+WHERE d.feed = 'words' AND NOT EXISTS (
+  SELECT 1 FROM landing_lines c
+  WHERE c.feed = 'blocked_words' AND c.line = d.line AND c.received_at < d.received_at)
+"""
+
+CONVERT_RAW_FARES_SQL = """
+SELECT pos AS ride_id, concat_ws(',', CAST(pos AS VARCHAR), f[1], f[2], f[4], f[5], f[9], f[10], f[11]) AS line
+FROM (SELECT row_number() OVER (ORDER BY file_name, line_no) AS pos,
+             string_split(replace(line, chr(13), ''), ',') AS f
+      FROM landing_lines WHERE feed = 'trip_fares')
+"""
+
+CONVERT_RAW_TRIPS_SQL = """
+WITH t AS (SELECT row_number() OVER (ORDER BY file_name, line_no) AS pos,
+                  string_split(replace(line, chr(13), ''), ',') AS f
+           FROM landing_lines WHERE feed = 'trips')
+SELECT pos AS ride_id, true AS is_start,
+       concat_ws(',', CAST(pos AS VARCHAR), 'START', coalesce(f[6], ''), '1970-01-01 00:00:00', coalesce(f[11], ''),
+                 coalesce(f[12], ''), coalesce(f[13], ''), coalesce(f[14], ''), coalesce(f[8], ''),
+                 coalesce(f[1], ''), coalesce(f[2], '')) AS line FROM t
+UNION ALL
+SELECT pos, false,
+       concat_ws(',', CAST(pos AS VARCHAR), 'END', coalesce(f[7], ''), coalesce(f[6], ''), coalesce(f[11], ''),
+                 coalesce(f[12], ''), coalesce(f[13], ''), coalesce(f[14], ''), coalesce(f[8], ''),
+                 coalesce(f[1], ''), coalesce(f[2], '')) FROM t
+"""
+
+INGEST_READINGS_SQL = """
+SELECT file_name, line_no, received_at, toks[1] AS key, TRY_CAST(toks[2] AS DOUBLE) AS value FROM (
+  SELECT *, regexp_split_to_array(trim(line, E' \\t'), '[ \\t]+') AS toks FROM landing_lines WHERE feed = 'readings')
+WHERE trim(line, E' \\t') <> '' AND len(toks) = 2 AND TRY_CAST(toks[2] AS DOUBLE) IS NOT NULL
+"""
+
+MOVING_AVERAGE_SQL = f"""
+SELECT file_name, line_no, key,
+       CASE WHEN p IS NULL THEN value ELSE (value + p) / 2 END AS average
+FROM (SELECT *, lag(value) OVER (PARTITION BY key ORDER BY received_at, file_name, line_no) AS p
+      FROM ({INGEST_READINGS_SQL}))
+"""
+
+INGEST_LOCATION_LINES_SQL = """
+SELECT file_name, line_no, received_at, TRY_CAST(trim(p[1]) AS FLOAT) AS longitude,
+       TRY_CAST(trim(p[2]) AS FLOAT) AS latitude
+FROM (SELECT *, string_split(line, ',') AS p FROM landing_lines WHERE feed = 'locations')
+WHERE len(p) = 2 AND TRY_CAST(trim(p[1]) AS FLOAT) IS NOT NULL AND TRY_CAST(trim(p[2]) AS FLOAT) IS NOT NULL
+"""

@@ -20,13 +20,15 @@ def arrival_watermark(
     name: str = "watermark",
     seq: str = "seq",
     keys: list[str] | None = None,
+    carry_micros: int | None = None,
 ) -> DataFrame:
     """Adds the event-time watermark in force when each row arrived.
 
     The watermark before a row is the largest event time among rows of lower
     ``seq`` (of the same ``keys``, if given) minus the allowed disorder; it is null
-    for the first row. Computed as a two-level prefix maximum, so no task holds
-    more than one block of arrivals.
+    for the first row. ``carry_micros`` is the largest event time of rows that
+    arrived before ``df`` (earlier micro-batches of a stream). Computed as a
+    two-level prefix maximum, so no task holds more than one block of arrivals.
     """
     t = F.col(time_col) if isinstance(time_col, str) else time_col
     delay = int(round(delay_seconds * 1_000_000))
@@ -37,7 +39,10 @@ def arrival_watermark(
         range_block(df, seq),
         [Running("_prev_max_time", "max", F.unix_micros(t), inclusive=False)],
     )
-    return out.withColumn(name, F.timestamp_micros(F.col("_prev_max_time") - F.lit(delay))).drop("_prev_max_time")
+    prev = F.col("_prev_max_time")
+    if carry_micros is not None:
+        prev = F.greatest(prev, F.lit(int(carry_micros)))
+    return out.withColumn(name, F.timestamp_micros(prev - F.lit(delay))).drop("_prev_max_time")
 
 
 def latest_per_key(df: DataFrame, keys: list[str], priority: list[Column]) -> DataFrame:

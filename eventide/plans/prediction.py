@@ -100,7 +100,7 @@ def run_travel_time_prediction_error(spark: SparkSession, folder: str) -> DataFr
 
 # --- reference SQL (DuckDB) stating each job's result, used by the tests -------------------
 
-_MODEL_INPUTS = f"""
+MODEL_INPUTS_SQL = f"""
 (SELECT seq, ride_id, is_start, start_time, end_time, {q.EVENT_TIME} AS et,
         {q.cell('end_lon', 'end_lat')} AS end_cell,
         {q.angle('start_lon', 'start_lat', 'end_lon', 'end_lat')} // 45 AS bucket,
@@ -112,7 +112,7 @@ _MODEL_INPUTS = f"""
 TRAVEL_TIME_MODEL_SQL = f"""
 SELECT end_cell, bucket, count(*) AS n,
        CASE WHEN count(*) >= 2 AND sum(x * x) <> 0 THEN sum(x * y) / sum(x * x) END AS slope
-FROM {_MODEL_INPUTS} WHERE NOT is_start GROUP BY end_cell, bucket
+FROM {MODEL_INPUTS_SQL} WHERE NOT is_start GROUP BY end_cell, bucket
 """
 
 TRAVEL_TIME_PREDICTION_SQL = f"""
@@ -122,7 +122,7 @@ FROM (
   SELECT *, sum(CASE WHEN is_start THEN 0 ELSE 1 END) OVER w AS n,
             sum(CASE WHEN is_start THEN 0 ELSE x * y END) OVER w AS sxy,
             sum(CASE WHEN is_start THEN 0 ELSE x * x END) OVER w AS sxx
-  FROM {_MODEL_INPUTS}
+  FROM {MODEL_INPUTS_SQL}
   WINDOW w AS (PARTITION BY end_cell, bucket ORDER BY et, CASE WHEN is_start THEN 0 ELSE 1 END, seq
                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
 WHERE is_start

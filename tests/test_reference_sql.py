@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows
-from eventide.plans import accounts, cars, fares, live, prediction, rides, trades, users
+from eventide.plans import accounts, cars, fares, live, prediction, rides, sql_views, trades, users
 from eventide.sources import landing
 
 CASES = {
@@ -62,6 +62,9 @@ CASES = {
     "ingest_readings": (landing.run_ingest_readings, landing.INGEST_READINGS_SQL),
     "moving_average": (landing.run_moving_average, landing.MOVING_AVERAGE_SQL),
     "ingest_location_lines": (landing.run_ingest_location_lines, landing.INGEST_LOCATION_LINES_SQL),
+    "taxi_sql_views": (sql_views.run_taxi_sql_views, sql_views.TAXI_SQL_VIEWS_SQL),
+    "sql_functions": (sql_views.run_sql_functions, sql_views.SQL_FUNCTIONS_SQL),
+    "popular_places_sql": (sql_views.run_popular_places_sql, sql_views.POPULAR_PLACES_SQL_SQL),
 }
 
 

@@ -4,13 +4,18 @@ The walk starts at the western end of the line and moves one cell at a time:
 east when the line at the next column boundary is still within the current
 row, north or south otherwise, and diagonally when the line passes within 0.05
 cells of a corner. Both slope signs use the same three-way choice, so a route
-always contains both end cells. The walk is a Spark ``aggregate`` over a
-``sequence`` of steps, so it runs in generated code per row; routes are then
-``posexplode``d into one row per step.
+always contains both end cells.
+
+The grid ends are computed with native expressions; the walk itself is a
+recurrence, so it runs in ``mapInPandas``: every Arrow batch advances all of its
+rides together, one numpy step at a time, which is linear in route length and
+vectorised across rides.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,26 +25,48 @@ from eventide.sources.tables import read_table
 
 # Distance to a cell corner, in cells, below which the walk steps diagonally.
 CORNER_TOLERANCE = 0.05
+ROUTE_SCHEMA = "seq BIGINT, ride_id BIGINT, step INT, cell INT"
 
-WALK = f"""
-aggregate(
-  sequence(1, (_ex - _sx) + abs(_ey - _sy)),
-  named_struct('x', _sx, 'y', _sy, 'cells', array(_sx + 250 * _sy)),
-  (acc, i) -> IF(acc.x < _ex OR acc.y != _ey,
-    IF(_slope > 0,
-      IF(abs((acc.x - _sx + 0.5D) * _slope + _sy - 0.5D - acc.y) < {CORNER_TOLERANCE}D,
-         named_struct('x', acc.x + 1, 'y', acc.y + 1, 'cells', concat(acc.cells, array(acc.x + 1 + 250 * (acc.y + 1)))),
-         IF((acc.x - _sx + 0.5D) * _slope + _sy - 0.5D < acc.y,
-            named_struct('x', acc.x + 1, 'y', acc.y, 'cells', concat(acc.cells, array(acc.x + 1 + 250 * acc.y))),
-            named_struct('x', acc.x, 'y', acc.y + 1, 'cells', concat(acc.cells, array(acc.x + 250 * (acc.y + 1)))))),
-      IF(abs((acc.x - _sx + 0.5D) * _slope + _sy + 0.5D - acc.y) < {CORNER_TOLERANCE}D,
-         named_struct('x', acc.x + 1, 'y', acc.y - 1, 'cells', concat(acc.cells, array(acc.x + 1 + 250 * (acc.y - 1)))),
-         IF((acc.x - _sx + 0.5D) * _slope + _sy + 0.5D > acc.y,
-            named_struct('x', acc.x + 1, 'y', acc.y, 'cells', concat(acc.cells, array(acc.x + 1 + 250 * acc.y))),
-            named_struct('x', acc.x, 'y', acc.y - 1, 'cells', concat(acc.cells, array(acc.x + 250 * (acc.y - 1))))))),
-    acc),
-  acc -> acc.cells)
-"""
+
+def _walk_batches(tolerance: float):
+    """Builds the batch step (a closure, so it ships to Python workers by value)."""
+
+    def walk(batches):
+        for pdf in batches:
+            sx, sy = pdf["_sx"].to_numpy(np.int64), pdf["_sy"].to_numpy(np.int64)
+            ex, ey = pdf["_ex"].to_numpy(np.int64), pdf["_ey"].to_numpy(np.int64)
+            slope = (ey - sy) / ((ex - sx) + 1e-8)
+            rising = slope > 0
+            limit = (ex - sx) + np.abs(ey - sy)
+            x, y = sx.copy(), sy.copy()
+            rows = [np.arange(len(pdf))]
+            steps = [np.zeros(len(pdf), dtype=np.int32)]
+            cells = [x + 250 * y]
+            step = 0
+            while True:
+                step += 1
+                idx = np.nonzero(((x < ex) | (y != ey)) & (step <= limit))[0]
+                if idx.size == 0:
+                    break
+                xa, ya, s, up = x[idx], y[idx], slope[idx], rising[idx]
+                v = (xa - sx[idx] + 0.5) * s + sy[idx] + np.where(up, -0.5, 0.5)
+                corner = np.abs(v - ya) < tolerance
+                east = corner | np.where(up, v < ya, v > ya)
+                turn = corner | ~east
+                x[idx] = xa + east
+                y[idx] = ya + np.where(turn, np.where(up, 1, -1), 0)
+                rows.append(idx)
+                steps.append(np.full(idx.size, step, dtype=np.int32))
+                cells.append(x[idx] + 250 * y[idx])
+            order = np.concatenate(rows)
+            yield pd.DataFrame({
+                "seq": pdf["seq"].to_numpy()[order],
+                "ride_id": pdf["ride_id"].to_numpy()[order],
+                "step": np.concatenate(steps),
+                "cell": np.concatenate(cells).astype(np.int32),
+            })
+
+    return walk
 
 
 def _grid(lon: str, lat: str):
@@ -59,11 +86,7 @@ def route_cells(rides: DataFrame) -> DataFrame:
         F.when(west_first, x1).otherwise(x2).alias("_sx"), F.when(west_first, y1).otherwise(y2).alias("_sy"),
         F.when(west_first, x2).otherwise(x1).alias("_ex"), F.when(west_first, y2).otherwise(y1).alias("_ey"),
     )
-    sloped = ends.withColumn(
-        "_slope", (F.col("_ey") - F.col("_sy")).cast("double") / ((F.col("_ex") - F.col("_sx")).cast("double") + F.lit(1e-8))
-    )
-    walked = sloped.select("seq", "ride_id", F.expr(WALK).alias("_cells"))
-    return walked.select("seq", "ride_id", F.posexplode("_cells").alias("step", "cell"))
+    return ends.mapInPandas(_walk_batches(CORNER_TOLERANCE), ROUTE_SCHEMA)
 
 
 def run_route_cells(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,6 +39,7 @@ class StreamJob:
     output: str = ""
     output_schema: str = ""
     latest_by: list[str] | None = None
+    view: object = None
 
     def await_done(self) -> "StreamJob":
         """Waits for every stage in order (used with the ``availableNow`` trigger)."""
@@ -49,6 +50,8 @@ class StreamJob:
 
     def result(self) -> DataFrame:
         rows = read_batches(self.spark, self.output, self.output_schema)
+        if self.view is not None:
+            return self.view(rows.drop("batch"))
         if self.latest_by:
             cols = [c for c in rows.columns if c not in self.latest_by and c != "batch"]
             w = Window.partitionBy(*self.latest_by).orderBy(F.col("batch").desc())
@@ -240,17 +243,19 @@ def start_rides_and_fares_stream(
         F.col("ride_id").alias("r_ride_id"), F.col("seq").alias("ride_seq"), "taxi_id", "driver_id", "start_time"
     )
     f = _dedupe_by_arrival(fares).select(
-        F.col("ride_id").alias("f_ride_id"), F.col("seq").alias("fare_seq"), "payment_type", "tip", "tolls", "total_fare"
+        F.col("ride_id").alias("f_ride_id"), F.col("seq").alias("fare_seq"), F.col("start_time").alias("f_start_time"),
+        "payment_type", "tip", "tolls", "total_fare",
     )
     joined = s.join(f, F.col("r_ride_id") == F.col("f_ride_id")).select(
         F.col("r_ride_id").alias("ride_id"), "ride_seq", "fare_seq", "taxi_id", "driver_id", "start_time",
-        "payment_type", "tip", "tolls", "total_fare",
+        "payment_type", "tip", "tolls", "total_fare", F.col("f_start_time").alias("fare_start_time"),
     )
     out = f"{root}/output"
     return StreamJob(
         spark, [_output_stage(joined, BatchSink(out, ["ride_seq", "fare_seq"]), root, "append", trigger)], out,
         "ride_id BIGINT, ride_seq BIGINT, fare_seq BIGINT, taxi_id BIGINT, driver_id BIGINT, start_time TIMESTAMP, "
-        "payment_type STRING, tip DECIMAL(12,2), tolls DECIMAL(12,2), total_fare DECIMAL(12,2)",
+        "payment_type STRING, tip DECIMAL(12,2), tolls DECIMAL(12,2), total_fare DECIMAL(12,2), "
+        "fare_start_time TIMESTAMP",
     )
 
 
@@ -450,3 +455,49 @@ def start_travel_time_prediction_stream(spark: SparkSession, rides: DataFrame, r
         spark, [_output_stage(scores, BatchSink(out, ["seq"]), root, "append", trigger)], out,
         "seq BIGINT, ride_id BIGINT, minutes INT",
     )
+
+
+# --- long-ride alerts that survive restarts ---------------------------------------------------
+
+
+LONG_RIDE_STATE_SCHEMA = (
+    "ride_id BIGINT, first_end TIMESTAMP, "
+    "starts ARRAY<STRUCT<seq: BIGINT, taxi_id: BIGINT, driver_id: BIGINT, start_time: TIMESTAMP>>"
+)
+
+
+def long_ride_alerts(state: DataFrame, limit_seconds: int = 7200) -> DataFrame:
+    """Alerts from the per-ride state: STARTs with no END at or before start time plus the limit."""
+    merged = state.groupBy("ride_id").agg(
+        F.min("first_end").alias("first_end"), F.array_distinct(F.flatten(F.collect_list("starts"))).alias("starts")
+    )
+    rows = merged.select("ride_id", "first_end", F.explode("starts").alias("s"))
+    deadline = F.timestamp_micros(F.unix_micros("s.start_time") + F.lit(limit_seconds * 1_000_000))
+    alerted = rows.filter(F.col("first_end").isNull() | (F.col("first_end") > deadline))
+    return alerted.select(
+        F.col("s.seq").alias("seq"), "ride_id", F.col("s.taxi_id").alias("taxi_id"),
+        F.col("s.driver_id").alias("driver_id"), F.col("s.start_time").alias("start_time"),
+    )
+
+
+def start_resumable_long_rides(spark: SparkSession, rides: DataFrame, root: str, trigger: dict | None = None) -> StreamJob:
+    """Cleansed long-ride alerts from a stream that can stop and resume at any point.
+
+    Per ride, the state holds its distinct STARTs and its earliest END time; it is
+    kept by a streaming aggregation (update mode, checkpointed) and each batch's
+    changed rides are committed once per batch id. An END decides on event time
+    alone, however late it arrives, so the alert table is a view of that state:
+    the result does not depend on where the stream was stopped.
+    """
+    kept = _dedupe_by_arrival(rides.filter(geo.ride_in_box())).filter(F.col("seq") != F.lit(END_OF_STREAM_SEQ))
+    start_row = F.struct("seq", "taxi_id", "driver_id", "start_time")
+    state = kept.groupBy("ride_id").agg(
+        F.min(F.when(~F.col("is_start"), F.col("end_time"))).alias("first_end"),
+        F.collect_set(F.when(F.col("is_start"), start_row)).alias("starts"),
+    )
+    out = f"{root}/ride_state"
+    job = StreamJob(
+        spark, [_output_stage(state, BatchSink(out, []), root, "update", trigger)], out, LONG_RIDE_STATE_SCHEMA,
+    )
+    job.view = long_ride_alerts
+    return job

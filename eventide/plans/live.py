@@ -69,8 +69,11 @@ def predicate_schedule(ride_queries: DataFrame) -> list[tuple[int, object, objec
 
 
 def _predicate_case(schedule) -> F.Column:
-    """One boolean expression choosing each row's predicate by ``_qid``; null counts as false."""
-    parts = " ".join(f"WHEN _qid = {int(q)} THEN ({text})" for q, _, _, text in schedule)
+    """One boolean expression choosing each row's predicate by ``_qid``.
+
+    A null result counts as false, and a predicate with no text matches nothing.
+    """
+    parts = " ".join(f"WHEN _qid = {int(q)} THEN ({text if text and text.strip() else 'false'})" for q, _, _, text in schedule)
     return F.coalesce(F.expr(f"CASE {parts} ELSE false END"), F.lit(False))
 
 

@@ -21,13 +21,15 @@ def arrival_watermark(
     seq: str = "seq",
     keys: list[str] | None = None,
     carry_micros: int | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Adds the event-time watermark in force when each row arrived.
 
     The watermark before a row is the largest event time among rows of lower
     ``seq`` (of the same ``keys``, if given) minus the allowed disorder; it is null
     for the first row. ``carry_micros`` is the largest event time of rows that
-    arrived before ``df`` (earlier micro-batches of a stream). Computed as a
+    arrived before ``df`` (earlier micro-batches of a stream); ``source`` is passed
+    to :func:`range_block` for the ``seq`` bounds. Computed as a
     two-level prefix maximum, so no task holds more than one block of arrivals.
     """
     t = F.col(time_col) if isinstance(time_col, str) else time_col
@@ -36,7 +38,7 @@ def arrival_watermark(
         df,
         keys or [],
         [seq],
-        range_block(df, seq),
+        range_block(df, seq, source=source),
         [Running("_prev_max_time", "max", F.unix_micros(t), inclusive=False)],
     )
     prev = F.col("_prev_max_time")

@@ -52,15 +52,17 @@ def _as_number(c: Column, is_time: bool) -> Column:
     return F.unix_micros(c) if is_time else c.cast("long")
 
 
-def range_block(df: DataFrame, column: str, blocks: int | None = None) -> Column:
+def range_block(df: DataFrame, column: str, blocks: int | None = None, source: DataFrame | None = None) -> Column:
     """Block number of each row: equal-width ranges of a numeric or timestamp column.
 
     One small aggregate reads the column's minimum and maximum (two scalars reach
-    the driver); the block expression is then a pure function of the row.
+    the driver); the block expression is then a pure function of the row. Pass
+    ``source`` (any frame whose column covers ``df``'s values, such as the input
+    before deduplication) to read the bounds without recomputing ``df``.
     """
     is_time = dict(df.dtypes)[column] in ("timestamp", "timestamp_ntz")
     value = _as_number(F.col(column), is_time)
-    bounds = df.agg(F.min(value).alias("lo"), F.max(value).alias("hi")).first()
+    bounds = (source if source is not None else df).agg(F.min(value).alias("lo"), F.max(value).alias("hi")).first()
     lo, hi = bounds["lo"], bounds["hi"]
     n = blocks or default_blocks(df.sparkSession)
     if lo is None:

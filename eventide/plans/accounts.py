@@ -14,10 +14,10 @@ LARGE_AMOUNT = 500.00
 WITHIN_SECONDS = 60
 
 
-def with_previous(txns: DataFrame) -> DataFrame:
+def with_previous(txns: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Adds ``prev``: the account's transaction directly before, by event time then ``seq``."""
     return running(
-        txns, ["account_id"], ["event_time", "seq"], range_block(txns, "event_time"),
+        txns, ["account_id"], ["event_time", "seq"], range_block(txns, "event_time", source=source),
         [Running("prev", "last", F.struct("amount", "event_time", "seq"), inclusive=False)],
     )
 
@@ -30,7 +30,7 @@ def alert_condition(small: float = SMALL_AMOUNT, large: float = LARGE_AMOUNT, wi
 def fraud_alerts(txns: DataFrame, small: float = SMALL_AMOUNT, large: float = LARGE_AMOUNT, within: int = WITHIN_SECONDS) -> DataFrame:
     """Alerts for amounts above ``large`` directly after one below ``small`` within ``within`` seconds."""
     dist = distinct_deliveries(txns).select("seq", "account_id", "event_time", "amount")
-    marked = with_previous(dist)
+    marked = with_previous(dist, source=txns)
     return marked.filter(alert_condition(small, large, within)).select(
         "seq", "account_id", "event_time", "amount", F.col("prev.seq").alias("small_seq")
     )

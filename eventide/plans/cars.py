@@ -42,7 +42,7 @@ def driving_sessions(events: DataFrame, gap_seconds: int = 15) -> DataFrame:
     car, computed blockwise so a busy car is spread over many tasks.
     """
     dist = distinct_deliveries(events)
-    block = range_block(dist, "event_time")
+    block = range_block(dist, "event_time", source=events)
     with_prev = running(
         dist, ["car_id"], ["event_time", "seq"], block,
         [Running("_prev_time", "max", F.unix_micros("event_time"), inclusive=False)],
@@ -66,7 +66,7 @@ def driving_segments(events: DataFrame) -> DataFrame:
     """
     dist = distinct_deliveries(events).withColumn("_is_stop", (F.col("speed") == 0).cast("int"))
     nxt = running(
-        dist, ["car_id"], ["event_time", "_is_stop", "seq"], range_block(dist, "event_time"),
+        dist, ["car_id"], ["event_time", "_is_stop", "seq"], range_block(dist, "event_time", source=events),
         [Running("_next_stop", "last", F.when(F.col("_is_stop") == 1, F.col("event_time")))],
         reverse=True,
     )
@@ -85,7 +85,7 @@ def driving_segments_pattern(events: DataFrame) -> DataFrame:
     """
     dist = distinct_deliveries(events).withColumn("_is_stop", (F.col("speed") == 0).cast("long"))
     counted = running(
-        dist, ["car_id"], ["event_time", "seq"], range_block(dist, "event_time"),
+        dist, ["car_id"], ["event_time", "seq"], range_block(dist, "event_time", source=events),
         [Running("_stops_so_far", "sum", F.col("_is_stop"))],
     )
     totals = dist.groupBy("car_id").agg(F.sum("_is_stop").alias("_stops_total"))
@@ -104,10 +104,10 @@ def keyed_event_sort(events: DataFrame, delay_seconds: float = 30.0) -> DataFram
     Rows at or behind the arrival watermark (any car) are dropped as late.
     """
     dist = distinct_deliveries(events)
-    marked = arrival_watermark(dist, "event_time", delay_seconds)
+    marked = arrival_watermark(dist, "event_time", delay_seconds, source=events)
     on_time = marked.filter(F.col("watermark").isNull() | (F.col("event_time") > F.col("watermark"))).drop("watermark")
     ranked = running(
-        on_time, ["car_id"], ["event_time", "seq"], range_block(on_time, "event_time"),
+        on_time, ["car_id"], ["event_time", "seq"], range_block(on_time, "event_time", source=events),
         [Running("position", "sum", F.lit(1).cast("long"))],
     )
     return ranked.select(*CAR_COLUMNS, F.col("position").cast("long").alias("position"))

@@ -108,7 +108,7 @@ def dynamic_ride_query(rides: DataFrame, ride_queries: DataFrame, delay_seconds:
         if b is not None:
             within = within & (F.col("event_time") <= F.lit(b))
         qid = F.when(within, F.lit(int(q))) if qid is None else qid.when(within, F.lit(int(q)))
-    live = arrival_watermark(dist, "event_time", delay_seconds).withColumn("_qid", qid)
+    live = arrival_watermark(dist, "event_time", delay_seconds, source=rides).withColumn("_qid", qid)
     live_hits = live.filter(F.col("_qid").isNotNull() & match).select(
         F.col("_qid").alias("query_id"), F.lit("live").alias("origin"),
         "seq", "ride_id", "taxi_id", "is_start", "event_time",
@@ -211,7 +211,7 @@ def nearest_taxi_expiring(
     registered = sweep.filter(F.col("q_lon") != 0)
 
     all_rows = distinct_deliveries(rides).withColumn("event_time", ride_event_time())
-    marked = arrival_watermark(all_rows, "event_time", delay_seconds).filter(~F.col("is_start")).select(
+    marked = arrival_watermark(all_rows, "event_time", delay_seconds, source=rides).filter(~F.col("is_start")).select(
         F.col("seq").alias("end_seq"), "taxi_id", "ride_id", "end_lon", "end_lat", "end_time", "watermark"
     )
     pairs = control_join(

@@ -45,11 +45,11 @@ def travel_time_model(rides: DataFrame) -> DataFrame:
     return agg.select("end_cell", "bucket", "n", slope(F.col("n"), F.col("sxy"), F.col("sxx")).alias("slope"))
 
 
-def score(inputs: DataFrame, order: list[str], block_on: str) -> DataFrame:
+def score(inputs: DataFrame, order: list[str], block_on: str, source: DataFrame | None = None) -> DataFrame:
     """Scores every START with the running model of the ENDs before it in ``order``."""
     is_end = ~F.col("is_start")
     scanned = running(
-        inputs, ["end_cell", "bucket"], order, range_block(inputs, block_on),
+        inputs, ["end_cell", "bucket"], order, range_block(inputs, block_on, source=source),
         [
             Running("_n", "sum", is_end.cast("long"), inclusive=False),
             Running("_sxy", "sum", F.when(is_end, F.col("x") * F.col("y")).otherwise(F.lit(0.0)), inclusive=False),
@@ -64,7 +64,7 @@ def score(inputs: DataFrame, order: list[str], block_on: str) -> DataFrame:
 def travel_time_prediction(rides: DataFrame) -> DataFrame:
     """Each cleansed START scored by the model of ENDs earlier in event time (STARTs first on ties)."""
     inputs = model_inputs(rides).withColumn("_end_last", (~F.col("is_start")).cast("int"))
-    return score(inputs, ["event_time", "_end_last", "seq"], "event_time")
+    return score(inputs, ["event_time", "_end_last", "seq"], "event_time", source=rides.withColumn("event_time", ride_event_time()))
 
 
 def travel_time_prediction_error(rides: DataFrame) -> DataFrame:

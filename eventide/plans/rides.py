@@ -153,7 +153,7 @@ def ride_quality_report(rides: DataFrame, late_delay_seconds: float = 60.0) -> D
         F.count(F.lit(1)).alias("_copies"), F.first(F.struct(*[c for c in RIDE_COLUMNS if c != "seq"])).alias("r")
     )
     dist = copies.select("seq", "_copies", "r.*")
-    dist = arrival_watermark(with_event_time(dist), "event_time", late_delay_seconds)
+    dist = arrival_watermark(with_event_time(dist), "event_time", late_delay_seconds, source=rides)
     zero = (
         (F.col("start_lon") == 0) | (F.col("start_lat") == 0) | (F.col("end_lon") == 0) | (F.col("end_lat") == 0)
     )
@@ -205,7 +205,10 @@ def latest_ride_per_taxi(rides: DataFrame) -> DataFrame:
 def ride_count(rides: DataFrame) -> DataFrame:
     """Running count of ride events per driver in arrival order (a finished ride adds 2)."""
     dist = distinct_deliveries(rides).select("seq", "driver_id")
-    out = running(dist, ["driver_id"], ["seq"], range_block(dist, "seq"), [Running("count", "sum", F.lit(1).cast("long"))])
+    out = running(
+        dist, ["driver_id"], ["seq"], range_block(dist, "seq", source=rides),
+        [Running("count", "sum", F.lit(1).cast("long"))],
+    )
     return out.select("seq", "driver_id", F.col("count").cast("long").alias("count"))
 
 
@@ -216,7 +219,10 @@ def longest_ride_per_cell(rides: DataFrame) -> DataFrame:
         geo.cell_id("start_lon", "start_lat").alias("start_cell"),
         whole_minutes(millis_between("start_time", "end_time")).alias("minutes"),
     )
-    out = running(kept, ["start_cell"], ["seq"], range_block(kept, "seq"), [Running("max_minutes", "max", F.col("minutes"))])
+    out = running(
+        kept, ["start_cell"], ["seq"], range_block(kept, "seq", source=rides),
+        [Running("max_minutes", "max", F.col("minutes"))],
+    )
     return out.select("seq", "ride_id", "start_cell", "minutes", "max_minutes")
 
 
@@ -264,7 +270,7 @@ def long_rides_pattern(rides: DataFrame, within_minutes: int = 120) -> DataFrame
 def event_watermarks(rides: DataFrame, delay_seconds: float = 60.0) -> DataFrame:
     """Every distinct ride event with the watermark in force when it arrived."""
     dist = with_event_time(distinct_deliveries(rides)).select("seq", "ride_id", "is_start", "event_time")
-    return arrival_watermark(dist, "event_time", delay_seconds).select(
+    return arrival_watermark(dist, "event_time", delay_seconds, source=rides).select(
         "seq", "ride_id", "is_start", "event_time", "watermark"
     )
 
@@ -286,7 +292,7 @@ def global_event_sort(rides: DataFrame, delay_seconds: float = 1.0) -> DataFrame
     """
     on_time = late_event_split(rides, delay_seconds).filter(F.col("status") == "on_time").drop("status")
     ranked = running(
-        on_time, [], ["event_time", "seq"], range_block(on_time, "event_time"),
+        on_time, [], ["event_time", "seq"], range_block(on_time, "event_time", source=with_event_time(rides)),
         [Running("position", "sum", F.lit(1).cast("long"))],
     )
     return ranked.select("seq", "ride_id", "is_start", "event_time", F.col("position").cast("long").alias("position"))

@@ -61,7 +61,7 @@ def customer_version_history(customer_versions: DataFrame) -> DataFrame:
     """
     kept = latest_per_key(distinct_deliveries(customer_versions), ["customer_id", "event_time"], [F.col("seq")])
     nxt = running(
-        kept, ["customer_id"], ["event_time"], range_block(kept, "event_time"),
+        kept, ["customer_id"], ["event_time"], range_block(kept, "event_time", source=customer_versions),
         [Running("valid_to", "last", F.col("event_time"), inclusive=False)], reverse=True,
     )
     return nxt.select(

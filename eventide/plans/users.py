@@ -16,7 +16,7 @@ from eventide.sources.tables import read_table
 def mark_window_lateness(events: DataFrame, window_seconds: int = 1, delay_seconds: float = 0.0) -> DataFrame:
     """Adds ``window_end`` and ``late``: the window had closed before the row arrived."""
     dist = distinct_deliveries(events)
-    marked = arrival_watermark(dist, "event_time", delay_seconds)
+    marked = arrival_watermark(dist, "event_time", delay_seconds, source=events)
     end = plus_seconds(window_start("event_time", window_seconds), window_seconds)
     return marked.withColumn("window_end", end).withColumn(
         "late", F.col("watermark").isNotNull() & (F.col("window_end") <= F.col("watermark"))

@@ -68,7 +68,7 @@ def predicate_schedule(ride_queries: DataFrame) -> list[tuple[int, object, objec
     return out
 
 
-def _predicate_case(schedule) -> F.Column:
+def predicate_case(schedule) -> F.Column:
     """One boolean expression choosing each row's predicate by ``_qid``.
 
     A null result counts as false, and a predicate with no text matches nothing.
@@ -78,6 +78,9 @@ def _predicate_case(schedule) -> F.Column:
 
 
 RESULT_COLUMNS = ["query_id", "origin", "seq", "ride_id", "taxi_id", "is_start", "event_time"]
+RESULT_SCHEMA = (
+    "query_id BIGINT, origin STRING, seq BIGINT, ride_id BIGINT, taxi_id BIGINT, is_start BOOLEAN, event_time TIMESTAMP"
+)
 
 
 def dynamic_ride_query(rides: DataFrame, ride_queries: DataFrame, delay_seconds: float = 60.0) -> DataFrame:
@@ -90,11 +93,10 @@ def dynamic_ride_query(rides: DataFrame, ride_queries: DataFrame, delay_seconds:
     schedule = predicate_schedule(ride_queries)
     spark = rides.sparkSession
     if not schedule:
-        return spark.createDataFrame([], "query_id BIGINT, origin STRING, seq BIGINT, ride_id BIGINT, "
-                                     "taxi_id BIGINT, is_start BOOLEAN, event_time TIMESTAMP")
+        return spark.createDataFrame([], RESULT_SCHEMA)
     dist = distinct_deliveries(rides).withColumn("event_time", ride_event_time())
     times = spark.createDataFrame([(int(q), a) for q, a, _, _ in schedule], "_qid BIGINT, _as_of TIMESTAMP")
-    match = _predicate_case(schedule)
+    match = predicate_case(schedule)
 
     snap = snapshot_as_of(dist, times).withColumn("watermark", F.col("_as_of"))
     snap_hits = snap.filter(match).select(

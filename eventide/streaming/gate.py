@@ -38,7 +38,8 @@ class ArrivalGate:
     ``time`` gives each row's event time; ``is_late`` decides lateness from the
     ``watermark`` column (default: event time at or before it); ``explode``
     optionally expands rows first (for example into their sliding windows) so
-    lateness can be judged per expanded row.
+    lateness can be judged per expanded row; with ``annotate`` the accepted rows
+    keep their ``event_time`` and ``watermark``.
     """
 
     def __init__(
@@ -48,12 +49,14 @@ class ArrivalGate:
         delay_seconds: float,
         is_late: Callable[[DataFrame], Column] | None = None,
         explode: Callable[[DataFrame], DataFrame] | None = None,
+        annotate: bool = False,
     ) -> None:
         self.root = root
         self.time = time
         self.delay_seconds = delay_seconds
         self.is_late = is_late or _default_late
         self.explode = explode
+        self.annotate = annotate
 
     @property
     def accepted_path(self) -> str:
@@ -84,7 +87,12 @@ class ArrivalGate:
             write_batch_once(flagged.filter("_late").drop("_late", "_gate_time"), self.late_path, batch_id)
             max_time = dist.agg(F.max(F.unix_micros("_gate_time")).alias("max_time"))
             write_batch_once(max_time, self.marks_path, batch_id)
-            write_batch_once(flagged.filter(~F.col("_late")).drop("_late", "_gate_time", "watermark"), self.accepted_path, batch_id)
+            accepted = flagged.filter(~F.col("_late")).drop("_late")
+            if self.annotate:
+                accepted = accepted.withColumnRenamed("_gate_time", "event_time")
+            else:
+                accepted = accepted.drop("_gate_time", "watermark")
+            write_batch_once(accepted, self.accepted_path, batch_id)
             flagged.unpersist()
         finally:
             dist.unpersist()

@@ -37,5 +37,17 @@ def window_start(ts: Column | str, seconds: int) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(size)))
 
 
+def utc_hour(ts: Column | str) -> Column:
+    """Hour of the day 0-23 in UTC, whatever the session time zone."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    return (F.pmod(F.unix_seconds(t), F.lit(86400)) / F.lit(3600)).cast("int")
+
+
+def utc_date(ts: Column | str) -> Column:
+    """Calendar day in UTC, whatever the session time zone."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_seconds(t) / F.lit(86400)).cast("int"))
+
+
 def plus_seconds(ts: Column, seconds: float) -> Column:
     return F.timestamp_micros(F.unix_micros(ts) + F.lit(int(round(seconds * 1_000_000))))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions import sql_text as q
 from eventide.functions import geo
-from eventide.functions.times import millis_between, plus_seconds, window_start
+from eventide.functions.times import millis_between, plus_seconds, utc_date, utc_hour, window_start
 from eventide.operators.basics import distinct_deliveries, latest_per_key
 from eventide.sources.tables import read_table
 
@@ -47,7 +47,7 @@ def latest_fare_per_ride(fares: DataFrame) -> DataFrame:
 def driver_daily_earnings(fares: DataFrame) -> DataFrame:
     """Fares, total takings and tips per driver and UTC day, latest fare of each ride only."""
     counted = latest_fare_per_ride(fares)
-    return counted.groupBy("driver_id", F.to_date("start_time").alias("day")).agg(
+    return counted.groupBy("driver_id", utc_date("start_time").alias("day")).agg(
         F.count(F.lit(1)).alias("fares"),
         F.sum("total_fare").alias("total"),
         F.sum(F.coalesce(F.col("tip"), F.lit(0).cast("decimal(12,2)"))).alias("tips"),
@@ -57,7 +57,7 @@ def driver_daily_earnings(fares: DataFrame) -> DataFrame:
 def approx_fare_quantiles_hourly(fares: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles of total fare per UTC hour of day, with exact counts."""
     dist = distinct_deliveries(fares)
-    agg = dist.groupBy(F.hour("start_time").alias("hour_of_day")).agg(
+    agg = dist.groupBy(utc_hour("start_time").alias("hour_of_day")).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("total_fare", [0.25, 0.5, 0.75], accuracy).alias("_q"),
     )

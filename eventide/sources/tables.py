@@ -49,8 +49,15 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Pins the session time zone to UTC: every time in the tables and the text feeds is UTC."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Reads one event table from ``folder`` with its declared schema."""
+    """Reads one event table from ``folder`` with its declared schema (in a UTC session)."""
+    ensure_utc(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 

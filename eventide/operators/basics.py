@@ -8,9 +8,19 @@ from pyspark.sql import functions as F
 from eventide.operators.scan import Running, range_block, running
 
 
-def distinct_deliveries(df: DataFrame, seq: str = "seq") -> DataFrame:
-    """One copy of every delivery: rows sharing ``seq`` are repeats of one delivery."""
-    return df.dropDuplicates([seq])
+def distinct_deliveries(df: DataFrame, *columns: str, seq: str = "seq") -> DataFrame:
+    """One copy of every delivery: rows sharing ``seq`` are exact repeats of one delivery.
+
+    Because repeats are identical rows, ``distinct`` over any projection that
+    keeps ``seq`` removes them. It plans as a hash aggregate keyed by the row
+    (combining on the map side), where dropping duplicates of ``seq`` alone
+    needs a sort-based aggregate to carry string columns. Name the ``columns``
+    a job needs so only those are read and shuffled.
+    """
+    if columns:
+        wanted = list(dict.fromkeys([seq, *columns]))
+        df = df.select(*wanted)
+    return df.distinct()
 
 
 def arrival_watermark(

@@ -71,6 +71,19 @@ def range_block(df: DataFrame, column: str, blocks: int | None = None, source: D
     return F.floor((value - F.lit(int(lo))) / F.lit(width)).cast("long")
 
 
+def _filler(type_name: str) -> Column:
+    """A non-null value of the given type, standing in for null keys next to a null flag."""
+    if type_name == "string":
+        return F.lit("")
+    if type_name == "boolean":
+        return F.lit(False)
+    if type_name in ("timestamp", "timestamp_ntz"):
+        return F.timestamp_micros(F.lit(0)).cast(type_name)
+    if type_name == "date":
+        return F.date_from_unix_date(F.lit(0))
+    return F.lit(0).cast(type_name)
+
+
 def _local(spec: Running, window) -> Column:
     frame = window.rowsBetween(Window.unboundedPreceding, 0 if spec.inclusive else -1)
     if spec.kind == "sum":
@@ -84,15 +97,10 @@ def _local(spec: Running, window) -> Column:
     raise ValueError(f"unknown running aggregate {spec.kind!r}")
 
 
-def _total(spec: Running, ordering: Column, reverse: bool) -> Column:
-    if spec.kind == "sum":
-        return F.sum(spec.value)
-    if spec.kind == "max":
-        return F.max(spec.value)
-    if spec.kind == "min":
-        return F.min(spec.value)
+def _total(inclusive: Column, ordering: Column, reverse: bool) -> Column:
+    """A block's total: the inclusive running value at the block's last row in order."""
     pick = F.min_by if reverse else F.max_by
-    return pick(spec.value, F.when(spec.value.isNotNull(), ordering))
+    return pick(inclusive, ordering)
 
 
 def _carry(spec: Running, column: Column, window) -> Column:
@@ -133,24 +141,41 @@ def running(
     the other kinds are null when no row qualifies.
     """
     blk = "_scan_block"
-    work = df.withColumn(blk, block)
-    part = [*keys, blk]
+    # Join keys are made non-nullable (a filler value plus a null flag) so the
+    # optimizer infers no null filter on one side of the carry join; both sides
+    # then share one plan below the window and the input is read and shuffled once.
+    work = df
+    flags = []
+    types = dict(df.dtypes)
+    for j, k in enumerate(keys):
+        flag = f"_scan_null_{j}"
+        work = work.withColumn(flag, F.col(k).isNull()).withColumn(k, F.coalesce(F.col(k), _filler(types[k])))
+        flags.append(flag)
+    work = work.withColumn(blk, F.coalesce(block, F.lit(-1).cast("long")))
+    part = [*keys, *flags, blk]
     sort = [F.col(c).desc() if reverse else F.col(c).asc() for c in order]
     local_w = Window.partitionBy(*part).orderBy(*sort)
     locals_ = {f"_scan_local_{i}": _local(s, local_w) for i, s in enumerate(specs)}
-    work = work.withColumns(locals_)
-
+    inclusive = {
+        f"_scan_incl_{i}": (F.col(f"_scan_local_{i}") if s.inclusive else _local(Running(s.name, s.kind, s.value), local_w))
+        for i, s in enumerate(specs)
+    }
+    work = work.withColumns(locals_).withColumns(inclusive)
+
+    # Totals are read off the windowed frame (the inclusive value at each block's
+    # last row): it is already partitioned and sorted by (key, block), so neither
+    # the input nor a shuffle is repeated.
     ordering = F.struct(*[F.col(c) for c in order])
-    totals = df.withColumn(blk, block).groupBy(*part).agg(
-        *[_total(s, ordering, reverse).alias(f"_scan_total_{i}") for i, s in enumerate(specs)]
+    totals = work.groupBy(*part).agg(
+        *[_total(F.col(f"_scan_incl_{i}"), ordering, reverse).alias(f"_scan_total_{i}") for i in range(len(specs))]
     )
-    carry_w = Window.partitionBy(*keys).orderBy(F.col(blk).desc() if reverse else F.col(blk).asc())
+    carry_w = Window.partitionBy(*keys, *flags).orderBy(F.col(blk).desc() if reverse else F.col(blk).asc())
     carry = totals.select(
         *part,
         *[_carry(s, F.col(f"_scan_total_{i}"), carry_w).alias(f"_scan_carry_{i}") for i, s in enumerate(specs)],
     )
     # Keys are joined by plain equality so the join reuses the window's
-    # partitioning on (key, block); callers give non-null keys.
+    # partitioning on (key, block).
     joined = work.join(carry, on=part, how="left")
     out = joined.withColumns(
         {
@@ -158,5 +183,6 @@ def running(
             for i, s in enumerate(specs)
         }
     )
-    drop = [blk, *locals_, *[f"_scan_carry_{i}" for i in range(len(specs))]]
+    out = out.withColumns({k: F.when(F.col(f), F.lit(None)).otherwise(F.col(k)) for k, f in zip(keys, flags)})
+    drop = [blk, *flags, *locals_, *inclusive, *[f"_scan_carry_{i}" for i in range(len(specs))]]
     return out.drop(*drop)

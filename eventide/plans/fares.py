@@ -18,7 +18,7 @@ HOUR = 3600
 
 def hourly_tips(fares: DataFrame) -> DataFrame:
     """Exact decimal sum of tips per driver in each tumbling UTC hour (null tip as 0)."""
-    dist = distinct_deliveries(fares)
+    dist = distinct_deliveries(fares, "start_time", "driver_id", "tip")
     ws = window_start("start_time", HOUR)
     summed = dist.groupBy(ws.alias("_ws"), "driver_id").agg(
         F.sum(F.coalesce(F.col("tip"), F.lit(0).cast("decimal(12,2)"))).alias("tips")
@@ -56,7 +56,7 @@ def driver_daily_earnings(fares: DataFrame) -> DataFrame:
 
 def approx_fare_quantiles_hourly(fares: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles of total fare per UTC hour of day, with exact counts."""
-    dist = distinct_deliveries(fares)
+    dist = distinct_deliveries(fares, "start_time", "total_fare")
     agg = dist.groupBy(utc_hour("start_time").alias("hour_of_day")).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("total_fare", [0.25, 0.5, 0.75], accuracy).alias("_q"),
@@ -68,7 +68,7 @@ def approx_fare_quantiles_hourly(fares: DataFrame, accuracy: int = 10000) -> Dat
 
 def group_count(df: DataFrame, key: str = "payment_type", column: str = "tip") -> DataFrame:
     """Non-null values of ``column`` per value of ``key``; repeated deliveries once."""
-    return distinct_deliveries(df).groupBy(key).agg(F.count(column).alias("cnt"))
+    return distinct_deliveries(df, key, column).groupBy(key).agg(F.count(column).alias("cnt"))
 
 
 # --- ride and fare joins ---------------------------------------------------------------

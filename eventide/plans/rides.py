@@ -107,7 +107,7 @@ def ride_durations(rides: DataFrame) -> DataFrame:
 
 def ride_distances(rides: DataFrame) -> DataFrame:
     """Planar pickup-to-drop-off distance of every distinct END row (not cleansed)."""
-    kept = distinct_deliveries(ends(rides))
+    kept = distinct_deliveries(ends(rides), "ride_id", "start_lon", "start_lat", "end_lon", "end_lat")
     return kept.select("seq", "ride_id", geo.planar_km("start_lon", "start_lat", "end_lon", "end_lat").alias("km"))
 
 
@@ -204,7 +204,7 @@ def latest_ride_per_taxi(rides: DataFrame) -> DataFrame:
 
 def ride_count(rides: DataFrame) -> DataFrame:
     """Running count of ride events per driver in arrival order (a finished ride adds 2)."""
-    dist = distinct_deliveries(rides).select("seq", "driver_id")
+    dist = distinct_deliveries(rides, "driver_id")
     out = running(
         dist, ["driver_id"], ["seq"], range_block(dist, "seq", source=rides),
         [Running("count", "sum", F.lit(1).cast("long"))],
@@ -269,7 +269,9 @@ def long_rides_pattern(rides: DataFrame, within_minutes: int = 120) -> DataFrame
 
 def event_watermarks(rides: DataFrame, delay_seconds: float = 60.0) -> DataFrame:
     """Every distinct ride event with the watermark in force when it arrived."""
-    dist = with_event_time(distinct_deliveries(rides)).select("seq", "ride_id", "is_start", "event_time")
+    dist = with_event_time(distinct_deliveries(rides, "ride_id", "is_start", "start_time", "end_time")).select(
+        "seq", "ride_id", "is_start", "event_time"
+    )
     return arrival_watermark(dist, "event_time", delay_seconds, source=rides).select(
         "seq", "ride_id", "is_start", "event_time", "watermark"
     )
@@ -327,7 +329,7 @@ def trailing_arrivals(rides: DataFrame, minutes: int = 10) -> DataFrame:
 
 def hourly_cell_demand(rides: DataFrame) -> DataFrame:
     """Pickups and distinct taxis per pickup cell and UTC hour over cleansed STARTs."""
-    kept = distinct_deliveries(starts(rides).filter(geo.ride_in_box()))
+    kept = distinct_deliveries(starts(rides).filter(geo.ride_in_box()), "start_lon", "start_lat", "start_time", "taxi_id")
     return kept.groupBy(
         geo.cell_id("start_lon", "start_lat").alias("cell"), window_start("start_time", 3600).alias("window_start")
     ).agg(F.count(F.lit(1)).alias("pickups"), F.count_distinct("taxi_id").alias("taxis"))
@@ -335,7 +337,7 @@ def hourly_cell_demand(rides: DataFrame) -> DataFrame:
 
 def approx_distinct_taxis_hourly(rides: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct taxis starting rides per hour (HyperLogLog++), exact ride counts."""
-    kept = distinct_deliveries(starts(rides))
+    kept = distinct_deliveries(starts(rides), "start_time", "taxi_id")
     return kept.groupBy(window_start("start_time", 3600).alias("window_start")).agg(
         F.approx_count_distinct("taxi_id", rsd).cast("double").alias("taxis"),
         F.count(F.lit(1)).alias("rides"),

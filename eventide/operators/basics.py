@@ -8,18 +8,22 @@ from pyspark.sql import functions as F
 from eventide.operators.scan import Running, range_block, running
 
 
+FIXED_WIDTH = ("boolean", "tinyint", "smallint", "int", "bigint", "float", "double", "date", "timestamp", "timestamp_ntz")
+
+
 def distinct_deliveries(df: DataFrame, *columns: str, seq: str = "seq") -> DataFrame:
     """One copy of every delivery: rows sharing ``seq`` are exact repeats of one delivery.
 
-    Because repeats are identical rows, ``distinct`` over any projection that
-    keeps ``seq`` removes them. It plans as a hash aggregate keyed by the row
-    (combining on the map side), where dropping duplicates of ``seq`` alone
-    needs a sort-based aggregate to carry string columns. Name the ``columns``
-    a job needs so only those are read and shuffled.
+    Rows of fixed-width columns are deduplicated on ``seq`` alone: a hash
+    aggregate that shuffles by ``seq`` and lets the optimizer prune unused
+    columns. Rows carrying strings would make that aggregate sort-based, so,
+    since repeats are identical, they use ``distinct`` over the row (a hash
+    aggregate with map-side combining). ``columns`` narrows the row first.
     """
     if columns:
-        wanted = list(dict.fromkeys([seq, *columns]))
-        df = df.select(*wanted)
+        df = df.select(*dict.fromkeys([seq, *columns]))
+    if all(t in FIXED_WIDTH or t.startswith("decimal") for _, t in df.dtypes):
+        return df.dropDuplicates([seq])
     return df.distinct()
 
 

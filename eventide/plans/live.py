@@ -8,6 +8,7 @@ which broadcasts them only behind a size check.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 from eventide.functions import geo
 from eventide.functions.times import millis_between, ride_event_time, whole_minutes
 from eventide.operators.basics import arrival_watermark, distinct_deliveries, latest_per_key
-from eventide.operators.broadcast import control_join
+from eventide.operators.broadcast import control_join, fits_broadcast
 from eventide.operators.scan import Running, range_block, running
 from eventide.plans.rides import newest_first_priority
 from eventide.sources.tables import read_table
@@ -141,15 +142,74 @@ def _queries(location_queries: DataFrame) -> DataFrame:
     )
 
 
-def nearest_taxi(rides: DataFrame, location_queries: DataFrame) -> DataFrame:
+NEAREST_SCHEMA = "query_id BIGINT, taxi_id BIGINT, ride_id BIGINT, end_seq BIGINT, km DOUBLE"
+# Queries measured at once against one Arrow batch of ENDs: bounds the distance matrix.
+QUERY_CHUNK = 1024
+
+
+def _nearest_per_batch(queries: pd.DataFrame, chunk: int):
+    """Builds the per-batch step: each batch's best END per query (a closure shipped by value)."""
+    q_id = queries["query_id"].to_numpy(np.int64)
+    q_seq = queries["q_seq"].to_numpy(np.int64)
+    q_lon = queries["q_lon"].to_numpy(np.float32)
+    q_lat = queries["q_lat"].to_numpy(np.float32)
+
+    def best(batches):
+        for pdf in batches:
+            if pdf.empty or q_id.size == 0:
+                continue
+            e_seq = pdf["end_seq"].to_numpy(np.int64)
+            e_lon = pdf["end_lon"].to_numpy(np.float32)
+            e_lat = pdf["end_lat"].to_numpy(np.float32)
+            scale = np.cos(e_lat.astype(np.float64))
+            out = []
+            for lo in range(0, q_id.size, chunk):
+                sl = slice(lo, lo + chunk)
+                dlat = (q_lat[sl, None] - e_lat[None, :]).astype(np.float64)
+                dlon = (q_lon[sl, None] - e_lon[None, :]).astype(np.float64) * scale[None, :]
+                km = 110.25 * np.sqrt(dlat * dlat + dlon * dlon)
+                km[e_seq[None, :] <= q_seq[sl, None]] = np.inf
+                # Least km, then lowest seq: order the ENDs by seq once, take the first minimum.
+                order = np.argsort(e_seq, kind="stable")
+                pick = order[np.argmin(km[:, order], axis=1)]
+                rows = np.arange(pick.size)
+                ok = np.isfinite(km[rows, pick])
+                out.append(pd.DataFrame({
+                    "query_id": q_id[sl][ok],
+                    "taxi_id": pdf["taxi_id"].to_numpy()[pick[ok]],
+                    "ride_id": pdf["ride_id"].to_numpy()[pick[ok]],
+                    "end_seq": e_seq[pick[ok]],
+                    "km": km[rows[ok], pick[ok]],
+                }))
+            if out:
+                yield pd.concat(out, ignore_index=True)
+
+    return best
+
+
+def nearest_taxi(rides: DataFrame, location_queries: DataFrame, chunk: int = QUERY_CHUNK) -> DataFrame:
     """Per location query, the END nearest to it among ENDs arriving after it; ties to lowest seq.
 
-    Every END is measured against every earlier query (the control side is
-    broadcast after a size check); ``min_by`` then aggregates partially per task.
+    Every END is measured against every earlier query. The query table is a
+    control table: after a size check it is shipped to every task, and each
+    Arrow batch of ENDs is reduced with numpy to its best END per query, so only
+    that many rows per batch reach the final ``min_by``; the ENDs are never
+    paired up row by row. Beyond the size bound the pairs are formed by a
+    fragment-and-replicate join instead.
     """
-    pairs = control_join(_end_rows(rides), _queries(location_queries), F.col("end_seq") > F.col("q_seq"))
-    km = geo.planar_km("q_lon", "q_lat", "end_lon", "end_lat")
-    best = pairs.withColumn("km", km).groupBy("query_id").agg(
+    ends = _end_rows(rides)
+    queries = _queries(location_queries)
+    if not fits_broadcast(queries):
+        pairs = control_join(ends, queries, F.col("end_seq") > F.col("q_seq"))
+        partial = pairs.select(
+            "query_id", "taxi_id", "ride_id", "end_seq", geo.planar_km("q_lon", "q_lat", "end_lon", "end_lat").alias("km")
+        )
+    else:
+        local = queries.select("query_id", "q_seq", "q_lon", "q_lat").toPandas()
+        partial = ends.select("end_seq", "taxi_id", "ride_id", "end_lon", "end_lat").mapInPandas(
+            _nearest_per_batch(local, chunk), NEAREST_SCHEMA
+        )
+    best = partial.groupBy("query_id").agg(
         F.min_by(F.struct("taxi_id", "ride_id", "end_seq", "km"), F.struct("km", "end_seq")).alias("b")
     )
     return best.select("query_id", "b.taxi_id", "b.ride_id", "b.end_seq", "b.km")

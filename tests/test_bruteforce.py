@@ -120,3 +120,12 @@ def test_approx_fare_quartiles_rank_error(spark, duck, sf001):
         assert row.n == len(vals)
         for q, v in ((0.25, row.q25), (0.5, row.q50), (0.75, row.q75)):
             assert _rank_ok(vals, float(v), q)
+
+
+def test_nearest_taxi_beyond_the_broadcast_bound(spark, duck, sf001):
+    spark.conf.set("eventide.broadcast.max_rows", "1")
+    try:
+        got = live.run_nearest_taxi(spark, sf001)
+        assert_same_rows(got, duck.execute(live.NEAREST_TAXI_SQL).df())
+    finally:
+        spark.conf.unset("eventide.broadcast.max_rows")

@@ -149,10 +149,9 @@ QUALITY_CHECKS = [
 
 def ride_quality_report(rides: DataFrame, late_delay_seconds: float = 60.0) -> DataFrame:
     """Number of ride events breaking each data-quality check; every check present."""
-    copies = rides.groupBy("seq").agg(
-        F.count(F.lit(1)).alias("_copies"), F.first(F.struct(*[c for c in RIDE_COLUMNS if c != "seq"])).alias("r")
-    )
-    dist = copies.select("seq", "_copies", "r.*")
+    # Repeats are identical rows: counting per row is a hash aggregate that also
+    # yields each delivery once.
+    dist = rides.groupBy(*RIDE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     dist = arrival_watermark(with_event_time(dist), "event_time", late_delay_seconds, source=rides)
     zero = (
         (F.col("start_lon") == 0) | (F.col("start_lat") == 0) | (F.col("end_lon") == 0) | (F.col("end_lat") == 0)

@@ -50,6 +50,11 @@ def read_text_feed(spark: SparkSession, path: str, feed_name: str) -> DataFrame:
     )
 
 
+def _with_fields(lines: DataFrame, fields: Column) -> DataFrame:
+    """Splits each line once into ``_f``; the field expressions then read that array."""
+    return lines.withColumn("_f", fields)
+
+
 def _field(fields: Column, i: int) -> Column:
     return F.get(fields, i)
 
@@ -92,7 +97,8 @@ def parse_ride_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     Field 3 is always the event's own time: START lines carry start then end
     time, END lines end then start time. Empty coordinates become 0.
     """
-    f = F.split(_strip_trailing_empty(F.col("line")), ",", -1)
+    lines = _with_fields(lines, F.split(_strip_trailing_empty(F.col("line")), ",", -1))
+    f = F.col("_f")
     tag = _field(f, 1)
     t_own = F.try_to_timestamp(_field(f, 2), F.lit(TIME_FORMAT))
     t_other = F.try_to_timestamp(_field(f, 3), F.lit(TIME_FORMAT))
@@ -126,7 +132,8 @@ def parse_fare_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     Empty tip or tolls become 0.00; trailing empty fields are dropped first, so an
     empty total makes the line short. Money parses as decimal(12,2).
     """
-    f = F.split(_strip_trailing_empty(F.col("line")), ",", -1)
+    lines = _with_fields(lines, F.split(_strip_trailing_empty(F.col("line")), ",", -1))
+    f = F.col("_f")
 
     def money(i: int, empty_is_zero: bool) -> Column:
         text = _field(f, i)
@@ -157,7 +164,8 @@ CAR_FIELDS = {7: "consumption", 9: "speed", 12: "throttle", 19: "engine_load", 2
 
 def parse_car_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Car telemetry lines of 23 fields (split on ',' or ';' plus following spaces)."""
-    f = F.split(F.col("line"), r"[,;]\s*", -1)
+    lines = _with_fields(lines, F.split(F.col("line"), r"[,;]\s*", -1))
+    f = F.col("_f")
     parsed = lines.select(
         *BASE, F.size(f).alias("_n"),
         _field(f, 1).alias("id"), _field(f, 0).alias("car_id"),

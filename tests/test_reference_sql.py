@@ -72,3 +72,10 @@ CASES = {
 def test_job_matches_reference_sql(name, spark, duck, sf001):
     job, sql = CASES[name]
     assert_same_rows(job(spark, sf001), duck.execute(sql).df())
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference_sql_on_odd_rows(name, spark, odd_duck, odd_folder):
+    """The same comparison over the small tables with nulls, repeated rows and repeated keys."""
+    job, sql = CASES[name]
+    assert_same_rows(job(spark, odd_folder), odd_duck.execute(sql).df())

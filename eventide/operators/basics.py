@@ -27,6 +27,18 @@ def distinct_deliveries(df: DataFrame, *columns: str, seq: str = "seq") -> DataF
     return df.distinct()
 
 
+def distinct_deliveries_by(df: DataFrame, key: str, *columns: str, seq: str = "seq") -> DataFrame:
+    """Like :func:`distinct_deliveries`, partitioned by ``key`` for a join or window on it.
+
+    Repeats share every column, ``key`` included, so deduplicating after a hash
+    partitioning on ``key`` is exact; a later join, aggregate or window on
+    ``key`` then reuses that partitioning instead of shuffling again.
+    """
+    if columns:
+        df = df.select(*dict.fromkeys([seq, key, *columns]))
+    return df.repartition(key).distinct()
+
+
 def arrival_watermark(
     df: DataFrame,
     time_col: Column | str,

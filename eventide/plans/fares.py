@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventide.functions import sql_text as q
 from eventide.functions import geo
 from eventide.functions.times import millis_between, plus_seconds, utc_date, utc_hour, window_start
-from eventide.operators.basics import distinct_deliveries, latest_per_key
+from eventide.operators.basics import distinct_deliveries, distinct_deliveries_by, latest_per_key
 from eventide.sources.tables import read_table
 
 HOUR = 3600
@@ -74,18 +74,17 @@ def group_count(df: DataFrame, key: str = "payment_type", column: str = "tip") -
 # --- ride and fare joins ---------------------------------------------------------------
 
 
-def _starts(rides: DataFrame) -> DataFrame:
-    return distinct_deliveries(rides.filter(F.col("is_start")))
+def _starts(rides: DataFrame, *columns: str) -> DataFrame:
+    return distinct_deliveries_by(rides.filter(F.col("is_start")), "ride_id", *columns)
 
 
 def rides_and_fares(rides: DataFrame, fares: DataFrame) -> DataFrame:
     """Every distinct START paired with every distinct fare of its ride (inner equi-join)."""
-    s = _starts(rides).select(
-        "ride_id", F.col("seq").alias("ride_seq"), "taxi_id", "driver_id", "start_time",
-        "start_lon", "start_lat", "end_lon", "end_lat", "passenger_cnt",
-    )
-    f = distinct_deliveries(fares).select(
-        "ride_id", F.col("seq").alias("fare_seq"), "payment_type", "tip", "tolls", "total_fare"
+    s = _starts(
+        rides, "taxi_id", "driver_id", "start_time", "start_lon", "start_lat", "end_lon", "end_lat", "passenger_cnt"
+    ).withColumnRenamed("seq", "ride_seq")
+    f = distinct_deliveries_by(fares, "ride_id", "payment_type", "tip", "tolls", "total_fare").withColumnRenamed(
+        "seq", "fare_seq"
     )
     joined = s.join(f, "ride_id")
     return joined.select(
@@ -102,13 +101,13 @@ def expiring_join(rides: DataFrame, fares: DataFrame) -> DataFrame:
 
     ``status`` routes the rows: ``matched``, ``unmatched_ride``, ``unmatched_fare``.
     """
-    s = _starts(rides).select(
-        F.col("ride_id").alias("r_id"), F.col("seq").alias("ride_seq"), F.col("start_time").alias("r_time"), "taxi_id"
+    s = _starts(rides, "start_time", "taxi_id").select(
+        "ride_id", F.col("seq").alias("ride_seq"), F.col("start_time").alias("r_time"), "taxi_id"
     )
-    f = distinct_deliveries(fares).select(
-        F.col("ride_id").alias("f_id"), F.col("seq").alias("fare_seq"), F.col("start_time").alias("f_time"), "total_fare"
+    f = distinct_deliveries_by(fares, "ride_id", "start_time", "total_fare").select(
+        "ride_id", F.col("seq").alias("fare_seq"), F.col("start_time").alias("f_time"), "total_fare"
     )
-    j = s.join(f, s["r_id"] == f["f_id"], "full_outer")
+    j = s.join(f, "ride_id", "full_outer").withColumn("r_id", F.col("ride_id")).withColumn("f_id", F.col("ride_id"))
     status = (
         F.when(F.col("ride_seq").isNotNull() & F.col("fare_seq").isNotNull(), "matched")
         .when(F.col("ride_seq").isNotNull(), "unmatched_ride")
@@ -122,8 +121,8 @@ def expiring_join(rides: DataFrame, fares: DataFrame) -> DataFrame:
 
 def pending_join_rows(rides: DataFrame, fares: DataFrame) -> DataFrame:
     """STARTs and fares still waiting for a partner after the whole input: side, ride_id, seq, start_time."""
-    s = _starts(rides).select("ride_id", "seq", "start_time")
-    f = distinct_deliveries(fares).select("ride_id", "seq", "start_time")
+    s = _starts(rides, "start_time")
+    f = distinct_deliveries_by(fares, "ride_id", "start_time")
     waiting_rides = s.join(f.select("ride_id").distinct(), "ride_id", "left_anti").withColumn("side", F.lit("ride"))
     waiting_fares = f.join(s.select("ride_id").distinct(), "ride_id", "left_anti").withColumn("side", F.lit("fare"))
     return waiting_rides.unionByName(waiting_fares).select("side", "ride_id", "seq", "start_time")

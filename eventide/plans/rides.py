@@ -21,7 +21,7 @@ from eventide.functions.times import (
     whole_minutes,
     window_start,
 )
-from eventide.operators.basics import arrival_watermark, distinct_deliveries, latest_per_key
+from eventide.operators.basics import arrival_watermark, distinct_deliveries, distinct_deliveries_by, latest_per_key
 from eventide.operators.scan import Running, range_block, running
 from eventide.sources.tables import read_table
 
@@ -235,7 +235,7 @@ def long_rides(rides: DataFrame, limit_ms: int = TWO_HOURS_MS) -> DataFrame:
     END exactly two hours later is on time. ENDs are first reduced to the
     earliest end time per ride, so the join carries one row per ride.
     """
-    dist = distinct_deliveries(rides)
+    dist = distinct_deliveries_by(rides, "ride_id")
     first_end = ends(dist).groupBy("ride_id").agg(F.min("end_time").alias("_first_end"))
     joined = starts(dist).join(first_end, "ride_id", "left")
     deadline = F.timestamp_micros(F.unix_micros("start_time") + F.lit(limit_ms * 1000))
@@ -249,7 +249,7 @@ def long_rides_pattern(rides: DataFrame, within_minutes: int = 120) -> DataFrame
     Rows of one ride are ordered by event time, START first at equal times, then
     arrival; a ride has only a handful of rows, so the per-ride window is small.
     """
-    dist = with_event_time(distinct_deliveries(rides))
+    dist = with_event_time(distinct_deliveries_by(rides, "ride_id", "is_start", "start_time", "end_time", "taxi_id"))
     w = Window.partitionBy("ride_id").orderBy(F.col("event_time"), F.col("is_start").desc(), F.col("seq"))
     nxt = dist.withColumns({
         "_next_is_start": F.lead("is_start").over(w),

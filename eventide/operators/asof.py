@@ -1,7 +1,7 @@
-"""As-of lookups: for each probe row, the newest reference row of its key before it.
+"""As-of lookups: for each probe row, the newest lookup row of its key before it.
 
 The two inputs are tagged and unioned, ordered per key, and a skew-safe running
-``last`` (see :mod:`eventide.operators.scan`) carries the newest reference row
+``last`` (see :mod:`eventide.operators.scan`) carries the newest lookup row
 forward. This avoids the quadratic range join an as-of condition would
 otherwise plan, and it splits a hot key into blocks of the order.
 """

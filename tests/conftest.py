@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the test tables and a DuckDB reference engine."""
+"""Shared fixtures: one local Spark session, the test tables and DuckDB for independent SQL statements of the results."""
 
 from __future__ import annotations
 

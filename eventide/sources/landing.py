@@ -447,3 +447,75 @@ SELECT file_name, line_no, received_at, TRY_CAST(trim(p[1]) AS FLOAT) AS longitu
 FROM (SELECT *, string_split(line, ',') AS p FROM landing_lines WHERE feed = 'locations')
 WHERE len(p) = 2 AND TRY_CAST(trim(p[1]) AS FLOAT) IS NOT NULL AND TRY_CAST(trim(p[2]) AS FLOAT) IS NOT NULL
 """
+
+_INTEGER_RE = "'^[+-]?[0-9]+$'"
+
+
+def _sql_int(field: str, type_name: str) -> str:
+    return f"CASE WHEN regexp_full_match({field}, {_INTEGER_RE}) THEN TRY_CAST({field} AS {type_name}) END"
+
+
+def _sql_float0(field: str) -> str:
+    return f"CASE WHEN {field} = '' THEN CAST(0 AS FLOAT) ELSE TRY_CAST(trim({field}) AS FLOAT) END"
+
+
+def _sql_time(field: str) -> str:
+    return f"try_strptime({field}, '%Y-%m-%d %H:%M:%S')"
+
+
+INGEST_RIDES_SQL = f"""
+WITH p AS (
+  SELECT file_name, line_no, string_split(regexp_replace(line, ',+$', ''), ',') AS f
+  FROM landing_lines WHERE feed = 'rides'),
+t AS (
+  SELECT file_name, line_no, len(f) AS n, f[2] AS tag,
+         {_sql_int('f[1]', 'BIGINT')} AS ride_id,
+         {_sql_time('f[3]')} AS t_own, {_sql_time('f[4]')} AS t_other,
+         {_sql_float0('f[5]')} AS start_lon, {_sql_float0('f[6]')} AS start_lat,
+         {_sql_float0('f[7]')} AS end_lon, {_sql_float0('f[8]')} AS end_lat,
+         {_sql_int('f[9]', 'SMALLINT')} AS passenger_cnt,
+         {_sql_int('f[10]', 'BIGINT')} AS taxi_id, {_sql_int('f[11]', 'BIGINT')} AS driver_id
+  FROM p)
+SELECT file_name, line_no, ride_id, tag = 'START' AS is_start,
+       CASE WHEN tag = 'START' THEN t_own ELSE t_other END AS start_time,
+       CASE WHEN tag = 'START' THEN t_other ELSE t_own END AS end_time,
+       start_lon, start_lat, end_lon, end_lat, passenger_cnt, taxi_id, driver_id
+FROM t
+WHERE n = 11 AND tag IN ('START', 'END') AND ride_id IS NOT NULL AND taxi_id IS NOT NULL
+  AND driver_id IS NOT NULL AND passenger_cnt IS NOT NULL AND start_lon IS NOT NULL AND start_lat IS NOT NULL
+  AND end_lon IS NOT NULL AND end_lat IS NOT NULL AND t_own IS NOT NULL AND t_other IS NOT NULL
+"""
+
+INGEST_FARES_SQL = f"""
+WITH p AS (
+  SELECT file_name, line_no, string_split(regexp_replace(line, ',+$', ''), ',') AS f
+  FROM landing_lines WHERE feed = 'fares'),
+t AS (
+  SELECT file_name, line_no, len(f) AS n,
+         {_sql_int('f[1]', 'BIGINT')} AS ride_id, {_sql_int('f[2]', 'BIGINT')} AS taxi_id,
+         {_sql_int('f[3]', 'BIGINT')} AS driver_id, {_sql_time('f[4]')} AS start_time, f[5] AS payment_type,
+         CASE WHEN f[6] = '' THEN CAST(0 AS DECIMAL(12,2)) ELSE TRY_CAST(f[6] AS DECIMAL(12,2)) END AS tip,
+         CASE WHEN f[7] = '' THEN CAST(0 AS DECIMAL(12,2)) ELSE TRY_CAST(f[7] AS DECIMAL(12,2)) END AS tolls,
+         TRY_CAST(f[8] AS DECIMAL(12,2)) AS total_fare
+  FROM p)
+SELECT file_name, line_no, ride_id, taxi_id, driver_id, start_time, payment_type, tip, tolls, total_fare
+FROM t
+WHERE n = 8 AND ride_id IS NOT NULL AND taxi_id IS NOT NULL AND driver_id IS NOT NULL AND start_time IS NOT NULL
+  AND tip IS NOT NULL AND tolls IS NOT NULL AND total_fare IS NOT NULL
+"""
+
+INGEST_CAR_EVENTS_SQL = f"""
+WITH p AS (
+  SELECT file_name, line_no, regexp_split_to_array(line, '[,;]\\s*') AS f FROM landing_lines WHERE feed = 'cars'),
+t AS (
+  SELECT file_name, line_no, len(f) AS n, f[2] AS id, f[1] AS car_id,
+         coalesce(try_strptime(f[23], '%Y-%m-%dT%H:%M:%S%z'), try_strptime(f[23], '%Y-%m-%dT%H:%M:%SZ')) AS event_time,
+         {_sql_float0('f[21]')} AS longitude, {_sql_float0('f[22]')} AS latitude,
+         {_sql_float0('f[8]')} AS consumption, {_sql_float0('f[10]')} AS speed,
+         {_sql_float0('f[13]')} AS throttle, {_sql_float0('f[20]')} AS engine_load
+  FROM p)
+SELECT file_name, line_no, id, car_id, event_time, longitude, latitude, consumption, speed, throttle, engine_load
+FROM t
+WHERE n = 23 AND event_time IS NOT NULL AND longitude IS NOT NULL AND latitude IS NOT NULL
+  AND consumption IS NOT NULL AND speed IS NOT NULL AND throttle IS NOT NULL AND engine_load IS NOT NULL
+"""

@@ -62,6 +62,9 @@ CASES = {
     "ingest_readings": (landing.run_ingest_readings, landing.INGEST_READINGS_SQL),
     "moving_average": (landing.run_moving_average, landing.MOVING_AVERAGE_SQL),
     "ingest_location_lines": (landing.run_ingest_location_lines, landing.INGEST_LOCATION_LINES_SQL),
+    "ingest_rides": (landing.run_ingest_rides, landing.INGEST_RIDES_SQL),
+    "ingest_fares": (landing.run_ingest_fares, landing.INGEST_FARES_SQL),
+    "ingest_car_events": (landing.run_ingest_car_events, landing.INGEST_CAR_EVENTS_SQL),
     "taxi_sql_views": (sql_views.run_taxi_sql_views, sql_views.TAXI_SQL_VIEWS_SQL),
     "sql_functions": (sql_views.run_sql_functions, sql_views.SQL_FUNCTIONS_SQL),
     "popular_places_sql": (sql_views.run_popular_places_sql, sql_views.POPULAR_PLACES_SQL_SQL),

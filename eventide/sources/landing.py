@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.functions import sql_text as q
 from eventide.operators.scan import Running, range_block, running
 from eventide.sources.tables import read_table
 
@@ -30,19 +29,23 @@ def feed(lines: DataFrame, name: str) -> DataFrame:
 def read_text_feed(spark: SparkSession, path: str, feed_name: str) -> DataFrame:
     """Reads landed text files as lines with file name, 1-based line number and landing time.
 
-    Line numbers come from a per-file running count (files are read whole, one
-    task per file, since landed files are often compressed and unsplittable).
+    A file may be read in several splits, packed into partitions in any order;
+    lines are numbered per file by (split start offset, position within the
+    split) with a blockwise running count. The landing time is the file's
+    modification time (file listing only; contents are not read twice).
     """
     raw = (
-        spark.read.option("wholetext", "false").text(path)
-        .withColumn("file_name", F.input_file_name())
+        spark.read.text(path)
+        .withColumn("file_name", _uri(F.input_file_name()))
+        .withColumn("_split", F.input_file_block_start())
         .withColumn("_pos", F.monotonically_increasing_id())
     )
     numbered = running(
-        raw, ["file_name"], ["_pos"], range_block(raw, "_pos"), [Running("line_no", "sum", F.lit(1).cast("long"))]
+        raw, ["file_name"], ["_split", "_pos"], range_block(raw, "_split"),
+        [Running("line_no", "sum", F.lit(1).cast("long"))],
     )
     meta = spark.read.format("binaryFile").load(path).select(
-        F.col("path").alias("file_name"), F.col("modificationTime").alias("received_at")
+        _uri(F.col("path")).alias("file_name"), F.col("modificationTime").alias("received_at")
     )
     return numbered.join(meta, "file_name", "left").select(
         F.lit(feed_name).alias("feed"), "file_name", F.col("line_no").cast("long"), "received_at",
@@ -50,6 +53,11 @@ def read_text_feed(spark: SparkSession, path: str, feed_name: str) -> DataFrame:
     )
 
 
+def _uri(path):
+    """One spelling for local file URIs (``file:///x`` and ``file:/x`` name the same file)."""
+    return F.regexp_replace(path, "^file:/+", "file:///")
+
+
 def _with_fields(lines: DataFrame, fields: Column) -> DataFrame:
     """Splits each line once into ``_f``; the field expressions then read that array."""
     return lines.withColumn("_f", fields)
@@ -312,13 +320,22 @@ def word_count(lines: DataFrame) -> DataFrame:
     return words.groupBy(F.col("line").alias("word")).agg(F.count(F.lit(1)).alias("count"))
 
 
+TSV_OPTIONS = {"sep": "\t", "header": "false", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_tab_separated(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("sep", "\t").option("header", "false").csv(path)
+    """Writes a tab-separated table; values keep their leading and trailing spaces."""
+    df.write.mode("overwrite").options(**TSV_OPTIONS).csv(path)
+
+
+def read_tab_separated(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Reads a table written by :func:`write_tab_separated` with a declared schema."""
+    return spark.read.schema(schema).options(**TSV_OPTIONS).csv(path)
 
 
 def read_word_files(spark: SparkSession, path: str) -> DataFrame:
-    """Reads word files with a declared one-column schema."""
-    return spark.read.schema("word STRING").option("sep", "\u0001").csv(path)
+    """Reads word files, one word per line exactly as written, with a declared one-column schema."""
+    return spark.read.schema("word STRING").text(path)
 
 
 def blocklist_filter(lines: DataFrame) -> DataFrame:

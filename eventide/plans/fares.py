@@ -147,6 +147,46 @@ def ride_fare_facts(rides: DataFrame, fares: DataFrame) -> DataFrame:
     return ends.join(fare, "ride_id", "left").select(*FACT_COLUMNS)
 
 
+def ride_fare_state(rides: DataFrame, fares: DataFrame) -> DataFrame:
+    """Per ride the newest END and the newest fare seen so far (the mergeable fact state).
+
+    Keeping the newest of each by ``seq`` is associative and idempotent: merging
+    batches in any split, or merging a batch twice, gives the same state.
+    """
+    e = rides.filter(~F.col("is_start")).select(
+        "ride_id", F.struct("seq", "taxi_id", "driver_id", "start_time", "end_time",
+                            "start_lon", "start_lat", "end_lon", "end_lat").alias("e"),
+        F.lit(None).cast("struct<seq:bigint,payment_type:string,tip:decimal(12,2),tolls:decimal(12,2),"
+                         "total_fare:decimal(12,2)>").alias("f"),
+    )
+    f = fares.select(
+        "ride_id", F.lit(None).cast(e.schema["e"].dataType).alias("e"),
+        F.struct("seq", "payment_type", "tip", "tolls", "total_fare").alias("f"),
+    )
+    return merge_ride_fare_state(e.unionByName(f))
+
+
+def merge_ride_fare_state(*states: DataFrame) -> DataFrame:
+    """Merges fact states (from :func:`ride_fare_state`) by ride id, newest END and fare winning."""
+    both = states[0]
+    for st in states[1:]:
+        both = both.unionByName(st)
+    return both.groupBy("ride_id").agg(F.max_by("e", F.col("e.seq")).alias("e"), F.max_by("f", F.col("f.seq")).alias("f"))
+
+
+def ride_fare_facts_view(state: DataFrame) -> DataFrame:
+    """The fact table from the merged state: rides with an END, with their measures and latest fare."""
+    done = state.filter(F.col("e").isNotNull()).select("ride_id", "e.*", F.col("f.payment_type"), F.col("f.tip"),
+                                                        F.col("f.tolls"), F.col("f.total_fare"))
+    return done.select(
+        "ride_id", "taxi_id", "driver_id", "start_time", "end_time",
+        millis_between("start_time", "end_time").alias("millis"),
+        geo.ride_in_box().alias("in_box"),
+        geo.planar_km("start_lon", "start_lat", "end_lon", "end_lat").alias("km"),
+        "payment_type", "tip", "tolls", "total_fare",
+    )
+
+
 STATUS_COLUMNS = ["ride_id", "taxi_id", "driver_id", "start_time", "end_time", "status"]
 
 

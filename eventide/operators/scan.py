@@ -28,6 +28,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCKS_CONF = "eventide.scan.blocks"
+BLOCK_ROWS_CONF = "eventide.scan.block_rows"
+DEFAULT_BLOCK_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -40,12 +42,18 @@ class Running:
     inclusive: bool = True
 
 
-def default_blocks(spark: SparkSession) -> int:
-    """Number of order blocks: ``eventide.scan.blocks`` or four per shuffle partition."""
+def default_blocks(spark: SparkSession, rows: int) -> int:
+    """Number of order blocks for ``rows`` rows.
+
+    ``eventide.scan.blocks`` fixes it; otherwise blocks hold about
+    ``eventide.scan.block_rows`` rows (one million by default), so a task never
+    holds more than that many rows of one key, however large or skewed the input.
+    """
     configured = spark.conf.get(BLOCKS_CONF, None)
     if configured:
         return max(1, int(configured))
-    return max(1, 4 * int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    per_block = max(1, int(spark.conf.get(BLOCK_ROWS_CONF, str(DEFAULT_BLOCK_ROWS))))
+    return max(1, -(-int(rows) // per_block))
 
 
 def _as_number(c: Column, is_time: bool) -> Column:
@@ -55,16 +63,19 @@ def _as_number(c: Column, is_time: bool) -> Column:
 def range_block(df: DataFrame, column: str, blocks: int | None = None, source: DataFrame | None = None) -> Column:
     """Block number of each row: equal-width ranges of a numeric or timestamp column.
 
-    One small aggregate reads the column's minimum and maximum (two scalars reach
-    the driver); the block expression is then a pure function of the row. Pass
+    One small aggregate reads the column's minimum, maximum and the row count
+    (three scalars reach the driver); the block expression is then a pure
+    function of the row. Pass
     ``source`` (any frame whose column covers ``df``'s values, such as the input
     before deduplication) to read the bounds without recomputing ``df``.
     """
     is_time = dict(df.dtypes)[column] in ("timestamp", "timestamp_ntz")
     value = _as_number(F.col(column), is_time)
-    bounds = (source if source is not None else df).agg(F.min(value).alias("lo"), F.max(value).alias("hi")).first()
+    bounds = (source if source is not None else df).agg(
+        F.min(value).alias("lo"), F.max(value).alias("hi"), F.count(F.lit(1)).alias("rows")
+    ).first()
     lo, hi = bounds["lo"], bounds["hi"]
-    n = blocks or default_blocks(df.sparkSession)
+    n = blocks or default_blocks(df.sparkSession, bounds["rows"])
     if lo is None:
         return F.lit(0).cast("long")
     width = max(1, -(-(int(hi) - int(lo) + 1) // n))

@@ -42,18 +42,27 @@ class Running:
     inclusive: bool = True
 
 
+MIN_BLOCK_ROWS = 5_000
+
+
 def default_blocks(spark: SparkSession, rows: int) -> int:
     """Number of order blocks for ``rows`` rows.
 
-    ``eventide.scan.blocks`` fixes it; otherwise blocks hold about
-    ``eventide.scan.block_rows`` rows (one million by default), so a task never
-    holds more than that many rows of one key, however large or skewed the input.
+    ``eventide.scan.blocks`` fixes it. Otherwise blocks hold at most about
+    ``eventide.scan.block_rows`` rows (one million by default), so no task holds
+    more than that many rows of one key however large or skewed the input; and
+    there are at least as many blocks as shuffle partitions (while each keeps
+    some five thousand rows, up to four per partition since equal-width blocks
+    can be uneven), so an order with no key still runs in parallel.
     """
     configured = spark.conf.get(BLOCKS_CONF, None)
     if configured:
         return max(1, int(configured))
     per_block = max(1, int(spark.conf.get(BLOCK_ROWS_CONF, str(DEFAULT_BLOCK_ROWS))))
-    return max(1, -(-int(rows) // per_block))
+    parallel = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    by_size = -(-int(rows) // per_block)
+    by_parallelism = min(4 * parallel, -(-int(rows) // MIN_BLOCK_ROWS))
+    return max(1, by_size, by_parallelism)
 
 
 def _as_number(c: Column, is_time: bool) -> Column:

@@ -42,7 +42,7 @@ class Running:
     inclusive: bool = True
 
 
-MIN_BLOCK_ROWS = 5_000
+MIN_BLOCK_ROWS = 1_000
 
 
 def default_blocks(spark: SparkSession, rows: int) -> int:
@@ -52,7 +52,7 @@ def default_blocks(spark: SparkSession, rows: int) -> int:
     ``eventide.scan.block_rows`` rows (one million by default), so no task holds
     more than that many rows of one key however large or skewed the input; and
     there are at least as many blocks as shuffle partitions (while each keeps
-    some five thousand rows, up to four per partition since equal-width blocks
+    some thousand rows, up to four per partition since equal-width blocks
     can be uneven), so an order with no key still runs in parallel.
     """
     configured = spark.conf.get(BLOCKS_CONF, None)

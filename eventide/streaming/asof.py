@@ -27,7 +27,7 @@ from eventide.operators.basics import distinct_deliveries
 from eventide.operators.scan import Running, range_block, running
 from eventide.plans.trades import event_time_join
 from eventide.streaming.jobs import StreamJob, _trigger
-from eventide.streaming.storage import END_OF_STREAM_SEQ, read_batches, write_batch_once
+from eventide.streaming.storage import END_OF_STREAM_SEQ, batch_dir, exists, read_batches, write_batch_once
 
 TAGGED_SCHEMA = (
     "kind STRING, event_time TIMESTAMP, customer_id BIGINT, trade_info STRING, customer_info STRING, seq BIGINT"
@@ -57,11 +57,15 @@ class AsOfEnrichment:
         return f"{self.root}/{name}"
 
     def _carry(self, spark: SparkSession, batch_id: int):
-        marks = read_batches(spark, self.path("marks"), "max_trade BIGINT, max_version BIGINT")
-        row = marks.filter(F.col("batch") < batch_id).agg(
-            F.max("max_trade").alias("t"), F.max("max_version").alias("v")
-        ).first()
-        return (None, None) if row is None else (row["t"], row["v"])
+        """Largest trade and version times of all earlier batches (running maxima per batch)."""
+        if batch_id > 0 and exists(spark, batch_dir(self.path("marks"), batch_id - 1)):
+            row = spark.read.parquet(batch_dir(self.path("marks"), batch_id - 1)).first()
+        else:
+            marks = read_batches(spark, self.path("marks"), "max_trade BIGINT, max_version BIGINT")
+            row = marks.filter(F.col("batch") < batch_id).agg(
+                F.max("max_trade").alias("max_trade"), F.max("max_version").alias("max_version")
+            ).first()
+        return (None, None) if row is None else (row["max_trade"], row["max_version"])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -88,18 +92,18 @@ class AsOfEnrichment:
         flagged = marked.withColumn("_late", is_trade & joint.isNotNull() & (us <= joint)).cache()
         write_batch_once(flagged.filter("_late").select(*rows.columns), self.path("late"), batch_id)
         write_batch_once(flagged.filter(~F.col("_late")).select(*rows.columns), self.path("history"), batch_id)
-        maxima = rows.agg(
-            F.max(F.when(is_trade, us)).alias("max_trade"), F.max(F.when(~is_trade, us)).alias("max_version")
-        )
-        write_batch_once(maxima, self.path("marks"), batch_id)
+        seen = rows.agg(
+            F.max(F.when(is_trade, us)).alias("t"), F.max(F.when(~is_trade, us)).alias("v")
+        ).first()
+        now_t = max((v for v in (carry_t, seen["t"]) if v is not None), default=None)
+        now_v = max((v for v in (carry_v, seen["v"]) if v is not None), default=None)
         flagged.unpersist()
-
-        marks = read_batches(spark, self.path("marks"), "max_trade BIGINT, max_version BIGINT")
-        now = marks.filter(F.col("batch") <= batch_id).agg(F.max("max_trade").alias("t"), F.max("max_version").alias("v")).first()
         before = (carry_t, carry_v)
-        w_now = None if now["t"] is None or now["v"] is None else min(now["t"], now["v"])
+        w_now = None if now_t is None or now_v is None else min(now_t, now_v)
         w_before = None if before[0] is None or before[1] is None else min(before[0], before[1])
+        marks = spark.createDataFrame([(now_t, now_v)], "max_trade BIGINT, max_version BIGINT")
         if w_now is None:
+            write_batch_once(marks, self.path("marks"), batch_id)
             return
         history = read_batches(spark, self.path("history"), TAGGED_SCHEMA).filter(F.col("batch") <= batch_id)
         trades = history.filter(F.col("kind") == "trade").drop("batch")
@@ -122,6 +126,7 @@ class AsOfEnrichment:
             refs.select("event_time", "customer_id", "customer_info", "seq"),
         )
         write_batch_once(answers.filter(F.col("seq") != F.lit(END_OF_STREAM_SEQ)), self.path("answers"), batch_id)
+        write_batch_once(marks, self.path("marks"), batch_id)
 
 
 def start_event_time_join_stream(spark: SparkSession, tagged: DataFrame, root: str, trigger: dict | None = None) -> StreamJob:

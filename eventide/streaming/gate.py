@@ -7,8 +7,8 @@ allowed disorder. The gate runs as a ``foreachBatch`` step:
 
 1. it deduplicates the batch's deliveries,
 2. computes every row's watermark with a blockwise prefix maximum, seeded with
-   the largest event time of all earlier batches (one small ``marks`` row per
-   batch),
+   the largest event time of all earlier batches (each batch commits one
+   ``marks`` row holding the running maximum, so the next batch reads one row),
 3. writes the late rows to a side output and the accepted rows to the main one.
 
 Every output is committed once per batch id, so a retried batch writes nothing
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.operators.basics import arrival_watermark, distinct_deliveries
-from eventide.streaming.storage import read_batches, write_batch_once
+from eventide.streaming.storage import batch_dir, exists, read_batches, write_batch_once
 
 
 def _default_late(marked: DataFrame) -> Column:
@@ -71,28 +71,40 @@ class ArrivalGate:
         return f"{self.root}/marks"
 
     def carry(self, batch: DataFrame, batch_id: int) -> int | None:
-        marks = read_batches(batch.sparkSession, self.marks_path, "max_time BIGINT")
+        """Largest event time of all earlier batches.
+
+        Each batch records the running maximum, so only the previous batch's
+        row is read; older folders are read only if that one is missing.
+        """
+        spark = batch.sparkSession
+        if batch_id > 0 and exists(spark, batch_dir(self.marks_path, batch_id - 1)):
+            row = spark.read.parquet(batch_dir(self.marks_path, batch_id - 1)).first()
+            return None if row is None else row["max_time"]
+        marks = read_batches(spark, self.marks_path, "max_time BIGINT")
         row = marks.filter(F.col("batch") < batch_id).agg(F.max("max_time").alias("m")).first()
         return None if row is None else row["m"]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        carried = self.carry(batch, batch_id)
         dist = distinct_deliveries(batch).withColumn("_gate_time", self.time()).cache()
         try:
-            if dist.isEmpty():
-                return
-            marked = arrival_watermark(dist, "_gate_time", self.delay_seconds, carry_micros=self.carry(batch, batch_id))
-            if self.explode is not None:
-                marked = self.explode(marked)
-            flagged = marked.withColumn("_late", self.is_late(marked)).cache()
-            write_batch_once(flagged.filter("_late").drop("_late", "_gate_time"), self.late_path, batch_id)
-            max_time = dist.agg(F.max(F.unix_micros("_gate_time")).alias("max_time"))
-            write_batch_once(max_time, self.marks_path, batch_id)
-            accepted = flagged.filter(~F.col("_late")).drop("_late")
-            if self.annotate:
-                accepted = accepted.withColumnRenamed("_gate_time", "event_time")
-            else:
-                accepted = accepted.drop("_gate_time", "watermark")
-            write_batch_once(accepted, self.accepted_path, batch_id)
-            flagged.unpersist()
+            seen = dist.agg(F.max(F.unix_micros("_gate_time")).alias("m")).first()["m"]
+            running_max = max((v for v in (carried, seen) if v is not None), default=None)
+            marks = spark.createDataFrame([(running_max,)], "max_time BIGINT")
+            if seen is not None:
+                marked = arrival_watermark(dist, "_gate_time", self.delay_seconds, carry_micros=carried)
+                if self.explode is not None:
+                    marked = self.explode(marked)
+                flagged = marked.withColumn("_late", self.is_late(marked)).cache()
+                write_batch_once(flagged.filter("_late").drop("_late", "_gate_time"), self.late_path, batch_id)
+                accepted = flagged.filter(~F.col("_late")).drop("_late")
+                if self.annotate:
+                    accepted = accepted.withColumnRenamed("_gate_time", "event_time")
+                else:
+                    accepted = accepted.drop("_gate_time", "watermark")
+                write_batch_once(accepted, self.accepted_path, batch_id)
+                flagged.unpersist()
+            write_batch_once(marks, self.marks_path, batch_id)
         finally:
             dist.unpersist()

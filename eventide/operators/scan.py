@@ -30,6 +30,10 @@ from pyspark.sql import functions as F
 BLOCKS_CONF = "eventide.scan.blocks"
 BLOCK_ROWS_CONF = "eventide.scan.block_rows"
 DEFAULT_BLOCK_ROWS = 1_000_000
+MIN_BLOCK_ROWS = 1_000
+# Share of rows on each side left out when spanning the blocks, so that a few
+# outlying values cannot squeeze every other row into one block.
+TAIL = 0.001
 
 
 @dataclass(frozen=True)
@@ -42,9 +46,6 @@ class Running:
     inclusive: bool = True
 
 
-MIN_BLOCK_ROWS = 1_000
-
-
 def default_blocks(spark: SparkSession, rows: int) -> int:
     """Number of order blocks for ``rows`` rows.
 
@@ -72,23 +73,25 @@ def _as_number(c: Column, is_time: bool) -> Column:
 def range_block(df: DataFrame, column: str, blocks: int | None = None, source: DataFrame | None = None) -> Column:
     """Block number of each row: equal-width ranges of a numeric or timestamp column.
 
-    One small aggregate reads the column's minimum, maximum and the row count
-    (three scalars reach the driver); the block expression is then a pure
-    function of the row. Pass
+    One small aggregate reads the row count and the 0.1% and 99.9% quantiles of
+    the column (three scalars reach the driver); values beyond them fall into
+    the first or last block, so outliers cannot crowd the rows into one block.
+    The block expression is then a non-decreasing function of the value. Pass
     ``source`` (any frame whose column covers ``df``'s values, such as the input
     before deduplication) to read the bounds without recomputing ``df``.
     """
     is_time = dict(df.dtypes)[column] in ("timestamp", "timestamp_ntz")
     value = _as_number(F.col(column), is_time)
     bounds = (source if source is not None else df).agg(
-        F.min(value).alias("lo"), F.max(value).alias("hi"), F.count(F.lit(1)).alias("rows")
+        F.percentile_approx(value, [TAIL, 1 - TAIL], 10_000).alias("q"), F.count(value).alias("rows")
     ).first()
-    lo, hi = bounds["lo"], bounds["hi"]
-    n = blocks or default_blocks(df.sparkSession, bounds["rows"])
-    if lo is None:
+    if bounds["q"] is None:
         return F.lit(0).cast("long")
-    width = max(1, -(-(int(hi) - int(lo) + 1) // n))
-    return F.floor((value - F.lit(int(lo))) / F.lit(width)).cast("long")
+    lo, hi = int(bounds["q"][0]), int(bounds["q"][1])
+    n = blocks or default_blocks(df.sparkSession, bounds["rows"])
+    width = max(1, -(-(hi - lo + 1) // n))
+    clamped = F.least(F.greatest(value, F.lit(lo)), F.lit(hi))
+    return F.floor((clamped - F.lit(lo)) / F.lit(width)).cast("long")
 
 
 def _filler(type_name: str) -> Column:

@@ -188,7 +188,7 @@ def similar_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE) -> D
     return rows.join(described, "vector", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
         F.coalesce(F.col("vec_id") == component, F.lit(False)).alias("kept"),
-    )
+    )
 
 
 def run_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:

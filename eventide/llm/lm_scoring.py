@@ -181,13 +181,13 @@ def score_texts(docs: DataFrame, model_path: str | None = None) -> DataFrame:
                 own = [f" {key} {i}".encode() for i, key in enumerate(part.column(0).to_pylist())]
                 rest = pa.nulls(len(owner))
                 owner = pa.array([*range(part.num_rows), *owner], pa.int32())
-                fill = lambda values, kind: pa.concat_arrays([pa.array(values, kind), rest.cast(kind)])
+                fill = lambda values, kind: pa.concat_arrays([pa.array(values, kind), rest.cast(kind)])
                 yield pa.record_batch(
                     [part.column(0).take(owner), part.column(1).take(owner), pa.array(own + word, pa.binary()).cast(pa.string()),
                      pa.array([0] * len(own) + times, pa.int64()), fill([1] * len(own), pa.int64()), fill(sums[0], pa.int64()),
                      fill(sums[1], pa.int64()), fill(sums[2], pa.float64()), fill(sums[3], pa.float64())],
                     names=names,
-                )
+                )
 
     text = F.col("text").cast("string")
     parts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text).mapInArrow(
@@ -201,7 +201,7 @@ def score_texts(docs: DataFrame, model_path: str | None = None) -> DataFrame:
         F.sum(F.coalesce("base", times * F.log10(F.col("count") + 1), F.lit(0.0))).alias("base"),
         F.sum(F.coalesce("model", times * F.col("weight"), F.lit(0.0))).alias("model"),
     )
-    each = lambda name: F.col(name) / F.col("texts")
+    each = lambda name: F.col(name) / F.col("texts")
     return summed.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "texts"))).select(
         "doc_id",
         held_out.alias("held_out"),

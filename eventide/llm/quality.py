@@ -39,7 +39,7 @@ def text_statistics(text: str | None) -> list[float]:
     raw = (text or "").encode()
     words, lines = raw.split(), raw.split(b"\n")
     size, count = max(1, len(raw)), max(1, len(words))
-    of = lambda signs: (len(raw) - len(raw.translate(None, signs))) / size
+    of = lambda signs: (len(raw) - len(raw.translate(None, signs))) / size
     repeats = sum(map(bytes.__eq__, words, words[1:]))
     pairs = len(set(zip(words, words[1:], strict=False)))
     return [
@@ -151,7 +151,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those that the classifier rejects."""
-    return score_quality(docs, fit_quality(docs, labels)).where(F.col("quality_score") >= KEEP_SCORE).select(docs.columns)
+    score = F.pandas_udf(fit_quality(docs, labels).score, "double")
+    return docs.where(score(F.col("text").cast("string")) >= KEEP_SCORE)
 
 
 def quality_report(docs: DataFrame, labels: DataFrame) -> DataFrame:

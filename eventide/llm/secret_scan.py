@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.rows import packed, unpacked
+
 # kind: (pattern, group whose length counts, fewest characters of it)
 PATTERNS = {
     "assign": (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -87,7 +89,7 @@ def peak_entropy(run: Column, window: int = WINDOW) -> Column:
         return F.struct(held.alias("held"), total.alias("total"), F.greatest(state["peak"], entropy).alias("peak"))
 
     start = F.struct(F.lit("").alias("held"), F.lit(0.0).alias("total"), F.lit(0.0).alias("peak"))
-    once = lambda state, char: F.element_at(F.transform(F.array(slide(state, char)), enter), 1)
+    once = lambda state, char: F.element_at(F.transform(F.array(slide(state, char)), enter), 1)
     return F.aggregate(F.split(run, ""), start, once, lambda state: state["peak"])
 
 
@@ -120,7 +122,7 @@ def scan_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED) -> DataFrame
 
 
 def remove_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by a marker; ``n_chars`` follows the new length."""
+    """``docs`` with every secret in ``text`` replaced by a marker; ``n_chars`` is the new length."""
     spans = F.col("secret_spans")
 
     def cut(state: Column, span: Column) -> Column:
@@ -129,14 +131,14 @@ def remove_secrets(docs: DataFrame) -> DataFrame:
             span["start"] >= state["at"], F.struct(span["end"].alias("at"), F.concat(state["out"], before, F.lit(REMOVED)).alias("out"))
         ).otherwise(F.struct(F.greatest(state["at"], span["end"]).alias("at"), state["out"].alias("out")))
 
-    rest = lambda state: F.concat(state["out"], F.substring(F.col("text"), state["at"] + 1, F.length("text")))
+    rest = lambda state: F.concat(state["out"], F.substring(F.col("text"), state["at"] + 1, F.length("text")))
     cleaned = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut, rest)
-    scanned = scan_secrets(docs).withColumn("text", F.when(F.size(spans) > 0, cleaned).otherwise(F.col("text")))
-    return scanned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    scanned = scan_secrets(packed(docs, text=F.col("text"))).withColumn("text", F.when(F.size(spans) > 0, cleaned).otherwise(F.col("text")))
+    return unpacked(scanned, docs.columns, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
 
 def _listed(spans: Column) -> Column:
-    name = lambda s: F.element_at(F.array(*map(F.lit, KINDS)), s["rank"] + 1)
+    name = lambda s: F.element_at(F.array(*map(F.lit, KINDS)), s["rank"] + 1)
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", name(s), s["start"], s["end"])), ",")
 
 

@@ -18,6 +18,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventide.llm.rows import packed, unpacked
+from eventide.session import checkpoint_root
+
 WEIGHTS = (5, 2, 1)  # of the sources in code-point order, repeating
 SHARE = 1.5  # words in the mix, relative to all words
 MOST_PASSES = 2  # no source is repeated more often
@@ -64,6 +67,8 @@ def _laid_out(docs: DataFrame, share: float, weights: Sequence[float]) -> tuple[
     """The documents with ``start``, their first word's place among the words of their source; and the targets."""
     size = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long")
     sized = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), size.alias("size"))
+    checkpoint_root(docs.sparkSession)
+    sized = sized.checkpoint()  # whole texts are read once, and all later steps see the same rows
     sized = sized.withColumn("slice", F.pmod(F.xxhash64("doc_id", "size", F.lit(SEED)), F.lit(SLICES)).cast("int"))
     targets = source_targets(sized, weights, share)
     slices = sized.groupBy("source", "slice").agg(F.sum("size").alias("words"))
@@ -119,14 +124,14 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, share: float =
     return joined.select(
         "doc_id", "source", "size", "source_size", "target", "start", (begin - F.col("start")).alias("first_word"),
         F.when(F.col("number").isNotNull(), end - begin).otherwise(0).alias("words"), "pass", "shard", "place",
-    )
+    )
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """``docs`` as the mix takes them: a row per document and pass, with the words taken in that pass.
 
     A document taken whole keeps its text; of others the taken stretches are joined in
-    order. ``n_chars`` follows. Documents of which nothing is taken are left out. Rows that
+    order. ``n_chars`` is the new length. Documents of which nothing is taken are left out. Rows that
     share a doc_id are given each other's stretches; rows without doc_id are left out.
     """
     taken = (
@@ -134,10 +139,11 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
         .agg(F.array_sort(F.collect_set(F.struct("first_word", "words"))).alias("stretches"), F.sum("words").alias("taken"), F.first("size").alias("size"))
     )
     words = F.regexp_extract_all("text", F.lit(WORD_AND_SPACE), F.lit(0))
-    pick = lambda whole: F.flatten(F.transform("stretches", lambda s: F.slice(whole, s["first_word"].cast("int") + 1, s["words"].cast("int"))))
+    pick = lambda whole: F.flatten(F.transform("stretches", lambda s: F.slice(whole, s["first_word"].cast("int") + 1, s["words"].cast("int"))))
     part = F.array_join(F.element_at(F.transform(F.array(words), pick), 1), "")
-    mixed = docs.join(taken, "doc_id").withColumn("text", F.when(F.col("taken") >= F.col("size"), F.col("text")).otherwise(part))
-    return mixed.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    mixed = packed(docs, doc_id=F.col("doc_id").cast("long"), text=F.col("text")).join(taken, "doc_id")
+    mixed = mixed.withColumn("text", F.when(F.col("taken") >= F.col("size"), F.col("text")).otherwise(part))
+    return unpacked(mixed, docs.columns, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
 
 def mix_report(docs: DataFrame) -> DataFrame:

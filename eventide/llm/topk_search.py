@@ -124,7 +124,7 @@ def top_products(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> Data
                 yield pa.record_batch(
                     [*batch.take(pa.array(needed)).columns, pa.array(np.full(len(needed), group, np.int32)), pa.array(cell[needed].astype(np.int32)), pa.array(part[needed])],
                     names=["vec_id", "vector", "group", "cell", "part"],
-                )
+                )
 
     sent = data.mapInArrow(send, "vec_id long, vector array<double>, group int, cell int, part long")
     places = F.array(*(F.struct(F.lit(c).alias("cell"), F.lit(p).cast("long").alias("part")) for c, n in cells.items() for p in range(-(-n // CELL_ROWS))))
@@ -132,7 +132,7 @@ def top_products(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> Data
         places = F.array().cast("array<struct<cell:int,part:long>>")
     slices = asked.select("vec_id", "vector", F.col("cell").alias("group"), F.explode(places).alias("place")).select("vec_id", "vector", "group", "place.*")
     keys = ["group", "cell", "part"]
-    solve = lambda queries, data: best_of_group(queries, data, width, top)
+    solve = lambda queries, data: best_of_group(queries, data, width, top)
     found = slices.groupBy(*keys).cogroup(sent.groupBy(*keys)).applyInArrow(solve, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= top).select("query_id", "rank", "vec_id", "score")

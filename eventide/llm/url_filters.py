@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.rows import packed, unpacked
+
 # (host, start of the path, verdict)
 RULES = (
     ("org", "/", "allow"),
@@ -63,13 +65,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = DEFAULT_VERDIC
         rule.alias("rule"), "rule_verdict", F.length("rule_path").alias("path_length"), *_hashed(rule)
     )
     lengths = [row[0] for row in rules.select("path_length").distinct().collect()]
-    pages = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
+    judged = packed(pages, host=url_host(F.col("url")), path=url_path(F.col("url")))
 
     labels = F.split("host", r"\.")
     endings = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     beginnings = F.filter(F.array(*map(F.lit, lengths)).cast("array<int>"), lambda n: n <= F.length("path"))
     expressions = (
-        pages.select("host", "path").distinct()
+        judged.select("host", "path").distinct()
         .select("host", "path", F.explode(endings).alias("ending"))
         .select("host", "path", "ending", F.explode(beginnings).alias("length"))
         .select("host", "path", *_hashed(F.concat("ending", F.substring("path", F.lit(1), F.col("length")))))
@@ -80,9 +82,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = DEFAULT_VERDIC
         .groupBy("host", "path")
         .agg(F.max_by(F.struct("rule", "rule_verdict"), order).alias("best"))
     )
-    kept = [c for c in pages.columns if c not in ("rule", "verdict")]
-    return pages.select(kept).join(best, ["host", "path"], "left").select(
-        *kept, F.col("best.rule").alias("rule"), F.coalesce("best.rule_verdict", F.lit(default)).alias("verdict")
+    return unpacked(
+        judged.join(best, ["host", "path"], "left"), pages.columns, host=F.col("host"), path=F.col("path"),
+        rule=F.col("best.rule"), verdict=F.coalesce("best.rule_verdict", F.lit(default)),
     )
 
 

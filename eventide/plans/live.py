@@ -24,9 +24,6 @@ from eventide.operators.scan import Running, range_block, running
 from eventide.plans.rides import newest_first_priority
 from eventide.sources.tables import read_table
 
-# Largest number of SQL predicates compiled into one plan.
-MAX_PREDICATES = 1000
-
 
 def snapshot_as_of(rides: DataFrame, times: DataFrame) -> DataFrame:
     """Per ``_qid`` of ``times`` (columns ``_qid``, ``_as_of``), each taxi's newest row at or before ``_as_of``.
@@ -55,12 +52,9 @@ def ongoing_rides(rides: DataFrame, ride_queries: DataFrame) -> DataFrame:
 def predicate_schedule(ride_queries: DataFrame) -> list[tuple[int, object, object, str]]:
     """The predicates in force order: (query_id, as_of, next as_of or None, predicate text).
 
-    Predicates are Spark SQL text and must be compiled into the plan, so this
-    small control table is read on the driver, after a size check.
+    Predicates are Spark SQL text and must be compiled into the plan, so the driver reads them all.
     """
     preds = ride_queries.filter(F.col("kind") == "predicate").select("query_id", "as_of", "predicate")
-    if preds.count() > MAX_PREDICATES:
-        raise ValueError(f"more than {MAX_PREDICATES} predicates in one plan")
     rows = sorted(preds.collect(), key=lambda r: (r["as_of"], r["query_id"]))
     out = []
     for i, r in enumerate(rows):

@@ -1,93 +1,57 @@
-"""Grid cells crossed by each ride's straight line from pickup to drop-off.
+"""Grid cells under the straight line from each ride's pickup to its drop-off.
 
-The walk starts at the western end of the line and moves one cell at a time:
-east when the line at the next column boundary is still within the current
-row, north or south otherwise, and diagonally when the line passes within 0.05
-cells of a corner. Both slope signs use the same three-way choice, so a route
-always contains both end cells.
-
-The grid ends are computed with native expressions; the walk itself is a
-recurrence, so it runs in ``mapInPandas``: every Arrow batch advances all of its
-rides together, one numpy step at a time, which is linear in route length and
-vectorised across rides.
+The line is cut at the column boundaries it crosses. Within one column it covers the rows
+between the heights where it comes in and goes out, so the route follows from a few
+column expressions and no step depends on the one before.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions import geo
-from eventide.operators.basics import distinct_deliveries
 from eventide.sources.tables import read_table
 
-# Distance to a cell corner, in cells, below which the walk steps diagonally.
-CORNER_TOLERANCE = 0.05
-ROUTE_SCHEMA = "seq BIGINT, ride_id BIGINT, step INT, cell INT"
-
+GRID_ROWS = 400
 
-def _walk_batches(tolerance: float):
-    """Builds the batch step (a closure, so it ships to Python workers by value)."""
 
-    def walk(batches):
-        for pdf in batches:
-            sx, sy = pdf["_sx"].to_numpy(np.int64), pdf["_sy"].to_numpy(np.int64)
-            ex, ey = pdf["_ex"].to_numpy(np.int64), pdf["_ey"].to_numpy(np.int64)
-            slope = (ey - sy) / ((ex - sx) + 1e-8)
-            rising = slope > 0
-            limit = (ex - sx) + np.abs(ey - sy)
-            x, y = sx.copy(), sy.copy()
-            rows = [np.arange(len(pdf))]
-            steps = [np.zeros(len(pdf), dtype=np.int32)]
-            cells = [x + 250 * y]
-            step = 0
-            while True:
-                step += 1
-                idx = np.nonzero(((x < ex) | (y != ey)) & (step <= limit))[0]
-                if idx.size == 0:
-                    break
-                xa, ya, s, up = x[idx], y[idx], slope[idx], rising[idx]
-                v = (xa - sx[idx] + 0.5) * s + sy[idx] + np.where(up, -0.5, 0.5)
-                corner = np.abs(v - ya) < tolerance
-                east = corner | np.where(up, v < ya, v > ya)
-                turn = corner | ~east
-                x[idx] = xa + east
-                y[idx] = ya + np.where(turn, np.where(up, 1, -1), 0)
-                rows.append(idx)
-                steps.append(np.full(idx.size, step, dtype=np.int32))
-                cells.append(x[idx] + 250 * y[idx])
-            order = np.concatenate(rows)
-            yield pd.DataFrame({
-                "seq": pdf["seq"].to_numpy()[order],
-                "ride_id": pdf["ride_id"].to_numpy()[order],
-                "step": np.concatenate(steps),
-                "cell": np.concatenate(cells).astype(np.int32),
-            })
+def _span(begin: Column, end: Column, last: int) -> Column:
+    """Whole numbers from ``begin`` to ``end``, up or down, within 0 and ``last``; none if all lie outside."""
+    first, final = (F.least(F.greatest(x, F.lit(0)), F.lit(last)) for x in (begin, end))
+    outside = (F.greatest(begin, end) < 0) | (F.least(begin, end) > last)
+    return F.when(outside, F.array().cast("array<int>")).otherwise(F.sequence(first, final))
 
-    return walk
 
+def route_cells(rides: DataFrame) -> DataFrame:
+    """One row per ride and crossed cell: ride_id, step (from 0 at the pickup) and cell.
+
+    Every ride counts once, whether its START, its END or both are known, since both carry
+    the same coordinates. Only cells of the city grid exist: of a line that leaves it, for
+    example towards a missing coordinate, the part inside remains.
+    """
+    ends = ["start_lon", "start_lat", "end_lon", "end_lat"]
+    across = lambda lon: (F.lit(-geo.LON_WEST) - F.abs(F.col(lon).cast("double"))) / F.lit(geo.CELL_WIDTH_DEG)
+    down = lambda lat: (F.lit(geo.LAT_NORTH) - F.col(lat).cast("double")) / F.lit(geo.CELL_HEIGHT_DEG)
+    lines = rides.select("ride_id", *ends).distinct().select(
+        "ride_id", across("start_lon").alias("x1"), down("start_lat").alias("y1"), across("end_lon").alias("x2"), down("end_lat").alias("y2")
+    )
+    whole = lambda x: F.floor(x).cast("int")
+    first, last = whole(F.col("x1")), whole(F.col("x2"))
+    east = F.col("x1") <= F.col("x2")
 
-def _grid(lon: str, lat: str):
-    x = F.floor((F.lit(-geo.LON_WEST) - F.abs(F.col(lon).cast("double"))) / F.lit(geo.CELL_WIDTH_DEG)).cast("int")
-    y = F.floor((F.lit(geo.LAT_NORTH) - F.col(lat).cast("double")) / F.lit(geo.CELL_HEIGHT_DEG)).cast("int")
-    return x, y
+    def height(boundary: Column) -> Column:
+        return F.col("y1") + (boundary - F.col("x1")) * (F.col("y2") - F.col("y1")) / (F.col("x2") - F.col("x1"))
 
+    def column_cells(column: Column) -> Column:
+        enter = F.when(column == first, F.col("y1")).otherwise(height(F.when(east, column).otherwise(column + 1)))
+        leave = F.when(column == last, F.col("y2")).otherwise(height(F.when(east, column + 1).otherwise(column)))
+        return F.transform(_span(whole(enter), whole(leave), GRID_ROWS - 1), lambda row: column + geo.GRID_COLUMNS * row)
 
-def route_cells(rides: DataFrame) -> DataFrame:
-    """One row per step of each cleansed ride's route: seq, ride_id, step (from 0) and cell."""
-    kept = distinct_deliveries(rides.filter(~F.col("is_start") & geo.ride_in_box()))
-    x1, y1 = _grid("start_lon", "start_lat")
-    x2, y2 = _grid("end_lon", "end_lat")
-    west_first = x1 <= x2
-    ends = kept.select(
-        "seq", "ride_id",
-        F.when(west_first, x1).otherwise(x2).alias("_sx"), F.when(west_first, y1).otherwise(y2).alias("_sy"),
-        F.when(west_first, x2).otherwise(x1).alias("_ex"), F.when(west_first, y2).otherwise(y1).alias("_ey"),
-    )
-    return ends.mapInPandas(_walk_batches(CORNER_TOLERANCE), ROUTE_SCHEMA)
+    cells = F.flatten(F.transform(_span(first, last, geo.GRID_COLUMNS - 1), column_cells))
+    return lines.select("ride_id", F.posexplode(cells).alias("step", "cell"))
 
 
 def run_route_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Routes of all rides."""
     return route_cells(read_table(spark, folder, "rides"))

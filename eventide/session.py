@@ -43,22 +43,21 @@ def local_session(app: str = "eventide", cores: int | str = "*", checkpoint_dir:
 def apply_conf(spark: SparkSession) -> None:
     """Pins the settings the jobs' semantics depend on (time zone above all)."""
     for key, value in REQUIRED_CONF.items():
-        try:
-            spark.conf.set(key, value)
-        except Exception:  # static or locked settings keep their value
-            pass
+        spark.conf.set(key, value)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write lineage cuts, streaming checkpoints and result tables below it, so
-    on a cluster it must be a shared file system. When the setting is unset, as in
-    local tests, a fresh folder under the system temporary directory is chosen and
-    recorded in the session so every later job shares it.
+    on a cluster it must be a shared file system. When the setting is unset, a
+    local session gets a fresh folder under the system temporary directory, recorded so
+    that every later job shares it; on a cluster, whose machines share no such folder, it is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         import tempfile
 
         root = tempfile.mkdtemp(prefix="eventide-ckpt-")

@@ -353,10 +353,8 @@ def blocklist_filter(lines: DataFrame) -> DataFrame:
     return passing.select("file_name", "line_no", F.col("line").alias("word"))
 
 
-def moving_average(lines: DataFrame, n: int = 2) -> DataFrame:
+def moving_average(lines: DataFrame) -> DataFrame:
     """Mean of each key's last two readings (the current one included), in arrival order."""
-    if n != 2:
-        raise ValueError("only the two-reading average is offered")
     readings = ingest_readings(lines)
     prev = running(
         readings, ["key"], ["received_at", "file_name", "line_no"], range_block(readings, "received_at"),

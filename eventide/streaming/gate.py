@@ -5,7 +5,7 @@ lateness per row instead: a row is late when its event time is at or before the
 largest event time among rows that arrived earlier (lower ``seq``), minus the
 allowed disorder. The gate runs as a ``foreachBatch`` step:
 
-1. it deduplicates the batch's deliveries,
+1. it drops deliveries that the batch repeats or that an earlier batch already held,
 2. computes every row's watermark with a blockwise prefix maximum, seeded with
    the largest event time of all earlier batches (each batch commits one
    ``marks`` row holding the running maximum, so the next batch reads one row),
@@ -28,6 +28,23 @@ from eventide.operators.basics import arrival_watermark, distinct_deliveries
 from eventide.streaming.storage import batch_dir, exists, read_batches, write_batch_once
 
 
+def first_deliveries(batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
+    """The batch's rows without repeats, within the batch and of earlier batches.
+
+    Each batch records its ``seq`` values. Only values between the batch's smallest and
+    largest are read back, so batches in arrival order read next to nothing. What a batch
+    recorded itself is left aside, so a retried batch comes out the same.
+    """
+    new = distinct_deliveries(batch)
+    low, high = new.agg(F.min("seq"), F.max("seq")).first()
+    if low is None:
+        return new
+    earlier = read_batches(batch.sparkSession, seen_path, "seq BIGINT").filter(
+        (F.col("batch") < batch_id) & F.col("seq").between(low, high)
+    )
+    return new.join(earlier.select("seq"), "seq", "left_anti").select(new.columns)
+
+
 def _default_late(marked: DataFrame) -> Column:
     return F.col("watermark").isNotNull() & (F.col("_gate_time") <= F.col("watermark"))
 
@@ -66,6 +83,10 @@ class ArrivalGate:
     def late_path(self) -> str:
         return f"{self.root}/late"
 
+    @property
+    def seen_path(self) -> str:
+        return f"{self.root}/seen"
+
     @property
     def marks_path(self) -> str:
         return f"{self.root}/marks"
@@ -87,7 +108,7 @@ class ArrivalGate:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         carried = self.carry(batch, batch_id)
-        dist = distinct_deliveries(batch).withColumn("_gate_time", self.time()).cache()
+        dist = first_deliveries(batch, self.seen_path, batch_id).withColumn("_gate_time", self.time()).cache()
         try:
             seen = dist.agg(F.max(F.unix_micros("_gate_time")).alias("m")).first()["m"]
             running_max = max((v for v in (carried, seen) if v is not None), default=None)
@@ -104,6 +125,7 @@ class ArrivalGate:
                 else:
                     accepted = accepted.drop("_gate_time", "watermark")
                 write_batch_once(accepted, self.accepted_path, batch_id)
+                write_batch_once(dist.select("seq"), self.seen_path, batch_id)
                 flagged.unpersist()
             write_batch_once(marks, self.marks_path, batch_id)
         finally:

@@ -48,6 +48,10 @@ class StreamJob:
             query.awaitTermination()
         return self
 
+    def start(self) -> list:
+        """Starts all stages together, for triggers that keep running; returns their queries."""
+        return [start() for start in self.stages]
+
     def result(self) -> DataFrame:
         rows = read_batches(self.spark, self.output, self.output_schema)
         if self.view is not None:
@@ -109,15 +113,9 @@ def _accepted(spark: SparkSession, gate: ArrivalGate, schema: str) -> DataFrame:
 def start_ride_count_stream(spark: SparkSession, rides: DataFrame, root: str, trigger: dict | None = None) -> StreamJob:
     """Events per driver, updated every micro-batch (update mode, RocksDB-backed state).
 
-    Repeated deliveries are removed with a deduplication bounded by an arrival
-    clock derived from ``seq``, so its state only spans recent arrivals.
+    A delivery counts once, however late it is repeated.
     """
-    arrival = F.timestamp_micros((F.col("seq") / F.lit(1000)).cast("long"))
-    dist = (
-        rides.withColumn("_arrival", arrival).withWatermark("_arrival", "10 minutes")
-        .dropDuplicatesWithinWatermark(["seq"])
-        .filter(F.col("seq") != F.lit(END_OF_STREAM_SEQ))
-    )
+    dist = _each_delivery_once(rides).filter(F.col("seq") != F.lit(END_OF_STREAM_SEQ))
     counts = dist.groupBy("driver_id").agg(F.count(F.lit(1)).alias("count"))
     out = f"{root}/output"
     return StreamJob(
@@ -179,9 +177,9 @@ def start_popular_places_stream(
         return F.col("watermark").isNotNull() & (F.col("window_end") <= F.col("watermark"))
 
     gate = ArrivalGate(f"{root}/gate", ride_event_time, 60.0, is_late=window_closed, explode=windows)
-    kept = rides.filter(geo.ride_in_box())
     schema = SCHEMAS["rides"] + ", window_end TIMESTAMP"
-    accepted = _accepted(spark, gate, schema).withWatermark("window_end", "16 minutes")
+    # rides outside the city move the watermark too, so they are left out only after the gate
+    accepted = _accepted(spark, gate, schema).filter(geo.ride_in_box()).withWatermark("window_end", "16 minutes")
     counts = accepted.groupBy(
         F.when(F.col("is_start"), geo.cell_id("start_lon", "start_lat")).otherwise(geo.cell_id("end_lon", "end_lat")).alias("cell"),
         "is_start", "window_end",
@@ -193,7 +191,7 @@ def start_popular_places_stream(
     out = f"{root}/output"
     return StreamJob(
         spark,
-        [_gate_stage(kept, gate, root, trigger), _output_stage(result, BatchSink(out), root, "append", trigger)],
+        [_gate_stage(rides, gate, root, trigger), _output_stage(result, BatchSink(out), root, "append", trigger)],
         out, "lon FLOAT, lat FLOAT, window_end TIMESTAMP, is_start BOOLEAN, count BIGINT, seq BIGINT",
     )
 
@@ -225,9 +223,12 @@ def start_driving_sessions_stream(spark: SparkSession, cars: DataFrame, root: st
 # --- joins --------------------------------------------------------------------------------------
 
 
-def _dedupe_by_arrival(df: DataFrame) -> DataFrame:
-    arrival = F.timestamp_micros((F.col("seq") / F.lit(1000)).cast("long"))
-    return df.withColumn("_arrival", arrival).withWatermark("_arrival", "10 minutes").dropDuplicatesWithinWatermark(["seq"])
+def _each_delivery_once(df: DataFrame) -> DataFrame:
+    """Drops repeats by ``seq``, which only tells the order of arrival: nothing bounds how late a repeat comes.
+
+    The state keeps one number per delivery, on disk with the RocksDB state store.
+    """
+    return df.dropDuplicates(["seq"])
 
 
 def start_rides_and_fares_stream(
@@ -239,10 +240,10 @@ def start_rides_and_fares_stream(
     emitted once. Long-running deployments should prefer the expiring join, which
     bounds that state by event time.
     """
-    s = _dedupe_by_arrival(rides.filter(F.col("is_start"))).select(
+    s = _each_delivery_once(rides.filter(F.col("is_start"))).select(
         F.col("ride_id").alias("r_ride_id"), F.col("seq").alias("ride_seq"), "taxi_id", "driver_id", "start_time"
     )
-    f = _dedupe_by_arrival(fares).select(
+    f = _each_delivery_once(fares).select(
         F.col("ride_id").alias("f_ride_id"), F.col("seq").alias("fare_seq"), F.col("start_time").alias("f_start_time"),
         "payment_type", "tip", "tolls", "total_fare",
     )
@@ -313,7 +314,7 @@ def start_nearest_taxi_stream(
     is measured against the queries that arrived before it. ``min_by`` keeps the
     best per query in state (update mode).
     """
-    ends = _dedupe_by_arrival(rides.filter(~F.col("is_start"))).filter(F.col("seq") != F.lit(END_OF_STREAM_SEQ))
+    ends = _each_delivery_once(rides.filter(~F.col("is_start"))).filter(F.col("seq") != F.lit(END_OF_STREAM_SEQ))
     q = location_queries.select(
         "query_id", F.col("seq").alias("q_seq"), F.col("longitude").alias("q_lon"), F.col("latitude").alias("q_lat")
     )
@@ -440,7 +441,7 @@ def start_travel_time_prediction_stream(spark: SparkSession, rides: DataFrame, r
     in state; within a micro-batch a key's rows are applied in arrival order.
     """
     angle = geo.direction_angle("start_lon", "start_lat", "end_lon", "end_lat")
-    kept = _dedupe_by_arrival(rides.filter(geo.ride_in_box())).filter(F.col("seq") != F.lit(END_OF_STREAM_SEQ))
+    kept = _each_delivery_once(rides.filter(geo.ride_in_box())).filter(F.col("seq") != F.lit(END_OF_STREAM_SEQ))
     prepared = kept.select(
         "seq", "ride_id", "is_start",
         geo.cell_id("end_lon", "end_lat").alias("end_cell"), geo.direction_bucket(angle).alias("bucket"),
@@ -489,7 +490,7 @@ def start_resumable_long_rides(spark: SparkSession, rides: DataFrame, root: str,
     alone, however late it arrives, so the alert table is a view of that state:
     the result does not depend on where the stream was stopped.
     """
-    kept = _dedupe_by_arrival(rides.filter(geo.ride_in_box())).filter(F.col("seq") != F.lit(END_OF_STREAM_SEQ))
+    kept = _each_delivery_once(rides.filter(geo.ride_in_box())).filter(F.col("seq") != F.lit(END_OF_STREAM_SEQ))
     start_row = F.struct("seq", "taxi_id", "driver_id", "start_time")
     state = kept.groupBy("ride_id").agg(
         F.min(F.when(~F.col("is_start"), F.col("end_time"))).alias("first_end"),

@@ -1,9 +1,10 @@
-"""Round trip of the ride message codec, and the route walk against a plain loop."""
+"""Round trip of the ride message codec, and what every route must look like."""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 
 import numpy as np
 
@@ -30,61 +31,52 @@ def test_codec_keeps_repeats(spark, sf001):
     assert encode_rides(rides).count() == rides.count()
 
 
-def _walk(x1, y1, x2, y2):
-    """Straightforward loop over the same stepping rule, as an independent statement of it."""
-    if x1 <= x2:
-        sx, sy, ex, ey = x1, y1, x2, y2
-    else:
-        sx, sy, ex, ey = x2, y2, x1, y1
-    slope = (ey - sy) / ((ex - sx) + 1e-8)
-    x, y = sx, sy
-    cells = [x + 250 * y]
-    for _ in range((ex - sx) + abs(ey - sy)):
-        if not (x < ex or y != ey):
-            break
-        if slope > 0:
-            v = (x - sx + 0.5) * slope + sy - 0.5
-            if abs(v - y) < 0.05:
-                x, y = x + 1, y + 1
-            elif v < y:
-                x += 1
-            else:
-                y += 1
-        else:
-            v = (x - sx + 0.5) * slope + sy + 0.5
-            if abs(v - y) < 0.05:
-                x, y = x + 1, y - 1
-            elif v > y:
-                x += 1
-            else:
-                y -= 1
-        cells.append(x + 250 * y)
-    return cells
-
-
-def _grid(lon, lat):
-    return math.floor((74.05 - abs(lon)) / 0.0014), math.floor((41.0 - lat) / 0.00125)
-
-
-def test_route_cells_follow_the_walk(spark):
-    # Made-up rides for the test: Penn Station to MoMA, a horizontal, a vertical and a west-bound line.
-    rows = [
-        (1, -73.9947, 40.750626, -73.9776, 40.7614),
-        (2, -73.99, 40.75, -73.95, 40.75),
-        (3, -73.98, 40.70, -73.98, 40.80),
-        (4, -73.90, 40.80, -74.00, 40.72),
-    ]
+def _point(lon, lat):
+    """Place on the grid in cells, from the stored float coordinates."""
+    return (74.05 - abs(float(np.float32(lon)))) / 0.0014, (41.0 - float(np.float32(lat))) / 0.00125
+
+
+def _touches(cell, a, b, slack=1e-6):
+    """Whether the line from a to b passes through the cell (clipped against its four sides)."""
+    low, high = 0.0, 1.0
+    for k, side in enumerate((cell % 250, cell // 250)):
+        move = b[k] - a[k]
+        if move == 0:
+            if not side - slack <= a[k] <= side + 1 + slack:
+                return False
+            continue
+        enter, leave = sorted(((side - slack - a[k]) / move, (side + 1 + slack - a[k]) / move))
+        low, high = max(low, enter), min(high, leave)
+    return low <= high
+
+
+def _routes(spark, rows):
     t = dt.datetime(2024, 4, 1)
-    df = spark.createDataFrame(
-        [(r, False, t, t, a, b, c, d, 1, 7, 8, 100 + r) for r, a, b, c, d in rows], SCHEMAS["rides"]
-    )
+    table = [(i, start, t, t, *coords, 1, 7, 8, 2 * i + start) for i, start, coords in rows]
     got = {}
-    for row in route_cells(df).orderBy("ride_id", "step").collect():
-        got.setdefault(row["ride_id"], []).append(row["cell"])
-    for r, *coords in rows:
-        lon1, lat1, lon2, lat2 = (float(np.float32(v)) for v in coords)
-        expected = _walk(*_grid(lon1, lat1), *_grid(lon2, lat2))
-        assert got[r] == expected
-        assert {expected[0], expected[-1]} == {
-            _grid(lon1, lat1)[0] + 250 * _grid(lon1, lat1)[1], _grid(lon2, lat2)[0] + 250 * _grid(lon2, lat2)[1]
-        }
+    for row in route_cells(spark.createDataFrame(table, SCHEMAS["rides"])).orderBy("ride_id", "step").collect():
+        assert row.step == len(got.setdefault(row.ride_id, []))
+        got[row.ride_id].append(row.cell)
+    return got
+
+
+def test_routes_run_from_pickup_to_drop_off(spark):
+    rng = random.Random(12)
+    place = lambda: (rng.uniform(-74.04, -73.71), rng.uniform(40.51, 40.99))
+    lines = [(*place(), *place()) for _ in range(150)]
+    lines += [(-73.9, 40.7, -73.9, 40.7), (-73.9, 40.6, -73.9, 40.8), (-73.8, 40.7, -74.0, 40.7), (-74.0, 40.9, -73.8, 40.6)]
+    got = _routes(spark, [(i, i % 2 == 0, line) for i, line in enumerate(lines)])
+    for i, line in enumerate(lines):
+        a, b = _point(*line[:2]), _point(*line[2:])
+        cells = got[i]
+        assert [cells[0], cells[-1]] == [math.floor(p[0]) + 250 * math.floor(p[1]) for p in (a, b)]
+        assert all(abs(d % 250 - e % 250) + abs(d // 250 - e // 250) == 1 for d, e in zip(cells, cells[1:]))
+        assert all(_touches(cell, a, b) for cell in cells)
+
+
+def test_routes_have_each_ride_once_and_stay_on_the_grid(spark):
+    city = (-73.95, 40.75)
+    got = _routes(spark, [(1, True, (*city, -73.94, 40.75)), (1, False, (*city, -73.94, 40.75)), (2, True, (*city, 0.0, 0.0)), (3, True, (0.0, 0.0, *city))])
+    assert len(got[1]) == len(set(got[1]))
+    assert sorted(got[2]) == sorted(got[3]) and 1 < len(got[2]) < 650
+    assert all(0 <= cell < 250 * 400 for cell in got[2])

@@ -75,21 +75,14 @@ def _top(spark, rows):
     return [(int((r.window_end - T0).total_seconds() // 60), r.driver_id, float(r.tips)) for r in out]
 
 
-def test_hourly_top_driver_single_fare(spark):
-    assert _top(spark, [(1, 1, at(minutes=0), "1", 1)]) == [(60, 1, 1.0)]
+def test_hourly_top_driver_sums_each_hour_on_its_own(spark):
+    rows = [(11, 42, at(minutes=3), "2.50", 1), (12, 42, at(minutes=59), "0.75", 2), (13, 42, at(minutes=60), "4", 3)]
+    assert _top(spark, rows) == [(60, 42, 3.25), (120, 42, 4.0)]
 
 
-def test_hourly_top_driver_sums_within_the_hour(spark):
-    rows = [(1, 1, at(minutes=0), "1", 1), (2, 1, at(minutes=15), "5", 2), (3, 1, at(minutes=90), "10", 3)]
-    assert _top(spark, rows) == [(60, 1, 6.0), (120, 1, 10.0)]
-
-
-def test_hourly_top_driver_picks_the_best_driver(spark):
-    rows = [
-        (1, 1, at(minutes=0), "1", 1), (2, 1, at(minutes=15), "5", 2), (3, 1, at(minutes=90), "10", 3),
-        (4, 2, at(minutes=90), "20", 4),
-    ]
-    assert _top(spark, rows) == [(60, 1, 6.0), (120, 2, 20.0)]
+def test_hourly_top_driver_needs_the_largest_sum_not_the_largest_tip(spark):
+    rows = [(21, 8, at(minutes=10), "6", 1), (22, 9, at(minutes=20), "4", 2), (23, 9, at(minutes=50), "3", 3), (24, 8, at(minutes=200), "1", 4)]
+    assert _top(spark, rows) == [(60, 9, 7.0), (240, 8, 1.0)]
 
 
 def test_hourly_top_driver_ties_go_to_lowest_driver(spark):
@@ -141,15 +134,11 @@ def _versions(out):
     return [None if r.version_time is None else int((r.version_time - T0).total_seconds() * 1000) for r in rows]
 
 
-def test_event_time_join_worked_example(spark):
-    # Arrival order: v0, t1000, v500, v1500, t1200, t1500, t1700, t1800, t2000, v1600, v2100.
-    t, v = _trades(
-        spark,
-        [(1000, 2), (1200, 5), (1500, 6), (1700, 7), (1800, 8), (2000, 9)],
-        [(0, 1), (500, 3), (1500, 4), (1600, 10), (2100, 11)],
-    )
-    assert _versions(trades.event_time_join(t, v)) == [500, 500, 1500, 1600, 1600, 1600]
-    assert _versions(trades.latest_value_join(t, v)) == [0, 1500, 1500, 1500, 1500, 1500]
+def test_joins_look_up_by_event_time_or_by_arrival(spark):
+    # a version that is valid early but arrives last counts for the event-time join only
+    t, v = _trades(spark, [(300, 2), (420, 4), (90, 6), (700, 7)], [(100, 1), (400, 3), (650, 5), (250, 8)])
+    assert _versions(trades.event_time_join(t, v)) == [250, 400, None, 650]
+    assert _versions(trades.latest_value_join(t, v)) == [100, 400, 650, 650]
 
 
 def test_event_time_join_without_any_version_keeps_the_trade(spark):
@@ -160,18 +149,15 @@ def test_event_time_join_without_any_version_keeps_the_trade(spark):
 def test_blocklist_drops_words_only_after_the_block(spark):
     lines = spark.createDataFrame(
         [
-            ("blocked_words", "b1", 1, at(seconds=1), "DROP"),
-            ("blocked_words", "b1", 2, at(seconds=1), "IGNORE"),
-            ("words", "w1", 1, at(seconds=0), "DROP"),
-            ("words", "w1", 2, at(seconds=2), "data"),
-            ("words", "w1", 3, at(seconds=2), "DROP"),
-            ("words", "w1", 4, at(seconds=2), "artisans"),
-            ("words", "w1", 5, at(seconds=1), "IGNORE"),
+            ("blocked_words", "b1", 1, at(seconds=10), "gravel"),
+            ("words", "w1", 1, at(seconds=9), "gravel"),
+            ("words", "w1", 2, at(seconds=11), "gravel"),
+            ("words", "w1", 3, at(seconds=11), "pebble"),
         ],
         SCHEMAS["landing_lines"],
     )
     got = [r.word for r in blocklist_filter(lines).orderBy("line_no").collect()]
-    assert got == ["DROP", "data", "artisans", "IGNORE"]
+    assert got == ["gravel", "pebble"]
 
 
 def test_rule_pairs_consume_waiting_items(spark):

@@ -152,8 +152,9 @@ def score_texts(docs: DataFrame, model_path: str | None = None) -> DataFrame:
             yield pa.record_batch([*batch.columns, pa.array(found, pa.float64())], names=["word", "count", "weight"])
 
     words = counted.mapInArrow(weigh, "word string, count long, weight double").checkpoint()
+    often = _frequent(words).toArrow()
     frequent = docs.sparkSession.sparkContext.broadcast(
-        {r.word.encode(): (math.log10(r["count"] + 1), r.weight) for r in _frequent(words).collect()}
+        {w.as_py().encode(): (math.log10(n.as_py() + 1), x.as_py()) for w, n, x in zip(*often.columns, strict=True)}
     )
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

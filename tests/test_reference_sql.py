@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows
-from eventide.plans import accounts, cars, fares, live, prediction, rides, sql_views, trades, users
-from eventide.sources import landing
+from eventide.plans import accounts, cars, fares, fleet, live, prediction, rides, sql_views, trades, users
+from eventide.sources import landing, outputs, trips
 
 CASES = {
     "ride_cleansing": (rides.run_ride_cleansing, rides.RIDE_CLEANSING_SQL),
@@ -67,6 +67,10 @@ CASES = {
     "ingest_car_events": (landing.run_ingest_car_events, landing.INGEST_CAR_EVENTS_SQL),
     "taxi_sql_views": (sql_views.run_taxi_sql_views, sql_views.TAXI_SQL_VIEWS_SQL),
     "sql_functions": (sql_views.run_sql_functions, sql_views.SQL_FUNCTIONS_SQL),
+    "taxi_busy_share_hourly": (fleet.run_taxi_busy_share_hourly, fleet.TAXI_BUSY_SHARE_HOURLY_SQL),
+    "fare_outliers_by_distance": (fleet.run_fare_outliers_by_distance, fleet.FARE_OUTLIERS_BY_DISTANCE_SQL),
+    "publish_results": (outputs.run_publish_results, outputs.PUBLISH_RESULTS_SQL),
+    "trip_history_load": (trips.run_trip_history_load, trips.TRIP_HISTORY_LOAD_SQL),
     "popular_places_sql": (sql_views.run_popular_places_sql, sql_views.POPULAR_PLACES_SQL_SQL),
 }
 

@@ -27,8 +27,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"  # how the vocabulary writes a space
 WORD = re.compile(r" *[^ \n]+|\n| +")
 LONGEST_PIECE = 64  # characters of text looked at for one piece; no piece of a vocabulary is longer
-REMEMBERED_WORDS = 300_000  # per worker; the memory is emptied when full
-REMEMBERED_PAIRS = 500_000
+REMEMBERED_WORDS = 700_000  # per worker; the memory is emptied when full
+REMEMBERED_PAIRS = 1_000_000
 LONGEST_REMEMBERED = 64
 OUTPUT_BYTES = 16 << 20  # text handed back to Spark at once
 

@@ -31,9 +31,12 @@ BLOCKS_CONF = "eventide.scan.blocks"
 BLOCK_ROWS_CONF = "eventide.scan.block_rows"
 DEFAULT_BLOCK_ROWS = 1_000_000
 MIN_BLOCK_ROWS = 1_000
-# Share of rows on each side left out when spanning the blocks, so that a few
-# outlying values cannot squeeze every other row into one block.
-TAIL = 0.001
+# Shares of the rows below the values at which blocks change their width, so that thin and
+# crowded stretches of the order get blocks of about equal size.
+SHARES = (
+    0.0, 0.001, 0.002, 0.005, 0.01, 0.02, 0.05, 0.1, 0.2, 0.3, 0.4, 0.5,
+    0.6, 0.7, 0.8, 0.9, 0.95, 0.98, 0.99, 0.995, 0.998, 0.999, 1.0,
+)
 
 
 @dataclass(frozen=True)
@@ -70,28 +73,50 @@ def _as_number(c: Column, is_time: bool) -> Column:
     return F.unix_micros(c) if is_time else c.cast("long")
 
 
+def _stretches(knots: list[int], blocks: int) -> list[tuple[int, int, int, int]]:
+    """Cuts the order at ``knots`` (the values at SHARES) into (start, end, block width, first block).
+
+    Each stretch gets its share of the blocks. The outermost tails have blocks of their own
+    once they hold enough rows; until then their values belong to the neighbouring block, so
+    outliers cannot stretch the blocks of other rows.
+    """
+    tails = SHARES[1] * blocks >= 1
+    cuts = range(len(SHARES)) if tails else range(1, len(SHARES) - 1)
+    out, first, last = [], 0, cuts[0]
+    for cut in cuts[1:]:
+        share = SHARES[cut] - SHARES[last]
+        if cut != cuts[-1] and (share * blocks < 1 or knots[cut] <= knots[last]):
+            continue
+        start, end = knots[last], knots[cut] + (cut == cuts[-1])
+        parts = max(1, round(share * blocks))
+        out.append((start, end, max(1, -(-(end - start) // parts)), first))
+        first, last = first + parts, cut
+    return out
+
+
 def range_block(df: DataFrame, column: str, blocks: int | None = None, source: DataFrame | None = None) -> Column:
-    """Block number of each row: equal-width ranges of a numeric or timestamp column.
+    """Block number of each row: ranges of a numeric or timestamp column that hold about equally many rows.
 
-    One small aggregate reads the row count and the 0.1% and 99.9% quantiles of
-    the column (three scalars reach the driver); values beyond them fall into
-    the first or last block, so outliers cannot crowd the rows into one block.
-    The block expression is then a non-decreasing function of the value. Pass
+    One small aggregate reads the row count and a few quantiles of the column (the scalars
+    at SHARES reach the driver); between them, blocks have equal width.
+    The block expression is a non-decreasing function of the value. Pass
     ``source`` (any frame whose column covers ``df``'s values, such as the input
     before deduplication) to read the bounds without recomputing ``df``.
     """
     is_time = dict(df.dtypes)[column] in ("timestamp", "timestamp_ntz")
     value = _as_number(F.col(column), is_time)
     bounds = (source if source is not None else df).agg(
-        F.percentile_approx(value, [TAIL, 1 - TAIL], 10_000).alias("q"), F.count(value).alias("rows")
+        F.percentile_approx(value, list(SHARES), 10_000).alias("q"), F.count(value).alias("rows")
     ).first()
     if bounds["q"] is None:
         return F.lit(0).cast("long")
-    lo, hi = int(bounds["q"][0]), int(bounds["q"][1])
-    n = blocks or default_blocks(df.sparkSession, bounds["rows"])
-    width = max(1, -(-(hi - lo + 1) // n))
-    clamped = F.least(F.greatest(value, F.lit(lo)), F.lit(hi))
-    return F.floor((clamped - F.lit(lo)) / F.lit(width)).cast("long")
+    stretches = _stretches([int(k) for k in bounds["q"]], blocks or default_blocks(df.sparkSession, bounds["rows"]))
+    clamped = F.least(F.greatest(value, F.lit(stretches[0][0])), F.lit(stretches[-1][1] - 1))
+    number = [F.lit(first) + F.floor((clamped - F.lit(start)) / F.lit(width)) for start, _, width, first in stretches]
+    block = number[-1]
+    for (_, end, _, _), inside in zip(stretches[-2::-1], number[-2::-1]):
+        block = F.when(clamped < F.lit(end), inside).otherwise(block)
+    return F.when(value.isNotNull(), block).cast("long")
 
 
 def _filler(type_name: str) -> Column:

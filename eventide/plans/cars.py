@@ -20,8 +20,8 @@ def erraticness_label(erraticness: Column) -> Column:
     return F.when(erraticness < CALM_BELOW, "calm").when(erraticness < BUSY_BELOW, "busy").otherwise("crazy")
 
 
-def summarize_segments(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Summary of each group of telemetry rows.
+def summarize_segments(rows: DataFrame, keys: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
+    """Summary of each group of telemetry rows, with the keys named in ``keep``.
 
     Earliest time, row count, top speed truncated to int and the population
     standard deviation of throttle (null as 0), labelled calm, busy or crazy.
@@ -32,7 +32,7 @@ def summarize_segments(rows: DataFrame, keys: list[str]) -> DataFrame:
         F.max("speed").cast("int").alias("max_speed"),
         F.stddev_pop(F.coalesce(F.col("throttle"), F.lit(0.0)).cast("double")).alias("erraticness"),
     )
-    return agg.withColumn("label", erraticness_label(F.col("erraticness"))).select(*SEGMENT_COLUMNS)
+    return agg.withColumn("label", erraticness_label(F.col("erraticness"))).select(*SEGMENT_COLUMNS, *keep)
 
 
 def driving_sessions(events: DataFrame, gap_seconds: int = 15) -> DataFrame:
@@ -81,7 +81,8 @@ def driving_segments_pattern(events: DataFrame) -> DataFrame:
 
     A running count of stops numbers the runs of moving rows; a run matches when
     it has a stop before it (count at least 1) and one after it (fewer stops so
-    far than the car's total).
+    far than the car's total). Runs are summed up before they meet the totals, so
+    a busy car's rows are never joined by car.
     """
     dist = distinct_deliveries(events).withColumn("_is_stop", (F.col("speed") == 0).cast("long"))
     counted = running(
@@ -89,10 +90,9 @@ def driving_segments_pattern(events: DataFrame) -> DataFrame:
         [Running("_stops_so_far", "sum", F.col("_is_stop"))],
     )
     totals = dist.groupBy("car_id").agg(F.sum("_is_stop").alias("_stops_total"))
-    moving = counted.join(totals, "car_id").filter(
-        (F.col("_is_stop") == 0) & (F.col("_stops_so_far") >= 1) & (F.col("_stops_so_far") < F.col("_stops_total"))
-    )
-    return summarize_segments(moving, ["car_id", "_stops_so_far"])
+    moving = counted.filter((F.col("_is_stop") == 0) & (F.col("_stops_so_far") >= 1))
+    runs = summarize_segments(moving, ["car_id", "_stops_so_far"], keep=("_stops_so_far",))
+    return runs.join(totals, "car_id").filter(F.col("_stops_so_far") < F.col("_stops_total")).select(*SEGMENT_COLUMNS)
 
 
 CAR_COLUMNS = ["seq", "id", "car_id", "event_time", "longitude", "latitude", "consumption", "speed", "throttle", "engine_load"]

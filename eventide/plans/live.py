@@ -1,16 +1,19 @@
 """Queries against the live state of the fleet: ongoing rides per request,
 replaceable SQL predicates over rides, nearest-taxi answers and shape-rule pairs.
 
-Control tables (requests, predicates, location queries, rules) are small and are
-joined to the fact rows through :func:`eventide.operators.broadcast.control_join`,
+Requests and predicates see the fleet as of a time: every ride row belongs to one interval
+between those times, so rides are never paired with each of them. Location queries are
+joined to the rides through :func:`eventide.operators.broadcast.control_join`,
 which broadcasts them only behind a size check.
 """
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions import sql_text as q
@@ -19,7 +22,7 @@ from pyspark.sql import types as T
 from eventide.functions import geo
 from eventide.functions.times import millis_between, ride_event_time, whole_minutes
 from eventide.operators.basics import arrival_watermark, distinct_deliveries, latest_per_key
-from eventide.operators.broadcast import control_join, fits_broadcast
+from eventide.operators.broadcast import broadcast_limit, control_join, fits_broadcast
 from eventide.operators.scan import Running, range_block, running
 from eventide.plans.rides import newest_first_priority
 from eventide.sources.tables import read_table
@@ -30,9 +33,26 @@ def snapshot_as_of(rides: DataFrame, times: DataFrame) -> DataFrame:
 
     Newest means latest event time, an END beating a START at equal times, then
     the first to arrive. ``rides`` must carry ``event_time`` and be deduplicated.
+
+    The distinct times are numbered, and each row gets the number of the first time that sees
+    it. Only a taxi's newest row per number is kept; it answers all times up to the taxi's next
+    one. Every task holds the sorted times; of very many, each part is answered on its own.
     """
-    joined = control_join(rides, times, F.col("event_time") <= F.col("_as_of"))
-    return latest_per_key(joined, ["_qid", "taxi_id"], newest_first_priority())
+    parts = -(-times.count() // broadcast_limit(times)) or 1
+    part = F.pmod(F.xxhash64("_as_of"), F.lit(parts))
+    return functools.reduce(DataFrame.unionByName, (_snapshot_part(rides, times.where(part == n)) for n in range(parts)))
+
+
+def _snapshot_part(rides: DataFrame, times: DataFrame) -> DataFrame:
+    marks = np.array(sorted(r[0] for r in times.where("_as_of is not null").select(F.unix_micros("_as_of")).distinct().collect()), np.int64)
+    number = F.pandas_udf(lambda micros: pd.Series(np.searchsorted(marks, micros.to_numpy())), "long")
+    seen = rides.where("event_time is not null").withColumn("_first", number(F.unix_micros("event_time"))).where(F.col("_first") < len(marks))
+    newest = latest_per_key(seen, ["taxi_id", "_first"], newest_first_priority())
+    until = F.lead("_first").over(Window.partitionBy("taxi_id").orderBy("_first"))
+    answers = newest.withColumn("_until", F.coalesce(until, F.lit(len(marks))))
+    answers = answers.withColumn("_at", F.explode(F.sequence("_first", F.col("_until") - 1)))
+    asked = times.where("_as_of is not null").withColumn("_mark", number(F.unix_micros("_as_of")))
+    return control_join(answers, asked, F.col("_at") == F.col("_mark")).drop("_first", "_until", "_at", "_mark")
 
 
 def ongoing_rides(rides: DataFrame, ride_queries: DataFrame) -> DataFrame:
@@ -222,21 +242,20 @@ IMPROVEMENT_SCHEMA = T.StructType([
 
 
 def _improvements(best_ttl_us: int):
-    def step(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("end_seq", kind="stable")
-        best_km = None
-        best_expiry = None
-        keep = []
-        for km, end_us, wm in zip(pdf["km"].to_numpy(), pdf["end_us"].to_numpy(), pdf["wm_us"].to_numpy()):
-            if best_expiry is not None and not pd.isna(wm) and best_expiry <= wm:
-                best_km, best_expiry = None, None
-            if best_km is None or km < best_km:
-                best_km, best_expiry = km, int(end_us) + best_ttl_us
-                keep.append(True)
-            else:
-                keep.append(False)
-        out = pdf.loc[keep, ["query_id", "end_seq", "taxi_id", "ride_id", "km"]]
-        return out
+    """Builds the step over rows in order of (query, end_seq); it holds one best answer, also across batches."""
+
+    def step(batches):
+        query = best_km = best_expiry = None
+        for pdf in batches:
+            keep = []
+            for query_id, km, end_us, wm in zip(*(pdf[c].to_numpy() for c in ("query_id", "km", "end_us", "wm_us"))):
+                if query_id != query or (best_expiry is not None and not pd.isna(wm) and best_expiry <= wm):
+                    query, best_km, best_expiry = query_id, None, None
+                better = best_km is None or km < best_km
+                if better:
+                    best_km, best_expiry = km, int(end_us) + best_ttl_us
+                keep.append(better)
+            yield pdf.loc[keep, ["query_id", "end_seq", "taxi_id", "ride_id", "km"]]
 
     return step
 
@@ -253,8 +272,8 @@ def nearest_taxi_expiring(
     A query is unregistered by the first later query more than ``query_ttl`` after
     it (longitude 0 only sweeps); its best answer is forgotten once the rides
     watermark reaches ``best_ttl`` after the last improvement. The pairs of each
-    query's lifetime are formed by a size-checked broadcast interval join; the
-    improvement recurrence then runs per query in a grouped pandas step.
+    query's lifetime are formed by a size-checked broadcast interval join, sorted by
+    query and arrival on the cluster, and then read in batches, so no task holds a whole query.
     """
     q = _queries(location_queries)
     later = q.select(F.col("q_seq").alias("l_seq"), F.col("q_time").alias("l_time"))
@@ -280,7 +299,8 @@ def nearest_taxi_expiring(
         F.unix_micros("end_time").alias("end_us"),
         F.unix_micros("watermark").alias("wm_us"),
     )
-    return measured.groupBy("query_id").applyInPandas(_improvements(best_ttl_seconds * 1_000_000), IMPROVEMENT_SCHEMA)
+    in_order = measured.repartition("query_id").sortWithinPartitions("query_id", "end_seq")
+    return in_order.mapInPandas(_improvements(best_ttl_seconds * 1_000_000), IMPROVEMENT_SCHEMA)
 
 
 # --- shape rules ------------------------------------------------------------------------------
@@ -293,9 +313,11 @@ def rule_pair_matches(items: DataFrame, rules: DataFrame) -> DataFrame:
     with the next one. Shapes compare exactly. The next b is a reverse running
     value per (rule, colour), computed blockwise on ``seq``.
     """
-    r = rules.select("rule_id", F.col("first_shape").alias("_a"), F.col("second_shape").alias("_b"))
-    tagged = control_join(items, r, (F.col("shape") == F.col("_a")) | (F.col("shape") == F.col("_b")))
-    tagged = tagged.select(
+    r = rules.select(
+        "rule_id", F.col("first_shape").alias("_a"), F.col("second_shape").alias("_b"),
+        F.explode(F.array_distinct(F.array("first_shape", "second_shape"))).alias("shape"),
+    )
+    tagged = items.join(r, "shape").select(
         "rule_id", "color", "item_id", "seq",
         (F.col("shape") == F.col("_a")).alias("_is_a"), (F.col("shape") == F.col("_b")).alias("_is_b"),
     )

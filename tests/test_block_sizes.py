@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from conftest import assert_same_rows
+from eventide.operators.scan import range_block
 from eventide.plans import accounts, cars, rides, trades
 from eventide.sources import landing
 
@@ -28,3 +31,19 @@ def test_tiny_blocks_change_nothing(name, spark, duck, sf001):
         assert_same_rows(job(spark, sf001), duck.execute(sql).df())
     finally:
         spark.conf.unset("eventide.scan.block_rows")
+
+
+def test_blocks_stay_even_with_long_tails(spark):
+    """Values that crowd in the middle and thin out far to both sides fill blocks of similar size."""
+    angle = ((F.col("id") + 1) / F.lit(400_001) - 0.5) * F.pi()
+    rows = spark.range(400_000).select((F.tan(angle) * 1e6).cast("long").alias("at"))
+    spark.conf.set("eventide.scan.block_rows", "100")
+    try:
+        block = range_block(rows, "at")
+    finally:
+        spark.conf.unset("eventide.scan.block_rows")
+    sizes = rows.withColumn("block", block).groupBy("block").agg(F.count("*").alias("n"), F.min("at").alias("lo"), F.max("at").alias("hi"))
+    sizes = sizes.orderBy("block").toPandas()
+    assert sizes["n"].sum() == 400_000
+    assert (sizes["lo"].to_numpy()[1:] > sizes["hi"].to_numpy()[:-1]).all()
+    assert sizes["n"].max() <= 500

@@ -120,7 +120,8 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, share: float =
     )
     begin = F.greatest("start", F.col("block") * block_words)
     end = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
-    joined = pieces.join(_slots(targets, block_words), F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("number")), "left")
+    # slots grow with the corpus though they are spread out from a few rows, so they must not be broadcast
+    joined = pieces.join(_slots(targets, block_words).hint("merge"), F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("number")), "left")
     return joined.select(
         "doc_id", "source", "size", "source_size", "target", "start", (begin - F.col("start")).alias("first_word"),
         F.when(F.col("number").isNotNull(), end - begin).otherwise(0).alias("words"), "pass", "shard", "place",

@@ -27,7 +27,7 @@ MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+NAME_WORD = re.compile(r"\b(?:has|no|with|without)[-_][\w-]+|[A-Z]?[a-z]+|[A-Z]+")  # has-sidebar is no sidebar
 
 BREAKS = frozenset(
     "address article aside blockquote body button center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4"
@@ -36,17 +36,23 @@ BREAKS = frozenset(
 ALONE = frozenset("area base br col embed hr img input link meta source track wbr".split())
 SPACED = frozenset(["br"])
 CONTENT_TAGS = frozenset(["article", "main"])
-OTHER_TAGS = frozenset("nav footer aside form menu button dialog header fieldset head".split())
+OTHER_TAGS = frozenset("form header fieldset".split())
+OUTSIDE_TAGS = frozenset("nav footer aside menu button dialog head".split())
 CONTENT_NAMES = frozenset("article content post entry story main".split())
 OTHER_NAMES = frozenset(
-    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies discussion"
-    " disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice popup promo promoted related replies reply"
-    " respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget alert".split()
+    "breadcrumb breadcrumbs contentinfo footer header login masthead menu nav navbar navigation related search share sharing sidebar social"
+    " toolbar widget".split()
 )
+NOTICE_NAMES = frozenset(
+    "ad ads advert advertisement advertising alert banner consent cookie cookies gdpr modal newsletter notice popup promo promoted signup"
+    " sponsor sponsored subscribe".split()
+)
+COMMENT_NAMES = frozenset("comment comments discussion disqus replies reply respond".split())
 
 # prices in hundredths: positive speaks for content
-INSIDE_CONTENT, INSIDE_OTHER, ANYWHERE = 400, -900, -150
-PER_WORD, MOST_FOR_WORDS, SENTENCE, ALL_LINKS = 12, 300, 80, -500
+INSIDE_CONTENT, ANYWHERE = 400, -150
+INSIDE_OTHER, INSIDE_NOTICE, OUTSIDE = -640, -680, -900  # an article ends the first two, a content name only the first
+PER_WORD, MOST_FOR_WORDS, SENTENCE, ALL_LINKS = 12, 500, 80, -500
 NEIGHBOURS, SAME_PARENT = 160, 60
 LEVELS = 16  # elements around a block, innermost first, that tell how close two blocks are
 
@@ -60,16 +66,28 @@ class Block:
         self.text, self.place, self.path, self.linked = text, place, path, linked  # path: elements around, innermost first
 
 
-def _place(tag: str, more: str, around: int) -> int:
-    """Evidence of the nearest telling element: what this one says, or else what the one around it said."""
-    words = {w.lower() for names in NAMES.findall(more) for w in NAME_WORD.findall(names)} if more else ()
-    if tag not in ("body", "html", "article", "main") and not OTHER_NAMES.isdisjoint(words):
-        return INSIDE_OTHER
+def _place(tag: str, more: str, parent: str, around: int) -> int:
+    """Evidence of the nearest telling element: what this one says, or else what the one around it said.
+
+    Names of page parts also stand on wrappers of whole pages, so an article inside still counts.
+    Comments and side elements such as ``nav`` hold no main text, whatever is inside them.
+    """
+    if around == OUTSIDE:
+        return OUTSIDE
+    words = {w.lower() for names in NAMES.findall(more) for w in NAME_WORD.findall(names)} if more else set()
     if tag in CONTENT_TAGS:
-        return INSIDE_OTHER if around == INSIDE_OTHER or not {"comment", "comments", "reply"}.isdisjoint(words) else INSIDE_CONTENT
-    if tag in OTHER_TAGS and not (tag == "header" and around == INSIDE_CONTENT):
-        return INSIDE_OTHER
-    if around == ANYWHERE and not CONTENT_NAMES.isdisjoint(words):
+        return INSIDE_CONTENT if {"comment", "comments", "reply"}.isdisjoint(words) else OUTSIDE
+    if around == INSIDE_CONTENT:
+        words.discard("header")  # an article's own header holds its headline
+    if words and tag not in ("body", "html"):
+        for names, price in ((COMMENT_NAMES, OUTSIDE), (NOTICE_NAMES, INSIDE_NOTICE), (OTHER_NAMES, INSIDE_OTHER)):
+            if not names.isdisjoint(words):
+                return min(around, price)
+    if tag in OUTSIDE_TAGS:
+        return OUTSIDE
+    if tag in OTHER_TAGS and not (tag == "header" and around == INSIDE_CONTENT) and not (tag == "form" and parent in ("", "html", "body")):
+        return min(around, INSIDE_OTHER)  # a form right below the body is around the whole page
+    if around in (ANYWHERE, INSIDE_OTHER) and not CONTENT_NAMES.isdisjoint(words):
         return INSIDE_CONTENT
     return around
 
@@ -125,7 +143,7 @@ def text_blocks(page: str) -> list[Block]:
             elements += 1
             links += tag == "a"
             opened[tag] += 1
-            stack.append((tag, _place(tag, match["more"], stack[-1][1]), elements))
+            stack.append((tag, _place(tag, match["more"], stack[-1][0], stack[-1][1]), elements))
     parts.append((html.unescape(page[at:]), links > 0))
     close_block()
     return blocks

@@ -57,6 +57,23 @@ def test_main_text_leaves_boilerplate_out():
     ]
 
 
+def test_articles_inside_named_wrappers_and_forms_are_kept():
+    text = "The boats left the harbour early and came home late in the evening."
+    article = f"<article><header class='entry-header'><h1>Boats</h1></header><p>{text}</p><p>{text}</p></article>"
+    for before, after in [
+        ("<div class='layout has-sidebar'>", "</div>"), ("<div class='layout sidebar-right'>", "</div>"), ("<div id=ad-layout>", "</div>"),
+        ("<form id=aspnetForm>", "</form>"), ("<div><form>", "</form></div>"),
+    ]:
+        assert html_extraction.main_text(f"<body>{before}{article}{after}</body>") == f"Boats\n{text}\n{text}"
+        named = article.replace("article", "div").replace("<div>", "<div id=content>", 1)
+        if "ad-" not in before:
+            assert html_extraction.main_text(f"<body>{before}{named}{after}</body>") == f"Boats\n{text}\n{text}"
+    assert html_extraction.main_text(f"<body><form id=aspnetForm><div><p>{text}</p></div></form></body>") == text
+    assert html_extraction.main_text(f"<div class=comments>{article}</div><aside>{article}</aside>") == ""
+    long = " ".join([text] * 4)
+    assert html_extraction.main_text(f"<article><p>{text}</p><div class=share>{long}</div><p>{text}</p></article>") == f"{text}\n{long}\n{text}"
+
+
 def test_minimum_cut_matches_all_labellings():
     rng = random.Random(8)
     for _ in range(200):

@@ -21,11 +21,17 @@ from pyspark.sql import functions as F
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|template|noscript|svg|title|select|textarea|iframe|object)\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)"
+    r"|<(?P<raw>script|style|title|textarea)\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)"
     r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<more>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
     r"|</?[a-z!?][^>]*+(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
+HIDDEN = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    r"|<(?P<raw>script|style|title|textarea)\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)"
+    r"""|<(?P<end>/?)(?P<tag>template|noscript|svg|select|iframe|object)\b(?P<more>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""",
+    re.IGNORECASE | re.DOTALL,
+)
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 NAME_WORD = re.compile(r"\b(?:has|no|with|without)[-_][\w-]+|[A-Z]?[a-z]+|[A-Z]+")  # has-sidebar is no sidebar
 
@@ -92,6 +98,22 @@ def _place(tag: str, more: str, parent: str, around: int) -> int:
     return around
 
 
+def hidden_parts(page: str) -> dict[int, int]:
+    """Begin and end of each element whose text isn't shown. Self-closed and unclosed ones hold nothing."""
+    parts: dict[int, int] = {}
+    opened: dict[str, list[int]] = {}
+    for match in HIDDEN.finditer(page):
+        if not match["tag"]:
+            continue
+        starts = opened.setdefault(match["tag"].lower(), [])
+        if not match["end"]:
+            if not match["more"].endswith("/"):
+                starts.append(match.start())
+        elif starts:
+            parts[starts.pop()] = match.end()
+    return parts
+
+
 def text_blocks(page: str) -> list[Block]:
     """The page's blocks in order: character references decoded, white space made single, empty ones left out."""
     blocks: list[Block] = []
@@ -115,12 +137,13 @@ def text_blocks(page: str) -> list[Block]:
         opened.subtract(s[0] for s in stack[index:])
         del stack[index:]
 
-    for match in MARKUP.finditer(page):
+    hidden = hidden_parts(page)
+    while match := MARKUP.search(page, at):
         if match.start() > at:
             parts.append((html.unescape(page[at : match.start()]), links > 0))
-        at = match.end()
-        if not match["tag"]:
-            if match["raw"]:
+        at = hidden.get(match.start(), match.end())
+        if not match["tag"] or match.start() in hidden:
+            if match["raw"] or match.start() in hidden:
                 parts.append((" ", False))
             continue
         tag = match["tag"].lower()

@@ -74,6 +74,16 @@ def test_articles_inside_named_wrappers_and_forms_are_kept():
     assert html_extraction.main_text(f"<article><p>{text}</p><div class=share>{long}</div><p>{text}</p></article>") == f"{text}\n{long}\n{text}"
 
 
+def test_self_closed_and_unclosed_elements_hide_no_text():
+    text = "The boats left the harbour early and came home late in the evening."
+    for tag in ("svg", "object", "select", "noscript", "template", "iframe"):
+        closed = f"<{tag} class=x><{tag}>not shown</{tag}>not shown</{tag}>"
+        for icon in (f'<{tag} class="icon"/>', f"<{tag}>", closed):
+            assert html_extraction.main_text(f"<body>{icon}<article><p>{text}</p>{closed}<p>{text}</p></article>") == f"{text}\n{text}"
+    for tag in ("script", "style", "textarea"):
+        assert html_extraction.main_text(f"<article><p>{text}</p><{tag}><p>{text}</p></article>") == text
+
+
 def test_minimum_cut_matches_all_labellings():
     rng = random.Random(8)
     for _ in range(200):

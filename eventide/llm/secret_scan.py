@@ -4,7 +4,8 @@ Random keys have no format, but their characters are spread evenly. Over each lo
 key characters a window slides along; the Shannon entropy inside it is kept up to date from
 the counts of the one character that enters and the one that leaves. A run is reported when
 some window passes the threshold of its character class, unless an allow-list pattern
-explains it. Everything is a column expression.
+explains it. What a known format covers is taken out first, and the rest of its run is
+judged by itself. Everything is a column expression.
 """
 
 from __future__ import annotations
@@ -26,8 +27,17 @@ KINDS = [*PATTERNS, "entropy"]
 
 WINDOW = 20
 CANDIDATE = r"[A-Za-z0-9+/_=-]{%d,}+" % WINDOW
-# character class: (what the whole run must match, least entropy in bits of some window)
-CLASSES = {"hexadecimal": (r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 3.0), "base64": (r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])", 3.8)}
+# character class: (stretch of a run that is measured, least entropy in bits of some window); the first class that matches counts.
+# Long names and joined words come close to random letters: those need runs of consonants that no syllables have, or more entropy.
+CONSONANTS = "[b-df-hj-np-tv-xzB-DF-HJ-NP-TV-XZ]{5}"
+CLASSES = {
+    "hexadecimal": (r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 3.0),
+    "base64": (r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z]).+$", 3.8),
+    "lower case and digits": (r"(?<![a-z0-9])(?=[a-z]*+[0-9]++[a-z]++[0-9])[a-z0-9]{%d,}+" % WINDOW, 3.5),
+    "upper case and digits": (r"(?<![A-Z0-9])(?=[A-Z]*+[0-9]++[A-Z]++[0-9])[A-Z0-9]{%d,}+" % WINDOW, 3.5),
+    "letters without syllables": (r"(?<![A-Za-z])(?=[A-Za-z]*%s[A-Za-z]*%s)[A-Za-z]{%d,}+" % (CONSONANTS, CONSONANTS, WINDOW), 3.5),
+    "letters": (r"(?<![A-Za-z])[A-Za-z]{%d,}+" % WINDOW, 4.1),
+}
 # runs that look random but are no secrets: UUIDs, checksums in lock files, placeholders, counting runs
 ALLOWED = (
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
@@ -93,19 +103,32 @@ def peak_entropy(run: Column, window: int = WINDOW) -> Column:
     return F.aggregate(F.split(run, ""), start, once, lambda state: state["peak"])
 
 
+def _without(text: Column, spans: Column) -> Column:
+    """``text`` with the ordered ``spans`` blanked out, so that all positions stay."""
+
+    def blank(state: Column, span: Column) -> Column:
+        start, end = F.greatest(state["at"], span["start"]), F.greatest(state["at"], span["end"])
+        kept = F.substring(text, state["at"] + 1, start - state["at"])
+        return F.struct(end.alias("at"), F.concat(state["out"], kept, F.repeat(F.lit(" "), end - start)).alias("out"))
+
+    rest = lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))
+    return F.when(F.size(spans) > 0, F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), blank, rest)).otherwise(text)
+
+
 def _entropy_spans(text: Column, found: Column, allowed: Sequence[str]) -> Column:
-    """Spans of random-looking runs that no pattern span touches and no allow-list pattern matches."""
+    """Spans of random-looking runs outside the ``found`` spans that no allow-list pattern matches."""
 
     def suspicious(span: Column) -> Column:
         run = F.substring(text, span["start"] + 1, span["end"] - span["start"])
-        random = F.lit(False)
-        for shape, least in CLASSES.values():
-            random = random | (run.rlike(shape) & (peak_entropy(run) >= least))
+        least = F.coalesce(*(F.when(run.rlike(shape), F.lit(bits)) for shape, bits in CLASSES.values()))
+        stretch = F.coalesce(*(F.when(run.rlike(shape), F.regexp_extract(run, shape, 0)) for shape, _ in CLASSES.values()))
+        random = F.coalesce(peak_entropy(stretch) >= least, F.lit(False))
         for pattern in allowed:
             random = ~run.rlike(pattern) & random
-        return ~F.exists(found, lambda f: (f["start"] < span["end"]) & (span["start"] < f["end"])) & random
+        return random
 
-    return F.filter(_pattern_spans(text, CANDIDATE, "entropy"), suspicious)
+    candidates = F.transform(F.array(_without(text, found)), lambda rest: _pattern_spans(rest, CANDIDATE, "entropy"))
+    return F.filter(F.element_at(candidates, 1), suspicious)
 
 
 def scan_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED) -> DataFrame:

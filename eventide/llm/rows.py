@@ -17,3 +17,9 @@ def unpacked(table: DataFrame, names: list[str], **changed: Column) -> DataFrame
     """The columns ``names`` of the packed table; those in ``changed`` get new values, or come last if they are new."""
     own = [changed.get(n, F.col(f"{OWN}.`{n}`")).alias(n) for n in names]
     return table.select(*own, *(c.alias(n) for n, c in changed.items() if n not in names))
+
+
+def content_key(table: DataFrame) -> Column:
+    """A hash of all columns: rows with one key are repeats, and any of them can stand for the others."""
+    columns = [table[f"`{f.name}`"].cast("string") if "map<" in f.dataType.simpleString() else table[f"`{f.name}`"] for f in table.schema]
+    return F.xxhash64(*columns, *(c.isNull() for c in columns))  # a hash of values alone passes over nulls

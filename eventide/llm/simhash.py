@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.components import connected_components
+from eventide.llm.rows import content_key, packed, unpacked
 from eventide.llm.tiles import tiled
 from eventide.session import checkpoint_root
 
@@ -53,14 +54,15 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """One row (doc_id, bits) for each row of ``docs``; ``bits`` holds the fingerprint as a signed long."""
+    """One row (doc_id, content, bits) for each row of ``docs``: its content key, and the fingerprint as a signed long."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(1)], np.uint64).view(np.int64)
-            yield pa.record_batch([batch.column(0), pa.array(bits)], names=["doc_id", "bits"])
+            yield pa.record_batch([batch.column(0), batch.column(2), pa.array(bits)], names=["doc_id", "content", "bits"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(compute, "doc_id long, bits long")
+    columns = [F.col("doc_id").cast("long"), F.col("text").cast("string"), content_key(docs).alias("content")]
+    return docs.select(columns).mapInArrow(compute, "doc_id long, content long, bits long")
 
 
 def close_pairs(left: np.ndarray, right: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -160,13 +162,27 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 
 
 def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` without the near copies: of each group the document with the smallest doc_id stays.
+    """``docs`` without the near copies: of each group exactly one row stays, one with the smallest doc_id.
 
-    Rows without doc_id stay, and so do all rows of a document that is repeated under one doc_id.
+    Rows are told apart by their whole content, so rows that share a doc_id are judged each by its own
+    text. Of a row that is repeated, one stays at most. Rows without doc_id come last in their group.
     """
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    checkpoint_root(docs.sparkSession)
+    hashed = fingerprints(docs, shingle_words).checkpoint()
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "content")
+    smallest = hashed.groupBy("bits").agg(F.min(first).alias("smallest")).checkpoint()
+    groups = connected_components(close_links(smallest, max_bits)).withColumnRenamed("node", "bits")
+    reached = groups.join(smallest, "bits").groupBy("component").agg(F.min("smallest").alias("reached"))
+    linked = groups.join(reached, "component").select("bits", "reached")
+    stays = smallest.join(linked, "bits", "left").select("bits", F.coalesce("reached", "smallest").alias("stays"))
+    rows = hashed.groupBy("bits", "doc_id", "content").agg(F.count("*").alias("repeats")).join(stays, "bits")
+    other = (F.col("content") != F.col("stays.content")) | ~F.col("doc_id").eqNullSafe(F.col("stays.doc_id"))
+    # repeats of a row that stays go as well, and one of them comes back
+    gone = rows.where(other | (F.col("repeats") > 1)).select(F.coalesce("doc_id", F.lit(0)).alias("id"), "content", (~other).alias("back")).checkpoint()
+    keyed = packed(docs, id=F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), content=content_key(docs))
+    single = keyed.join(gone, ["id", "content"], "left_anti")
+    back = keyed.join(gone.where("back"), ["id", "content"], "left_semi").dropDuplicates(["id", "content"])
+    return unpacked(single.unionByName(back), docs.columns)
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.rows import packed, unpacked
+from eventide.llm.rows import content_key, packed, unpacked
 from eventide.session import checkpoint_root
 
 WEIGHTS = (5, 2, 1)  # of the sources in code-point order, repeating
@@ -66,7 +66,9 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share:
 def _laid_out(docs: DataFrame, share: float, weights: Sequence[float]) -> tuple[DataFrame, DataFrame]:
     """The documents with ``start``, their first word's place among the words of their source; and the targets."""
     size = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long")
-    sized = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), size.alias("size"))
+    sized = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), content_key(docs).alias("content"), F.col("source").cast("string").alias("source"), size.alias("size")
+    )
     checkpoint_root(docs.sparkSession)
     sized = sized.checkpoint()  # whole texts are read once, and all later steps see the same rows
     sized = sized.withColumn("slice", F.pmod(F.xxhash64("doc_id", "size", F.lit(SEED)), F.lit(SLICES)).cast("int"))
@@ -76,11 +78,11 @@ def _laid_out(docs: DataFrame, share: float, weights: Sequence[float]) -> tuple[
     slices = slices.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).select(
         F.col("source").alias("of"), F.col("slice").alias("part"), "source_size", "target", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("offset")
     )
-    within = Window.partitionBy("source", "slice").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = Window.partitionBy("source", "slice").orderBy("doc_id", "size", "content").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = sized.withColumn("last", F.sum("size").over(within)).join(
         slices, F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("part"))
     )
-    return placed.select("doc_id", "source", "size", "source_size", "target", (F.col("offset") + F.col("last") - F.col("size")).alias("start")), targets
+    return placed.select("doc_id", "content", "source", "size", "source_size", "target", (F.col("offset") + F.col("last") - F.col("size")).alias("start")), targets
 
 
 def _slots(targets: DataFrame, block_words: int) -> DataFrame:
@@ -106,7 +108,7 @@ def _slots(targets: DataFrame, block_words: int) -> DataFrame:
 def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, share: float = SHARE, weights: Sequence[float] = WEIGHTS) -> DataFrame:
     """Where the words of each document go in the mix.
 
-    Rows: doc_id, source, size, source_size, target, start, and for each piece that is
+    Rows: doc_id, content (the key of the whole row), source, size, source_size, target, start, and for each piece that is
     taken ``first_word`` (in the document, from 0), ``words``, ``pass`` (0 or 1), ``shard``
     and ``place`` (the order within the shard). Blocks that aren't taken, and documents without
     words, have a row with ``words`` 0 and a null shard. A null text has no words; a null source is a
@@ -123,7 +125,7 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, share: float =
     # slots grow with the corpus though they are spread out from a few rows, so they must not be broadcast
     joined = pieces.join(_slots(targets, block_words).hint("merge"), F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("number")), "left")
     return joined.select(
-        "doc_id", "source", "size", "source_size", "target", "start", (begin - F.col("start")).alias("first_word"),
+        "doc_id", "content", "source", "size", "source_size", "target", "start", (begin - F.col("start")).alias("first_word"),
         F.when(F.col("number").isNotNull(), end - begin).otherwise(0).alias("words"), "pass", "shard", "place",
     )
 
@@ -132,17 +134,19 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """``docs`` as the mix takes them: a row per document and pass, with the words taken in that pass.
 
     A document taken whole keeps its text; of others the taken stretches are joined in
-    order. ``n_chars`` is the new length. Documents of which nothing is taken are left out. Rows that
-    share a doc_id are given each other's stretches; rows without doc_id are left out.
+    order. ``n_chars`` is the new length. Documents of which nothing is taken are left out. Rows are told
+    apart by their whole content and, where that is repeated, by their place in the source.
     """
+    row = ["id", "content"]
     taken = (
-        mix_sources(docs).where("words > 0").groupBy("doc_id", "pass")
+        mix_sources(docs).where("words > 0").groupBy(F.coalesce("doc_id", F.lit(0)).alias("id"), "content", "start", "pass")
         .agg(F.array_sort(F.collect_set(F.struct("first_word", "words"))).alias("stretches"), F.sum("words").alias("taken"), F.first("size").alias("size"))
     )
     words = F.regexp_extract_all("text", F.lit(WORD_AND_SPACE), F.lit(0))
     pick = lambda whole: F.flatten(F.transform("stretches", lambda s: F.slice(whole, s["first_word"].cast("int") + 1, s["words"].cast("int"))))
     part = F.array_join(F.element_at(F.transform(F.array(words), pick), 1), "")
-    mixed = packed(docs, doc_id=F.col("doc_id").cast("long"), text=F.col("text")).join(taken, "doc_id")
+    whole = packed(docs, id=F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), content=content_key(docs), text=F.col("text"))
+    mixed = whole.dropDuplicates(row).join(taken, row)  # each repeat has stretches of its own
     mixed = mixed.withColumn("text", F.when(F.col("taken") >= F.col("size"), F.col("text")).otherwise(part))
     return unpacked(mixed, docs.columns, text=F.col("text"), n_chars=F.length("text").cast("long"))
 

@@ -3,8 +3,9 @@
 Pivots divide queries and data into cells. From a cell's summary (its size and how far its
 vectors lie from the pivot) and a few vectors near the pivots follows a score that the k-th
 answer of every query in a cell reaches for certain. A data vector is sent to a group of
-queries only if its best possible score there reaches that bound; each group then solves its
-part of the data exactly, and the parts' answers are merged.
+queries only if its best possible score there reaches that bound. Large groups and cells are
+cut into parts of bounded size; each part of a group solves each part of the data that was
+sent to it exactly, and the answers are merged.
 
 Vectors are compared by their components in 64ths, rounded down, so scores are integers and
 ties are real.
@@ -24,7 +25,7 @@ from eventide.session import checkpoint_root
 TOP = 20
 QUERY_EVERY = 20
 UNITS = 64.0
-CELL_ROWS = 8192  # vectors per cell that the number of pivots aims at, and most vectors of a cell solved in one group
+CELL_ROWS = 8192  # vectors per cell that the number of pivots aims at, and about the most queries and the most data solved in one task
 MOST_PIVOTS = 512  # pivots and witnesses pass through the driver
 WITNESSES = 2048  # data vectors that prove lower bounds
 QUERIES_AT_ONCE = 256
@@ -114,24 +115,41 @@ def top_products(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> Data
         sure = np.sort(witnesses @ pivots[group] - far * np.linalg.norm(witnesses, axis=1))[::-1]
         bounds[group] = sure[top] - 1e-3 if len(sure) > top else -np.inf  # one more than asked for: a query isn't its own answer
 
+    def needed(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each part of a query group the positions of the vectors it needs, with their cells and the parts of those."""
+        points = _matrix(batch.column(1), width)
+        size, cell = np.linalg.norm(points, axis=1), nearest_pivot(points, pivots)[0]
+        part = batch.column(0).to_numpy() % np.array([-(-cells.get(c, 1) // CELL_ROWS) for c in range(len(pivots))])[cell]
+        for group, (members, far) in groups.items():
+            rows = np.flatnonzero(points @ pivots[group] + far * size + 1e-3 >= bounds[group])
+            for share in range(-(-members // CELL_ROWS)):
+                yield group, share, rows, cell[rows].astype(np.int32), part[rows]
+
+    keys = ["group", "share", "cell", "part"]
+
+    def placed(group: int, share: int, cell: np.ndarray, part: np.ndarray) -> list[pa.Array]:
+        return [pa.array(np.full(len(cell), group, np.int32)), pa.array(np.full(len(cell), share, np.int32)), pa.array(cell), pa.array(part)]
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points = _matrix(batch.column(1), width)
-            size, cell = np.linalg.norm(points, axis=1), nearest_pivot(points, pivots)[0]
-            part = batch.column(0).to_numpy() % np.array([-(-cells.get(c, 1) // CELL_ROWS) for c in range(len(pivots))])[cell]
-            for group, (_, far) in groups.items():
-                needed = np.flatnonzero(points @ pivots[group] + far * size + 1e-3 >= bounds[group])
-                yield pa.record_batch(
-                    [*batch.take(pa.array(needed)).columns, pa.array(np.full(len(needed), group, np.int32)), pa.array(cell[needed].astype(np.int32)), pa.array(part[needed])],
-                    names=["vec_id", "vector", "group", "cell", "part"],
-                )
-
-    sent = data.mapInArrow(send, "vec_id long, vector array<double>, group int, cell int, part long")
-    places = F.array(*(F.struct(F.lit(c).alias("cell"), F.lit(p).cast("long").alias("part")) for c, n in cells.items() for p in range(-(-n // CELL_ROWS))))
-    if not cells:
-        places = F.array().cast("array<struct<cell:int,part:long>>")
-    slices = asked.select("vec_id", "vector", F.col("cell").alias("group"), F.explode(places).alias("place")).select("vec_id", "vector", "group", "place.*")
-    keys = ["group", "cell", "part"]
+            for group, share, rows, cell, part in needed(batch):
+                yield pa.record_batch([*batch.take(pa.array(rows)).columns, *placed(group, share, cell, part)], names=["vec_id", "vector", *keys])
+
+    def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for group, share, _, cell, part in needed(batch):
+                cell, part = np.unique(np.stack([cell.astype(np.int64), part]), axis=1)
+                yield pa.record_batch(placed(group, share, cell.astype(np.int32), part), names=keys)
+
+    places = "group int, share int, cell int, part long"
+    sent = data.mapInArrow(send, f"vec_id long, vector array<double>, {places}")
+    reached = data.mapInArrow(reach, places).distinct()
+    shares = F.lit(1)
+    for group, (members, _) in groups.items():
+        if members > CELL_ROWS:
+            shares = F.when(F.col("cell") == group, F.lit(-(-members // CELL_ROWS))).otherwise(shares)
+    dealt = asked.select("vec_id", "vector", F.col("cell").alias("group"), F.pmod(F.xxhash64("vec_id"), shares).cast("int").alias("share"))
+    slices = dealt.join(reached, ["group", "share"]).select("vec_id", "vector", *keys)
     solve = lambda queries, data: best_of_group(queries, data, width, top)
     found = slices.groupBy(*keys).cogroup(sent.groupBy(*keys)).applyInArrow(solve, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

@@ -161,3 +161,24 @@ def test_top_products_match_all_products(spark, monkeypatch):
     assert {tuple(r) for r in got} == expected and len(got) == len(expected)
     assert topk_search.top_products(vectors.limit(0), vectors.limit(0)).count() == 0
     assert topk_search.top_products(vectors.limit(3), vectors.where("vec_id = 20")).count() == 3
+
+
+def test_queries_close_together_are_solved_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(topk_search, "CELL_ROWS", 64)
+    solve = topk_search.best_of_group
+
+    def bounded(queries, data, width, top):
+        assert queries.num_rows <= 128 and (data.num_rows or not queries.num_rows)
+        return solve(queries, data, width, top)
+
+    monkeypatch.setattr(topk_search, "best_of_group", bounded)
+    rng = np.random.default_rng(7)
+    points = np.concatenate([np.full((300, 4), 2.0) + rng.integers(0, 2, (300, 4)) / 64, rng.integers(-64, 64, (100, 4)) / 64])
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    scores = (points * 64) @ (points * 64).T
+    expected = set()
+    for k in range(400):
+        order = sorted((-scores[k, j], j) for j in range(400) if j != k)[:5]
+        expected |= {(k, n + 1, j, int(-score)) for n, (score, j) in enumerate(order)}
+    got = topk_search.top_products(vectors, vectors, top=5).collect()
+    assert {tuple(row) for row in got} == expected and len(got) == len(expected)

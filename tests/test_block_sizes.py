@@ -6,7 +6,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from row_comparison import assert_same_rows
 from eventide.operators.scan import range_block
 from eventide.plans import accounts, cars, rides, trades
 from eventide.sources import landing

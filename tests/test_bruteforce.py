@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pandas as pd
 
-from conftest import assert_same_rows
+from row_comparison import assert_same_rows
 from eventide.plans import fares, live, rides
 
 

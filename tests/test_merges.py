@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from row_comparison import assert_same_rows
 from eventide.plans import fares
 from eventide.sources.tables import read_table
 

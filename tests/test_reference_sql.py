@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows
+from row_comparison import assert_same_rows
 from eventide.plans import accounts, cars, fares, fleet, live, prediction, rides, sql_views, trades, users
 from eventide.sources import landing, outputs, trips
 

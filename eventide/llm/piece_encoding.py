@@ -8,7 +8,7 @@ steps back to a shorter piece when the check fails. A bit per position marks sta
 from which no encoding exists, so no position is explored twice.
 
 No piece joins text across a space or a line break, so texts are encoded word by word
-and each task remembers the words it has met.
+and each task remembers the words it has met, within a bound on their bytes.
 """
 
 from __future__ import annotations
@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"  # how the vocabulary writes a space
 WORD = re.compile(r" *[^ \n]+|\n| +")
-LONGEST_PIECE = 64  # characters of text looked at for one piece; no piece of a vocabulary is longer
-REMEMBERED_WORDS = 700_000  # per worker; the memory is emptied when full
-REMEMBERED_PAIRS = 1_000_000
+REMEMBERED_BYTES = 56 << 20  # of words in one generation; a task keeps two, and drops the older one after a text that filled the newer
+ENTRY_BYTES = 200  # what Python adds to a remembered word and its ids
+REMEMBERED_PAIRS = 300_000  # about 40 MB; emptied when full
 LONGEST_REMEMBERED = 64
 OUTPUT_BYTES = 16 << 20  # text handed back to Spark at once
 
@@ -44,12 +44,14 @@ class PieceEncoder:
         size = self.processor.get_piece_size()
         self.begin, self.end = self.processor.bos_id(), self.processor.eos_id()
         self.pieces = [self.processor.id_to_piece(i) for i in range(size)]
-        if max(map(len, self.pieces)) > LONGEST_PIECE:
-            raise ValueError(f"a piece of this vocabulary is longer than {LONGEST_PIECE} characters")
         special = {i for i in range(size) if self.processor.is_control(i) or self.processor.is_unknown(i)}
         raw = {int(self.pieces[i][3:5], 16): i for i in range(size) if self.processor.is_byte(i)}
         self.byte_ids = [raw[b] for b in range(256)]
         self.ids = {p: i for i, p in enumerate(self.pieces) if i not in special and i not in raw.values()}
+        self.longest = max(map(len, self.ids))
+        joining = [p for p in self.ids if SPACE in p.lstrip(SPACE) or ("\n" in p and p != "\n")]
+        if joining:
+            raise ValueError(f"words are encoded one by one, but this vocabulary has pieces across words, such as {joining[0]!r}")
         self.scores = {p: self.processor.get_score(i) for p, i in self.ids.items()}
         self.surface = [p.replace(SPACE, " ").encode() for p in self.pieces]
         for byte, i in raw.items():
@@ -65,8 +67,14 @@ class PieceEncoder:
             for n in range(1, len(piece) + 1):
                 within = self.shorter[piece[:n]] = self.ids.get(piece[:n], within)
         self.automaton.make_automaton()
+        self.forget()
+
+    def forget(self) -> None:
+        """Empties the memory of words and pairs; Python workers outlive their tasks, and other jobs need the room."""
         self.pairs: dict[int, bool] = {}
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.held = 0
 
     def merged(self, text: str) -> list[str]:
         """The pieces left after joining the best-scored adjacent pair, leftmost first, until none can be joined."""
@@ -135,7 +143,7 @@ class PieceEncoder:
             if piece >= 0:
                 chosen.append(piece)
                 position = end
-                rest = text[position : position + LONGEST_PIECE]
+                rest = text[position : position + self.longest]
                 piece = shorter[rest[: longest(rest)]] if rest else -1
             else:
                 failed |= 1 << position
@@ -173,17 +181,18 @@ class PieceEncoder:
         return out
 
     def _remember(self, word: str) -> bytes:
-        ids = b"".join(i.to_bytes(4, "little") for i in self.encode_word(word.replace(" ", SPACE)))
-        if len(word) <= LONGEST_REMEMBERED:
-            if len(self.words) >= REMEMBERED_WORDS:
-                self.words.clear()
+        ids = self.older.get(word) or b"".join(i.to_bytes(4, "little") for i in self.encode_word(word.replace(" ", SPACE)))
+        if len(word) <= LONGEST_REMEMBERED and self.held < REMEMBERED_BYTES:
             self.words[word] = ids
+            self.held += len(word) + len(ids) + ENTRY_BYTES
         return ids
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers, with the begin and end ids around them."""
         parts = [self.begin.to_bytes(4, "little")]
         if text:
+            if self.held >= REMEMBERED_BYTES:
+                self.older, self.words, self.held = self.words, {}, 0
             known, remember = self.words.get, self._remember
             parts += [known(w) or remember(w) for w in WORD.findall(" " + text.replace(SPACE, " "))]
         parts.append(self.end.to_bytes(4, "little"))
@@ -222,17 +231,20 @@ def encode_texts(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model)
         schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary()), ("decoded", pa.string())])
-        for batch in batches:
-            keys, texts = batch.column(0), batch.column(1)
-            begin, size, ids, decoded = 0, 0, [], []
-            for i in range(batch.num_rows):
-                packed = encoder.encode(texts[i].as_py() or "")
-                ids.append(packed)
-                decoded.append(encoder.decode(packed))
-                size += len(packed)
-                if size >= OUTPUT_BYTES or i + 1 == batch.num_rows:
-                    yield pa.record_batch([keys[begin : i + 1], pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], schema=schema)
-                    begin, size, ids, decoded = i + 1, 0, [], []
+        try:
+            for batch in batches:
+                keys, texts = batch.column(0), batch.column(1)
+                begin, size, ids, decoded = 0, 0, [], []
+                for i in range(batch.num_rows):
+                    packed = encoder.encode(texts[i].as_py() or "")
+                    ids.append(packed)
+                    decoded.append(encoder.decode(packed))
+                    size += len(packed)
+                    if size >= OUTPUT_BYTES or i + 1 == batch.num_rows:
+                        yield pa.record_batch([keys[begin : i + 1], pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], schema=schema)
+                        begin, size, ids, decoded = i + 1, 0, [], []
+        finally:
+            encoder.forget()
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         encode, "doc_id long, ids binary, decoded string"

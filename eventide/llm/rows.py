@@ -23,3 +23,20 @@ def content_key(table: DataFrame) -> Column:
     """A hash of all columns: rows with one key are repeats, and any of them can stand for the others."""
     columns = [table[f"`{f.name}`"].cast("string") if "map<" in f.dataType.simpleString() else table[f"`{f.name}`"] for f in table.schema]
     return F.xxhash64(*columns, *(c.isNull() for c in columns))  # a hash of values alone passes over nulls
+
+
+LARGE_KEYS = 1000
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """Joins ``rows`` with ``groups``, which has one row for each ``key`` and the number of rows with it in ``size``.
+
+    All rows of a key would meet in one task. No more than a thousand keys can each hold over a
+    thousandth of all rows, so these groups are broadcast, and only rows of the others are shuffled.
+    ``size`` is left out of the result.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    large = F.col(size) * LARGE_KEYS > total
+    broadcast = F.broadcast(groups.where(large).drop(size))
+    others = rows.join(broadcast.select(key), key, "left_anti").join(groups.where(~large).drop(size), key)
+    return rows.join(broadcast, key).unionByName(others)

@@ -5,7 +5,10 @@ key characters a window slides along; the Shannon entropy inside it is kept up t
 the counts of the one character that enters and the one that leaves. A run is reported when
 some window passes the threshold of its character class, unless an allow-list pattern
 explains it. What a known format covers is taken out first, and the rest of its run is
-judged by itself. Everything is a column expression.
+judged by itself; so are ordinary words and numbers, of which paths and file names consist.
+
+Texts are scanned in pieces, cut where no secret can lie across, so the time for a long
+text grows with its length. Everything is a column expression.
 """
 
 from __future__ import annotations
@@ -45,8 +48,15 @@ ALLOWED = (
     r"(?i)example|placeholder|your[-_]|x{6}",
     r"(?i)abcdefgh|01234567",
 )
+# words and numbers between the separators of a run: lower-case or joined capitalised words, capitals, dates, versions
+WORDS = r"(?<![A-Za-z0-9+])(?:[A-Z]?[a-z]{1,18}(?:[A-Z][a-z]{1,18})*[0-9]{0,2}|[A-Z]{1,18}|[0-9]{1,14})(?![A-Za-z0-9+])"
 REMOVED = "[removed]"
 
+# a piece ends after a line, or at a space that no format allows inside a secret
+CUT = r"(?:\n|(?<![\x20:=])\x20(?![\x20:=])|\z)"
+PIECE = rf"(?s).{{1,4000}}{CUT}|.+?{CUT}"
+NO_SPANS = "array<struct<start:int,rank:int,end:int>>"
+
 
 def _pattern_spans(text: Column, pattern: str, kind: str, group: int = 0, least: int = 1) -> Column:
     """Spans (start, rank, end) of the pattern's matches, in code points; matches with a too short group are left out.
@@ -60,7 +70,7 @@ def _pattern_spans(text: Column, pattern: str, kind: str, group: int = 0, least:
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
     )
     rank = F.lit(KINDS.index(kind))
-    none = F.array().cast("array<struct<start:int,rank:int,end:int>>")
+    none = F.array().cast(NO_SPANS)
 
     def add(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["gap"])
@@ -119,18 +129,34 @@ def _entropy_spans(text: Column, found: Column, allowed: Sequence[str]) -> Colum
     """Spans of random-looking runs outside the ``found`` spans that no allow-list pattern matches."""
 
     def suspicious(span: Column) -> Column:
-        run = F.substring(text, span["start"] + 1, span["end"] - span["start"])
+        run = F.regexp_replace(F.substring(text, span["start"] + 1, span["end"] - span["start"]), WORDS, "")
         least = F.coalesce(*(F.when(run.rlike(shape), F.lit(bits)) for shape, bits in CLASSES.values()))
         stretch = F.coalesce(*(F.when(run.rlike(shape), F.regexp_extract(run, shape, 0)) for shape, _ in CLASSES.values()))
-        random = F.coalesce(peak_entropy(stretch) >= least, F.lit(False))
+        random = (F.length(F.regexp_replace(run, "[/_=-]+", "")) >= WINDOW) & F.coalesce(peak_entropy(stretch) >= least, F.lit(False))
         for pattern in allowed:
-            random = ~run.rlike(pattern) & random
+            random = ~F.substring(text, span["start"] + 1, span["end"] - span["start"]).rlike(pattern) & random
         return random
 
     candidates = F.transform(F.array(_without(text, found)), lambda rest: _pattern_spans(rest, CANDIDATE, "entropy"))
     return F.filter(F.element_at(candidates, 1), suspicious)
 
 
+def _scan_piece(text: Column, allowed: Sequence[str]) -> Column:
+    """Length, spans of known formats and all spans of one piece of text."""
+    known = F.array_sort(F.concat(*(_pattern_spans(text, pattern, kind, group, least) for kind, (pattern, group, least) in PATTERNS.items())))
+    both = F.transform(F.array(known), lambda k: F.struct(
+        F.length(text).alias("length"), k.alias("known"), F.array_sort(F.concat(k, _entropy_spans(text, k, allowed))).alias("all")
+    ))
+    return F.element_at(both, 1)
+
+
+def _scanned(docs: DataFrame, allowed: Sequence[str]) -> DataFrame:
+    """``docs`` with the text in ``pieces`` and the spans in each of them in ``scanned``."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    docs = docs.withColumn("pieces", F.regexp_extract_all(text, F.lit(PIECE), F.lit(0)))
+    return docs.withColumn("scanned", F.transform("pieces", lambda piece: _scan_piece(piece, allowed)))
+
+
 def scan_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED) -> DataFrame:
     """``docs`` with two more columns, ``pattern_spans`` and ``secret_spans``: arrays of (start, rank, end).
 
@@ -138,25 +164,41 @@ def scan_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED) -> DataFrame
     first holds matches of known formats, the second those and random-looking runs; both
     are in order of start, then rank. A null text has no spans. Every row is kept as it is.
     """
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    known = F.concat(*(_pattern_spans(text, pattern, kind, group, least) for kind, (pattern, group, least) in PATTERNS.items()))
-    docs = docs.withColumn("pattern_spans", F.array_sort(known))
-    return docs.withColumn("secret_spans", F.array_sort(F.concat("pattern_spans", _entropy_spans(text, F.col("pattern_spans"), allowed))))
+    ends = F.aggregate("scanned", F.array(F.lit(0)), lambda ends, piece: F.concat(ends, F.array(F.element_at(ends, -1) + piece["length"])))
+    docs = _scanned(docs, allowed).withColumn("starts", ends)
 
+    def placed(kind: str) -> Column:
+        def shift(piece: Column, start: Column) -> Column:
+            return F.transform(piece[kind], lambda s: F.struct((s["start"] + start).alias("start"), s["rank"].alias("rank"), (s["end"] + start).alias("end")))
 
-def remove_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by a marker; ``n_chars`` is the new length."""
-    spans = F.col("secret_spans")
+        pairs = F.arrays_zip(F.col("scanned").alias("piece"), F.slice("starts", 1, F.size("scanned")).alias("start"))
+        return F.flatten(F.transform(pairs, lambda p: shift(p["piece"], p["start"])))
+
+    return docs.withColumns({"pattern_spans": placed("known"), "secret_spans": placed("all")}).drop("pieces", "scanned", "starts")
+
+
+def _cleaned(text: Column, spans: Column) -> Column:
+    """One piece of text with a marker in place of each span, overlapping ones under the first one's marker."""
 
     def cut(state: Column, span: Column) -> Column:
-        before = F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"])
+        before = F.substring(text, state["at"] + 1, span["start"] - state["at"])
         return F.when(
             span["start"] >= state["at"], F.struct(span["end"].alias("at"), F.concat(state["out"], before, F.lit(REMOVED)).alias("out"))
         ).otherwise(F.struct(F.greatest(state["at"], span["end"]).alias("at"), state["out"].alias("out")))
 
-    rest = lambda state: F.concat(state["out"], F.substring(F.col("text"), state["at"] + 1, F.length("text")))
-    cleaned = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut, rest)
-    scanned = scan_secrets(packed(docs, text=F.col("text"))).withColumn("text", F.when(F.size(spans) > 0, cleaned).otherwise(F.col("text")))
+    rest = lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))
+    return F.when(F.size(spans) > 0, F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut, rest)).otherwise(text)
+
+
+def remove_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED) -> DataFrame:
+    """``docs`` with every secret in ``text`` replaced by a marker; ``n_chars`` is the new length.
+
+    Every row stays, repeated ones too. A null text stays null, an empty one empty.
+    """
+    scanned = _scanned(packed(docs, text=F.col("text")), allowed)
+    pairs = F.arrays_zip(F.col("pieces").alias("text"), F.col("scanned.all").alias("spans"))
+    cleaned = F.array_join(F.transform(pairs, lambda p: _cleaned(p["text"], p["spans"])), "")
+    scanned = scanned.withColumn("text", F.when(F.col("text").isNotNull(), cleaned))
     return unpacked(scanned, docs.columns, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
 

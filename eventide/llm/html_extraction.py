@@ -53,12 +53,15 @@ NOTICE_NAMES = frozenset(
     "ad ads advert advertisement advertising alert banner consent cookie cookies gdpr modal newsletter notice popup promo promoted signup"
     " sponsor sponsored subscribe".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+COUNTS = frozenset("count counter open closed".split())  # comment-count or comments-open tell nothing about the text inside
 COMMENT_NAMES = frozenset("comment comments discussion disqus replies reply respond".split())
 
 # prices in hundredths: positive speaks for content
 INSIDE_CONTENT, ANYWHERE = 400, -150
 INSIDE_OTHER, INSIDE_NOTICE, OUTSIDE = -640, -680, -900  # an article ends the first two, a content name only the first
-PER_WORD, MOST_FOR_WORDS, SENTENCE, ALL_LINKS = 12, 500, 80, -500
+PER_WORD, MOST_FOR_WORDS, SENTENCE = 12, 500, 80
+ALL_LINKS, LINKS_INSIDE_CONTENT = -500, -250  # an article's references are links as well
 NEIGHBOURS, SAME_PARENT = 160, 60
 LEVELS = 16  # elements around a block, innermost first, that tell how close two blocks are
 
@@ -66,10 +69,24 @@ LEVELS = 16  # elements around a block, innermost first, that tell how close two
 class Block:
     """A stretch of text between block tags."""
 
-    __slots__ = ("text", "place", "path", "linked")
+    __slots__ = ("text", "place", "path", "linked", "heading")
 
-    def __init__(self, text: str, place: int, path: tuple[int, ...], linked: float):
-        self.text, self.place, self.path, self.linked = text, place, path, linked  # path: elements around, innermost first
+    def __init__(self, text: str, place: int, path: tuple[int, ...], linked: float, heading: bool):
+        self.text, self.place, self.path, self.linked, self.heading = text, place, path, linked, heading  # path: elements around, innermost first
+
+
+def _name_words(more: str) -> set[str]:
+    """The telling words of an element's names. Of ``social-article`` that is the last one, of ``main-menu`` what isn't content."""
+    words: set[str] = set()
+    for name in " ".join(NAMES.findall(more)).strip("\"' ").split():
+        found = [w.lower() for w in NAME_WORD.findall(name)]
+        if found and found[-1] not in COUNTS:
+            against = COMMENT_NAMES | NOTICE_NAMES
+            if found[-1] in CONTENT_NAMES and against.isdisjoint(found):
+                words.add(found[-1])
+            else:
+                words.update(found if (against | OTHER_NAMES).isdisjoint(found) else set(found) - CONTENT_NAMES)
+    return words
 
 
 def _place(tag: str, more: str, parent: str, around: int) -> int:
@@ -80,11 +97,13 @@ def _place(tag: str, more: str, parent: str, around: int) -> int:
     """
     if around == OUTSIDE:
         return OUTSIDE
-    words = {w.lower() for names in NAMES.findall(more) for w in NAME_WORD.findall(names)} if more else set()
+    words = _name_words(more) if more else set()
     if tag in CONTENT_TAGS:
         return INSIDE_CONTENT if {"comment", "comments", "reply"}.isdisjoint(words) else OUTSIDE
     if around == INSIDE_CONTENT:
         words.discard("header")  # an article's own header holds its headline
+    if not CONTENT_NAMES.isdisjoint(words):
+        words -= OTHER_NAMES
     if words and tag not in ("body", "html"):
         for names, price in ((COMMENT_NAMES, OUTSIDE), (NOTICE_NAMES, INSIDE_NOTICE), (OTHER_NAMES, INSIDE_OTHER)):
             if not names.isdisjoint(words):
@@ -128,7 +147,7 @@ def text_blocks(page: str) -> list[Block]:
             if text:
                 linked = sum(len(p) for p, link in parts if link) / sum(len(p) for p, _ in parts)
                 around = (s[2] for s in reversed(stack) if s[0] in BREAKS)
-                blocks.append(Block(text, stack[-1][1], tuple(itertools.islice(around, LEVELS)), linked))
+                blocks.append(Block(text, stack[-1][1], tuple(itertools.islice(around, LEVELS)), linked, any(opened[h] for h in HEADINGS)))
             parts.clear()
 
     def leave(index: int) -> None:
@@ -180,7 +199,9 @@ def steps_between(one: tuple[int, ...], other: tuple[int, ...]) -> int:
 def block_price(block: Block) -> int:
     """How much dearer it is to call the block boilerplate than content."""
     words = block.text.count(" ") + 1
-    price = block.place + min(MOST_FOR_WORDS, PER_WORD * words) + round(ALL_LINKS * block.linked)
+    price = block.place + min(MOST_FOR_WORDS, PER_WORD * words)
+    if not (block.heading and block.place == INSIDE_CONTENT):  # headlines often link to their article
+        price += round((LINKS_INSIDE_CONTENT if block.place == INSIDE_CONTENT else ALL_LINKS) * block.linked)
     return price + SENTENCE * block.text.endswith((".", "!", "?", "…", "。", '."', ".”"))
 
 

@@ -57,6 +57,17 @@ def test_main_text_leaves_boilerplate_out():
     ]
 
 
+def test_linked_headlines_references_and_telling_names():
+    text = "The boats came home late in the evening, and the harbour was quiet again."
+    assert html_extraction.main_text(f"<article><h1><a href=x>Boats come home</a></h1><p>{text}</p></article>") == f"Boats come home\n{text}"
+    sources = "<ul><li><a href=a>Harbour log of the year</a></li><li><a href=b>Weather report</a></li></ul>"
+    assert html_extraction.main_text(f"<article><p>{text}</p>{sources}</article>") == f"{text}\nHarbour log of the year\nWeather report"
+    for name in ("post comment-count-3", "social-article", "entry comments-open", "article share"):
+        assert html_extraction.main_text(f'<div class="{name}"><p>{text}</p></div>') == text
+    for name in ("comments-area", "main-menu", "article-sidebar", "comment-content", "post-ad"):
+        assert html_extraction.main_text(f'<div class="{name}"><p>Log in here</p></div><article><p>{text}</p></article>') == text
+
+
 def test_articles_inside_named_wrappers_and_forms_are_kept():
     text = "The boats left the harbour early and came home late in the evening."
     article = f"<article><header class='entry-header'><h1>Boats</h1></header><p>{text}</p><p>{text}</p></article>"

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import functools
 import heapq
+import itertools
 import os
 import re
 from collections.abc import Iterator
@@ -28,6 +29,7 @@ SPACE = "▁"  # how the vocabulary writes a space
 WORD = re.compile(r" *[^ \n]+|\n| +")
 REMEMBERED_BYTES = 56 << 20  # of words in one generation; a task keeps two, and drops the older one after a text that filled the newer
 ENTRY_BYTES = 200  # what Python adds to a remembered word and its ids
+KEPT_WORDS = 50_000  # between tasks, about 12 MB
 REMEMBERED_PAIRS = 300_000  # about 40 MB; emptied when full
 LONGEST_REMEMBERED = 64
 OUTPUT_BYTES = 16 << 20  # text handed back to Spark at once
@@ -48,6 +50,8 @@ class PieceEncoder:
         raw = {int(self.pieces[i][3:5], 16): i for i in range(size) if self.processor.is_byte(i)}
         self.byte_ids = [raw[b] for b in range(256)]
         self.ids = {p: i for i, p in enumerate(self.pieces) if i not in special and i not in raw.values()}
+        self.characters = frozenset(p for p in self.ids if len(p) == 1)
+        self.packed = [i.to_bytes(4, "little") for i in range(size)]
         self.longest = max(map(len, self.ids))
         joining = [p for p in self.ids if SPACE in p.lstrip(SPACE) or ("\n" in p and p != "\n")]
         if joining:
@@ -67,15 +71,20 @@ class PieceEncoder:
             for n in range(1, len(piece) + 1):
                 within = self.shorter[piece[:n]] = self.ids.get(piece[:n], within)
         self.automaton.make_automaton()
-        self.forget()
-
-    def forget(self) -> None:
-        """Empties the memory of words and pairs; Python workers outlive their tasks, and other jobs need the room."""
         self.pairs: dict[int, bool] = {}
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.held = 0
 
+    def settle(self) -> None:
+        """Forgets most words: Python workers outlive their tasks, and other jobs need the room.
+
+        The words met first stay for the next task, since frequent ones are among them.
+        """
+        kept = itertools.islice((self.older or self.words).items(), KEPT_WORDS)
+        self.words, self.older = dict(kept), {}
+        self.held = sum(len(w) + len(ids) + ENTRY_BYTES for w, ids in self.words.items())
+
     def merged(self, text: str) -> list[str]:
         """The pieces left after joining the best-scored adjacent pair, leftmost first, until none can be joined."""
         parts, scores = list(text), self.scores
@@ -128,17 +137,21 @@ class PieceEncoder:
             known = self.pairs[pair] = self.merged(a + b) == [a, b]
         return known
 
-    def _step_back(self, text: str) -> list[int]:
-        """Encodes characters that the vocabulary all has, trying shorter pieces where the longest does not fit."""
-        pieces, shorter, longest = self.pieces, self.shorter, self.automaton.longest_prefix
-        chosen: list[int] = []
-        position, size, failed = 0, len(text), 0
-        piece = shorter[text[: longest(text)]]
+    def _step_back(self, text: str, chosen: list[int], piece: int) -> list[int]:
+        """Goes on after the pieces ``chosen``, which cannot be followed by ``piece``, and tries shorter ones.
+
+        The vocabulary has all characters of ``text``.
+        """
+        pieces, shorter, longest, pairs = self.pieces, self.shorter, self.automaton.longest_prefix, self.pairs
+        position, size, failed = sum(len(pieces[p]) for p in chosen), len(text), 0
+        piece = shorter.get(pieces[piece][:-1], -1)
         while position < size:
             while piece >= 0:
                 end = position + len(pieces[piece])
-                if not failed >> end & 1 and (not chosen or self.compatible(chosen[-1], piece)):
-                    break
+                if not failed >> end & 1:
+                    fits = pairs.get(chosen[-1] << 32 | piece) if chosen else True
+                    if fits or fits is None and self.compatible(chosen[-1], piece):
+                        break
                 piece = shorter.get(pieces[piece][:-1], -1)
             if piece >= 0:
                 chosen.append(piece)
@@ -155,9 +168,11 @@ class PieceEncoder:
     def _covered(self, text: str) -> list[int]:
         """The longest matches from left to right where every pair of them is compatible, else by stepping back."""
         chosen = [piece for _, piece in self.automaton.iter_long(text)]
-        for left, right in zip(chosen, chosen[1:], strict=False):
-            if not self.compatible(left, right):
-                return self._step_back(text)
+        pairs = self.pairs
+        for i, (left, right) in enumerate(itertools.pairwise(chosen), 1):
+            fits = pairs.get(left << 32 | right)
+            if fits is False or fits is None and not self.compatible(left, right):
+                return self._step_back(text, chosen[:i], right)
         return chosen
 
     def encode_word(self, word: str) -> list[int]:
@@ -167,7 +182,7 @@ class PieceEncoder:
             for p in self.merged(word):
                 out += [self.ids[p]] if p in self.ids else [self.byte_ids[b] for b in p.encode()]
             return out
-        if self.ids.keys() >= set(word):
+        if self.characters.issuperset(word):
             return self._covered(word)
         out, begin = [], 0
         for i, char in enumerate(word):
@@ -181,7 +196,7 @@ class PieceEncoder:
         return out
 
     def _remember(self, word: str) -> bytes:
-        ids = self.older.get(word) or b"".join(i.to_bytes(4, "little") for i in self.encode_word(word.replace(" ", SPACE)))
+        ids = self.older.get(word) or b"".join(map(self.packed.__getitem__, self.encode_word(word.replace(" ", SPACE))))
         if len(word) <= LONGEST_REMEMBERED and self.held < REMEMBERED_BYTES:
             self.words[word] = ids
             self.held += len(word) + len(ids) + ENTRY_BYTES
@@ -244,7 +259,7 @@ def encode_texts(docs: DataFrame, model_path: str | None = None) -> DataFrame:
                         yield pa.record_batch([keys[begin : i + 1], pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], schema=schema)
                         begin, size, ids, decoded = i + 1, 0, [], []
         finally:
-            encoder.forget()
+            encoder.settle()
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         encode, "doc_id long, ids binary, decoded string"

@@ -1,21 +1,18 @@
 """Streaming as-of enrichment of trades with customer record versions.
 
-Trades and versions arrive as one stream in arrival order. The joint watermark
-before a row is the smaller of the two inputs' largest event times among earlier
-arrivals (no allowed disorder); a trade at or before it is late and goes to a
-side output, versions are never dropped. Each micro-batch:
-
-1. computes every row's joint watermark (two blockwise prefix maxima, seeded
-   with the maxima of earlier batches) and lands accepted rows in a history;
-2. releases the trades the joint watermark has now passed, answered with the
-   newest version at or before each trade (highest ``seq`` on ties);
-3. re-answers already released trades of customers that received a version at
-   or before a released time, so versions that arrive late still count;
-4. commits the answers once per batch id.
-
-The result view keeps each trade's newest answer. Only trades between the
-previous and the new watermark, and those a late version reaches, are answered
-in a batch; versions are looked up for the customers concerned only.
+Trades and versions arrive as one stream in arrival order. The joint watermark is the smaller
+of the two inputs' largest event times so far (no allowed disorder). A trade at or before the
+watermark that stood before it arrived is late and goes to a side output; versions are never
+dropped. A trade is released by the first row that brings the watermark to its time. It then
+takes the newest version at or before its time that has arrived, and nothing changes it later.
+
+Every version therefore has a time from which trades can see it: its own, or, if it came late,
+just after the watermark it found, since trades up to there had been released. In the order of
+these times each trade's answer is a running maximum of the versions before it. This doesn't
+depend on how the stream is cut into batches.
+
+Between batches only two things are kept: rows that the watermark has not reached, and for each
+customer the one version that later trades can still take (see :mod:`eventide.streaming.snapshots`).
 """
 
 from __future__ import annotations
@@ -23,15 +20,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.basics import distinct_deliveries
 from eventide.operators.scan import Running, range_block, running
-from eventide.plans.trades import event_time_join
+from eventide.streaming.gate import first_deliveries
 from eventide.streaming.jobs import StreamJob, _trigger
-from eventide.streaming.storage import END_OF_STREAM_SEQ, batch_dir, exists, read_batches, write_batch_once
+from eventide.streaming.snapshots import SnapshotTable
+from eventide.streaming.storage import END_OF_STREAM_SEQ, batch_dir, exists, write_batch_once
 
 TAGGED_SCHEMA = (
     "kind STRING, event_time TIMESTAMP, customer_id BIGINT, trade_info STRING, customer_info STRING, seq BIGINT"
 )
+VERSION_SCHEMA = "customer_id BIGINT, version STRUCT<version_time: TIMESTAMP, version_seq: BIGINT, customer_info: STRING>"
 ANSWER_SCHEMA = (
     "seq BIGINT, event_time TIMESTAMP, customer_id BIGINT, trade_info STRING, version_time TIMESTAMP, "
     "customer_info STRING, version_seq BIGINT"
@@ -52,81 +50,61 @@ class AsOfEnrichment:
 
     def __init__(self, root: str) -> None:
         self.root = root
+        self.newest = SnapshotTable(self.path("versions"), ["customer_id"], VERSION_SCHEMA)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _carry(self, spark: SparkSession, batch_id: int):
-        """Largest trade and version times of all earlier batches (running maxima per batch)."""
-        if batch_id > 0 and exists(spark, batch_dir(self.path("marks"), batch_id - 1)):
-            row = spark.read.parquet(batch_dir(self.path("marks"), batch_id - 1)).first()
-        else:
-            marks = read_batches(spark, self.path("marks"), "max_trade BIGINT, max_version BIGINT")
-            row = marks.filter(F.col("batch") < batch_id).agg(
-                F.max("max_trade").alias("max_trade"), F.max("max_version").alias("max_version")
-            ).first()
-        return (None, None) if row is None else (row["max_trade"], row["max_version"])
+    def _previous(self, spark: SparkSession, name: str, batch_id: int, schema: str) -> DataFrame:
+        """What the batch before wrote under ``name``; nothing for the first batch."""
+        path = batch_dir(self.path(name), batch_id - 1)
+        return spark.read.schema(schema).parquet(path) if batch_id and exists(spark, path) else spark.createDataFrame([], schema)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = distinct_deliveries(batch).cache()
+        rows = first_deliveries(batch, self.path("seen"), batch_id).cache()
         try:
-            self._step(spark, rows, batch_id)
+            self._step(rows, batch_id)
         finally:
             rows.unpersist()
 
-    def _step(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> None:
-        carry_t, carry_v = self._carry(spark, batch_id)
-        us = F.unix_micros("event_time")
-        is_trade = F.col("kind") == "trade"
-        marked = running(
-            rows, [], ["seq"], range_block(rows, "seq"),
-            [
-                Running("_max_t", "max", F.when(is_trade, us), inclusive=False),
-                Running("_max_v", "max", F.when(~is_trade, us), inclusive=False),
-            ],
-        )
-        seen_t = F.greatest(F.col("_max_t"), F.lit(carry_t).cast("long"))
-        seen_v = F.greatest(F.col("_max_v"), F.lit(carry_v).cast("long"))
-        joint = F.when(seen_t.isNotNull() & seen_v.isNotNull(), F.least(seen_t, seen_v))
-        flagged = marked.withColumn("_late", is_trade & joint.isNotNull() & (us <= joint)).cache()
-        write_batch_once(flagged.filter("_late").select(*rows.columns), self.path("late"), batch_id)
-        write_batch_once(flagged.filter(~F.col("_late")).select(*rows.columns), self.path("history"), batch_id)
-        seen = rows.agg(
-            F.max(F.when(is_trade, us)).alias("t"), F.max(F.when(~is_trade, us)).alias("v")
-        ).first()
-        now_t = max((v for v in (carry_t, seen["t"]) if v is not None), default=None)
-        now_v = max((v for v in (carry_v, seen["v"]) if v is not None), default=None)
-        flagged.unpersist()
-        before = (carry_t, carry_v)
-        w_now = None if now_t is None or now_v is None else min(now_t, now_v)
-        w_before = None if before[0] is None or before[1] is None else min(before[0], before[1])
-        marks = spark.createDataFrame([(now_t, now_v)], "max_trade BIGINT, max_version BIGINT")
-        if w_now is None:
-            write_batch_once(marks, self.path("marks"), batch_id)
-            return
-        history = read_batches(spark, self.path("history"), TAGGED_SCHEMA).filter(F.col("batch") <= batch_id)
-        trades = history.filter(F.col("kind") == "trade").drop("batch")
-        versions = history.filter(F.col("kind") == "version").drop("batch")
-        released_now = us <= F.lit(w_now)
-        fresh = released_now if w_before is None else released_now & (us > F.lit(w_before))
-        to_answer = trades.filter(fresh)
-        if w_before is not None:
-            late_versions = history.filter(
-                (F.col("batch") == batch_id) & (F.col("kind") == "version") & (us <= F.lit(w_before))
-            ).groupBy("customer_id").agg(F.min("event_time").alias("_from"))
-            reached = trades.join(late_versions, "customer_id").filter(
-                (F.col("event_time") >= F.col("_from")) & (us <= F.lit(w_before))
-            ).drop("_from")
-            to_answer = to_answer.unionByName(reached)
-        customers = to_answer.select("customer_id").distinct()
-        refs = versions.join(customers, "customer_id", "left_semi")
-        answers = event_time_join(
-            to_answer.select("event_time", "customer_id", "trade_info", "seq"),
-            refs.select("event_time", "customer_id", "customer_info", "seq"),
-        )
-        write_batch_once(answers.filter(F.col("seq") != F.lit(END_OF_STREAM_SEQ)), self.path("answers"), batch_id)
-        write_batch_once(marks, self.path("marks"), batch_id)
+    def _step(self, rows: DataFrame, batch_id: int) -> None:
+        spark = rows.sparkSession
+        marks = self._previous(spark, "marks", batch_id, "trade BIGINT, version BIGINT").first() or (None, None)
+        time, is_trade = F.unix_micros("event_time"), F.col("kind") == "trade"
+        marked = running(rows, [], ["seq"], range_block(rows, "seq"), [
+            Running("_trade", "max", F.when(is_trade, time), inclusive=False), Running("_version", "max", F.when(~is_trade, time), inclusive=False),
+        ])
+        largest = [F.greatest(F.col(c), F.lit(m).cast("long")) for c, m in zip(("_trade", "_version"), marks, strict=True)]
+        reached = F.when(largest[0].isNotNull() & largest[1].isNotNull(), F.least(*largest))
+        marked = marked.withColumn("reached", reached).withColumn("late", F.coalesce(is_trade & (time <= F.col("reached")), F.lit(False))).cache()
+        write_batch_once(marked.where("late").select(rows.columns), self.path("late"), batch_id)
+
+        seen = rows.agg(F.max(F.when(is_trade, time)), F.max(F.when(~is_trade, time))).first()
+        now = [max((v for v in pair if v is not None), default=None) for pair in zip(marks, seen, strict=True)]
+        since, until = (None if None in pair else min(pair) for pair in (tuple(marks), tuple(now)))
+        visible = F.when(is_trade, time).otherwise(F.greatest(time, F.col("reached") + 1))
+        kept = marked.where("not late").select(*rows.columns, visible.alias("visible"))
+        kept = kept.unionByName(self._previous(spark, "waiting", batch_id, f"{TAGGED_SCHEMA}, visible BIGINT"))
+        released = F.lit(False) if until is None else F.col("visible") <= until
+        write_batch_once(kept.where(~released), self.path("waiting"), batch_id)
+        self._answer(kept.where(released), since, batch_id)
+        write_batch_once(rows.select("seq"), self.path("seen"), batch_id)
+        write_batch_once(spark.createDataFrame([tuple(now)], "trade BIGINT, version BIGINT"), self.path("marks"), batch_id)
+        marked.unpersist()
+
+    def _answer(self, released: DataFrame, since: int | None, batch_id: int) -> None:
+        """Writes the answers of the released trades and, for their customers, the version that comes next into question."""
+        own = F.struct(F.col("event_time").alias("version_time"), F.col("seq").alias("version_seq"), "customer_info")
+        released = released.withColumn("version", F.when(F.col("kind") == "version", own)).cache()
+        known = self.newest.before(released.sparkSession, batch_id).join(released.select("customer_id").distinct(), "customer_id", "left_semi")
+        earlier = known.select("customer_id", "version", F.lit("version").alias("kind"), F.lit(since or 0).cast("long").alias("visible"))
+        every = released.unionByName(earlier, allowMissingColumns=True).withColumn("is_trade", F.col("kind") == "trade")
+        found = running(every, ["customer_id"], ["visible", "is_trade", "seq"], range_block(every, "visible"), [Running("found", "max", F.col("version"))])
+        answers = found.where(F.col("is_trade") & (F.col("seq") < END_OF_STREAM_SEQ - 1))
+        write_batch_once(answers.select("seq", "event_time", "customer_id", "trade_info", "found.version_time", "found.customer_info", "found.version_seq"),
+                         self.path("answers"), batch_id)
+        self.newest.write(every.where("version is not null").groupBy("customer_id").agg(F.max("version").alias("version")), batch_id)
+        released.unpersist()
 
 
 def start_event_time_join_stream(spark: SparkSession, tagged: DataFrame, root: str, trigger: dict | None = None) -> StreamJob:
@@ -137,4 +115,4 @@ def start_event_time_join_stream(spark: SparkSession, tagged: DataFrame, root: s
         w = tagged.writeStream.foreachBatch(step).option("checkpointLocation", f"{root}/checkpoints/asof")
         return _trigger(w, trigger).start()
 
-    return StreamJob(spark, [start], step.path("answers"), ANSWER_SCHEMA, latest_by=["seq"])
+    return StreamJob(spark, [start], step.path("answers"), ANSWER_SCHEMA)

@@ -306,28 +306,34 @@ def nearest_taxi_expiring(
 # --- shape rules ------------------------------------------------------------------------------
 
 
-def rule_pair_matches(items: DataFrame, rules: DataFrame) -> DataFrame:
-    """For each rule (a, b) and colour, every a-item paired with the first later b-item.
-
-    All a-items waiting when a b arrives pair with it; with a = b each item pairs
-    with the next one. Shapes compare exactly. The next b is a reverse running
-    value per (rule, colour), computed blockwise on ``seq``.
-    """
+def items_by_rule(items: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each item once for every rule that names its shape, as its first shape, its second, or both."""
     r = rules.select(
-        "rule_id", F.col("first_shape").alias("_a"), F.col("second_shape").alias("_b"),
-        F.explode(F.array_distinct(F.array("first_shape", "second_shape"))).alias("shape"),
+        "rule_id", "first_shape", "second_shape", F.explode(F.array_distinct(F.array("first_shape", "second_shape"))).alias("shape"),
     )
-    tagged = items.join(r, "shape").select(
+    return items.join(r, "shape").select(
         "rule_id", "color", "item_id", "seq",
-        (F.col("shape") == F.col("_a")).alias("_is_a"), (F.col("shape") == F.col("_b")).alias("_is_b"),
+        (F.col("shape") == F.col("first_shape")).alias("is_first"), (F.col("shape") == F.col("second_shape")).alias("is_second"),
     )
-    nxt = running(
+
+
+def with_next_partner(tagged: DataFrame) -> DataFrame:
+    """Adds ``partner``, the next item of the rule's second shape and the same colour: a reverse running value, computed blockwise on ``seq``."""
+    return running(
         tagged, ["rule_id", "color"], ["seq"], range_block(tagged, "seq"),
-        [Running("_next_b", "last", F.when(F.col("_is_b"), F.col("item_id")), inclusive=False)],
+        [Running("partner", "last", F.when(F.col("is_second"), F.col("item_id")), inclusive=False)],
         reverse=True,
     )
-    return nxt.filter(F.col("_is_a") & F.col("_next_b").isNotNull()).select(
-        "rule_id", "color", F.col("item_id").alias("first_item_id"), F.col("_next_b").alias("second_item_id")
+
+
+def rule_pair_matches(items: DataFrame, rules: DataFrame) -> DataFrame:
+    """For each rule (a, b) and colour, every a-item paired with the first later b-item.
+
+    All a-items waiting when a b arrives pair with it; with a = b each item pairs
+    with the next one. Shapes compare exactly.
+    """
+    return with_next_partner(items_by_rule(items, rules)).filter("is_first and partner is not null").select(
+        "rule_id", "color", F.col("item_id").alias("first_item_id"), F.col("partner").alias("second_item_id")
     )
 
 

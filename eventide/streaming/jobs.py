@@ -220,6 +220,27 @@ def start_driving_sessions_stream(spark: SparkSession, cars: DataFrame, root: st
     )
 
 
+def start_user_event_counts_stream(spark: SparkSession, events: DataFrame, root: str, trigger: dict | None = None) -> StreamJob:
+    """Events per user in one-second windows, each emitted once, when it closes.
+
+    An event is late when its window had closed before it arrived (no allowed disorder);
+    late events go to the gate's side output.
+    """
+    def window_end():
+        return plus_seconds(window_start("event_time", 1), 1)
+
+    gate = ArrivalGate(f"{root}/gate", lambda: F.col("event_time"), 0.0, is_late=lambda marked: F.col("watermark").isNotNull() & (window_end() <= F.col("watermark")))
+    accepted = _accepted(spark, gate, SCHEMAS["user_events"]).withWatermark("event_time", "0 seconds")
+    counts = accepted.groupBy(F.window("event_time", "1 second").alias("w"), "user_id").agg(F.count(F.lit(1)).alias("count"), F.max("seq").alias("seq"))
+    out = f"{root}/output"
+    return StreamJob(
+        spark,
+        [_gate_stage(events, gate, root, trigger),
+         _output_stage(counts.select(F.col("w.end").alias("window_end"), "user_id", "count", "seq"), BatchSink(out), root, "append", trigger)],
+        out, "window_end TIMESTAMP, user_id STRING, count BIGINT, seq BIGINT",
+    )
+
+
 # --- joins --------------------------------------------------------------------------------------
 
 

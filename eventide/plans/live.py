@@ -17,12 +17,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions import sql_text as q
-from pyspark.sql import types as T
-
 from eventide.functions import geo
 from eventide.functions.times import millis_between, ride_event_time, whole_minutes
 from eventide.operators.basics import arrival_watermark, distinct_deliveries, latest_per_key
-from eventide.operators.broadcast import broadcast_limit, control_join, fits_broadcast
+from eventide.operators.broadcast import broadcast_limit, control_join
+from eventide.operators.nearest import nearest_later
 from eventide.operators.scan import Running, range_block, running
 from eventide.plans.rides import newest_first_priority
 from eventide.sources.tables import read_table
@@ -143,123 +142,78 @@ def predicate_echo(ride_queries: DataFrame) -> DataFrame:
 # --- nearest taxi --------------------------------------------------------------------------
 
 
-def _end_rows(rides: DataFrame) -> DataFrame:
-    return distinct_deliveries(rides.filter(~F.col("is_start"))).select(
-        F.col("seq").alias("end_seq"), "taxi_id", "ride_id", "end_lon", "end_lat", "end_time"
-    )
-
-
-def _queries(location_queries: DataFrame) -> DataFrame:
+def location_points(location_queries: DataFrame) -> DataFrame:
     return location_queries.select(
         "query_id", F.col("seq").alias("q_seq"), F.col("event_time").alias("q_time"),
         F.col("longitude").alias("q_lon"), F.col("latitude").alias("q_lat"),
     )
 
 
-NEAREST_SCHEMA = "query_id BIGINT, taxi_id BIGINT, ride_id BIGINT, end_seq BIGINT, km DOUBLE"
-# Queries measured at once against one Arrow batch of ENDs: bounds the distance matrix.
-QUERY_CHUNK = 1024
-
-
-def _nearest_per_batch(queries: pd.DataFrame, chunk: int):
-    """Builds the per-batch step: each batch's best END per query (a closure shipped by value)."""
-    q_id = queries["query_id"].to_numpy(np.int64)
-    q_seq = queries["q_seq"].to_numpy(np.int64)
-    q_lon = queries["q_lon"].to_numpy(np.float32)
-    q_lat = queries["q_lat"].to_numpy(np.float32)
-
-    def best(batches):
-        for pdf in batches:
-            if pdf.empty or q_id.size == 0:
-                continue
-            e_seq = pdf["end_seq"].to_numpy(np.int64)
-            e_lon = pdf["end_lon"].to_numpy(np.float32)
-            e_lat = pdf["end_lat"].to_numpy(np.float32)
-            scale = np.cos(e_lat.astype(np.float64))
-            out = []
-            for lo in range(0, q_id.size, chunk):
-                sl = slice(lo, lo + chunk)
-                dlat = (q_lat[sl, None] - e_lat[None, :]).astype(np.float64)
-                dlon = (q_lon[sl, None] - e_lon[None, :]).astype(np.float64) * scale[None, :]
-                km = 110.25 * np.sqrt(dlat * dlat + dlon * dlon)
-                km[e_seq[None, :] <= q_seq[sl, None]] = np.inf
-                # Least km, then lowest seq: order the ENDs by seq once, take the first minimum.
-                order = np.argsort(e_seq, kind="stable")
-                pick = order[np.argmin(km[:, order], axis=1)]
-                rows = np.arange(pick.size)
-                ok = np.isfinite(km[rows, pick])
-                out.append(pd.DataFrame({
-                    "query_id": q_id[sl][ok],
-                    "taxi_id": pdf["taxi_id"].to_numpy()[pick[ok]],
-                    "ride_id": pdf["ride_id"].to_numpy()[pick[ok]],
-                    "end_seq": e_seq[pick[ok]],
-                    "km": km[rows[ok], pick[ok]],
-                }))
-            if out:
-                yield pd.concat(out, ignore_index=True)
-
-    return best
-
-
-def nearest_taxi(rides: DataFrame, location_queries: DataFrame, chunk: int = QUERY_CHUNK) -> DataFrame:
-    """Per location query, the END nearest to it among ENDs arriving after it; ties to lowest seq.
-
-    Every END is measured against every earlier query. The query table is a
-    control table: after a size check it is shipped to every task, and each
-    Arrow batch of ENDs is reduced with numpy to its best END per query, so only
-    that many rows per batch reach the final ``min_by``; the ENDs are never
-    paired up row by row. Beyond the size bound the pairs are formed by a
-    fragment-and-replicate join instead.
-    """
-    ends = _end_rows(rides)
-    queries = _queries(location_queries)
-    if not fits_broadcast(queries):
-        pairs = control_join(ends, queries, F.col("end_seq") > F.col("q_seq"))
-        partial = pairs.select(
-            "query_id", "taxi_id", "ride_id", "end_seq", geo.planar_km("q_lon", "q_lat", "end_lon", "end_lat").alias("km")
-        )
-    else:
-        local = queries.select("query_id", "q_seq", "q_lon", "q_lat").toPandas()
-        partial = ends.select("end_seq", "taxi_id", "ride_id", "end_lon", "end_lat").mapInPandas(
-            _nearest_per_batch(local, chunk), NEAREST_SCHEMA
-        )
-    best = partial.groupBy("query_id").agg(
-        F.min_by(F.struct("taxi_id", "ride_id", "end_seq", "km"), F.struct("km", "end_seq")).alias("b")
-    )
-    return best.select("query_id", "b.taxi_id", "b.ride_id", "b.end_seq", "b.km")
+def nearest_taxi(rides: DataFrame, location_queries: DataFrame) -> DataFrame:
+    """Per location query, the END nearest to it among ENDs arriving after it; ties to lowest seq."""
+    ends = rides.filter(~F.col("is_start")).select(F.col("seq").alias("end_seq"), "taxi_id", "ride_id", "end_lon", "end_lat")
+    return nearest_later(ends, location_points(location_queries)).select("query_id", "taxi_id", "ride_id", "end_seq", "km")
 
 
 QUERY_TTL_SECONDS = 15 * 60
 BEST_TTL_SECONDS = 8 * 60 * 60
 
-IMPROVEMENT_SCHEMA = T.StructType([
-    T.StructField("query_id", T.LongType()),
-    T.StructField("end_seq", T.LongType()),
-    T.StructField("taxi_id", T.LongType()),
-    T.StructField("ride_id", T.LongType()),
-    T.StructField("km", T.FloatType()),
-])
+IMPROVEMENTS = "query_id BIGINT, end_seq BIGINT, taxi_id BIGINT, ride_id BIGINT, km FLOAT, end_us BIGINT"
+REGISTERED = "query_id BIGINT, q_seq BIGINT, q_time TIMESTAMP, q_lon FLOAT, q_lat FLOAT, best_km FLOAT, best_until BIGINT"
 
 
 def _improvements(best_ttl_us: int):
     """Builds the step over rows in order of (query, end_seq); it holds one best answer, also across batches."""
 
     def step(batches):
-        query = best_km = best_expiry = None
+        query = best_km = best_until = None
         for pdf in batches:
             keep = []
-            for query_id, km, end_us, wm in zip(*(pdf[c].to_numpy() for c in ("query_id", "km", "end_us", "wm_us"))):
-                if query_id != query or (best_expiry is not None and not pd.isna(wm) and best_expiry <= wm):
-                    query, best_km, best_expiry = query_id, None, None
+            columns = ("query_id", "km", "end_us", "wm_us", "best_km", "best_until")
+            for query_id, km, end_us, wm, known_km, known_until in zip(*(pdf[c].to_numpy() for c in columns)):
+                if query_id != query:
+                    query, best_km, best_until = query_id, *((None, None) if pd.isna(known_km) else (known_km, int(known_until)))
+                if best_until is not None and not pd.isna(wm) and best_until <= wm:
+                    best_km = best_until = None
                 better = best_km is None or km < best_km
                 if better:
-                    best_km, best_expiry = km, int(end_us) + best_ttl_us
+                    best_km, best_until = km, int(end_us) + best_ttl_us
                 keep.append(better)
-            yield pdf.loc[keep, ["query_id", "end_seq", "taxi_id", "ride_id", "km"]]
+            yield pdf.loc[keep, ["query_id", "end_seq", "taxi_id", "ride_id", "km", "end_us"]]
 
     return step
 
 
+def until_swept(queries: DataFrame, later: DataFrame, ttl_seconds: int = QUERY_TTL_SECONDS) -> DataFrame:
+    """Adds ``q_until``: the seq of the first of the ``later`` queries whose time is over ``ttl_seconds`` after the query's."""
+    sweeps = later.select(F.col("q_seq").alias("l_seq"), F.col("q_time").alias("l_time"))
+    swept = control_join(
+        queries, sweeps,
+        (F.col("l_seq") > F.col("q_seq")) & (F.unix_micros("l_time") > F.unix_micros("q_time") + F.lit(ttl_seconds * 1_000_000)),
+        how="left",
+    )
+    return swept.groupBy(*queries.columns).agg(F.min("l_seq").alias("q_until"))
+
+
+def improved_answers(ends: DataFrame, registered: DataFrame, best_ttl_seconds: int = BEST_TTL_SECONDS) -> DataFrame:
+    """The ENDs that improve a query's best answer while it is registered.
+
+    ``ends`` carry the rides watermark that stood before them; ``registered`` queries their
+    ``q_until`` and the best answer known so far, if any. The pairs are sorted by query and arrival on
+    the cluster, and then read in batches, so no task holds a whole query.
+    """
+    pairs = control_join(
+        ends.select(F.col("seq").alias("end_seq"), "taxi_id", "ride_id", "end_lon", "end_lat", "end_time", "watermark"), registered,
+        (F.col("end_seq") > F.col("q_seq")) & (F.col("q_until").isNull() | (F.col("end_seq") < F.col("q_until"))),
+    )
+    measured = pairs.select(
+        "query_id", "end_seq", "taxi_id", "ride_id", geo.planar_km("q_lon", "q_lat", "end_lon", "end_lat").cast("float").alias("km"),
+        F.unix_micros("end_time").alias("end_us"), F.unix_micros("watermark").alias("wm_us"), "best_km", "best_until",
+    )
+    in_order = measured.repartition("query_id").sortWithinPartitions("query_id", "end_seq")
+    return in_order.mapInPandas(_improvements(best_ttl_seconds * 1_000_000), IMPROVEMENTS)
+
+
 def nearest_taxi_expiring(
     rides: DataFrame,
     location_queries: DataFrame,
@@ -271,36 +225,13 @@ def nearest_taxi_expiring(
 
     A query is unregistered by the first later query more than ``query_ttl`` after
     it (longitude 0 only sweeps); its best answer is forgotten once the rides
-    watermark reaches ``best_ttl`` after the last improvement. The pairs of each
-    query's lifetime are formed by a size-checked broadcast interval join, sorted by
-    query and arrival on the cluster, and then read in batches, so no task holds a whole query.
+    watermark reaches ``best_ttl`` after the last improvement.
     """
-    q = _queries(location_queries)
-    later = q.select(F.col("q_seq").alias("l_seq"), F.col("q_time").alias("l_time"))
-    sweep = control_join(
-        q, later,
-        (F.col("l_seq") > F.col("q_seq"))
-        & (F.unix_micros("l_time") > F.unix_micros("q_time") + F.lit(query_ttl_seconds * 1_000_000)),
-        how="left",
-    ).groupBy("query_id", "q_seq", "q_lon", "q_lat").agg(F.min("l_seq").alias("q_until"))
-    registered = sweep.filter(F.col("q_lon") != 0)
-
+    q = location_points(location_queries)
+    fresh = q.filter(F.col("q_lon") != 0).withColumns({"best_km": F.lit(None).cast("float"), "best_until": F.lit(None).cast("long")})
     all_rows = distinct_deliveries(rides).withColumn("event_time", ride_event_time())
-    marked = arrival_watermark(all_rows, "event_time", delay_seconds, source=rides).filter(~F.col("is_start")).select(
-        F.col("seq").alias("end_seq"), "taxi_id", "ride_id", "end_lon", "end_lat", "end_time", "watermark"
-    )
-    pairs = control_join(
-        marked, registered,
-        (F.col("end_seq") > F.col("q_seq")) & (F.col("q_until").isNull() | (F.col("end_seq") < F.col("q_until"))),
-    )
-    measured = pairs.select(
-        "query_id", "end_seq", "taxi_id", "ride_id",
-        geo.planar_km("q_lon", "q_lat", "end_lon", "end_lat").cast("float").alias("km"),
-        F.unix_micros("end_time").alias("end_us"),
-        F.unix_micros("watermark").alias("wm_us"),
-    )
-    in_order = measured.repartition("query_id").sortWithinPartitions("query_id", "end_seq")
-    return in_order.mapInPandas(_improvements(best_ttl_seconds * 1_000_000), IMPROVEMENT_SCHEMA)
+    marked = arrival_watermark(all_rows, "event_time", delay_seconds, source=rides).filter(~F.col("is_start"))
+    return improved_answers(marked, until_swept(fresh, q, query_ttl_seconds), best_ttl_seconds).drop("end_us")
 
 
 # --- shape rules ------------------------------------------------------------------------------

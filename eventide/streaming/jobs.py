@@ -326,31 +326,6 @@ def start_expiring_join_stream(
     )
 
 
-def start_nearest_taxi_stream(
-    spark: SparkSession, rides: DataFrame, location_queries: DataFrame, root: str, trigger: dict | None = None
-) -> StreamJob:
-    """Running nearest END per location query, updated whenever a query's best changes.
-
-    Ride ENDs stream in; the query table is broadcast to every task and each END
-    is measured against the queries that arrived before it. ``min_by`` keeps the
-    best per query in state (update mode).
-    """
-    ends = _each_delivery_once(rides.filter(~F.col("is_start"))).filter(F.col("seq") != F.lit(END_OF_STREAM_SEQ))
-    q = location_queries.select(
-        "query_id", F.col("seq").alias("q_seq"), F.col("longitude").alias("q_lon"), F.col("latitude").alias("q_lat")
-    )
-    pairs = ends.join(F.broadcast(q), F.col("seq") > F.col("q_seq"))
-    best = pairs.withColumn("km", geo.planar_km("q_lon", "q_lat", "end_lon", "end_lat")).groupBy("query_id").agg(
-        F.min_by(F.struct("taxi_id", "ride_id", F.col("seq").alias("end_seq"), "km"), F.struct("km", "seq")).alias("b")
-    )
-    result = best.select("query_id", "b.taxi_id", "b.ride_id", "b.end_seq", "b.km")
-    out = f"{root}/output"
-    return StreamJob(
-        spark, [_output_stage(result, BatchSink(out, []), root, "update", trigger)], out,
-        "query_id BIGINT, taxi_id BIGINT, ride_id BIGINT, end_seq BIGINT, km DOUBLE", latest_by=["query_id"],
-    )
-
-
 # --- custom state: ordered buffer per key -----------------------------------------------------
 
 

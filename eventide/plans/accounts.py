@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.basics import distinct_deliveries
 from eventide.operators.scan import Running, range_block, running
+from eventide.sources.results import stored
 from eventide.sources.tables import read_table
 
 SMALL_AMOUNT = 1.00
@@ -37,7 +38,7 @@ def fraud_alerts(txns: DataFrame, small: float = SMALL_AMOUNT, large: float = LA
 
 
 def run_fraud_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return fraud_alerts(read_table(spark, folder, "account_txns"))
+    return stored("fraud_alerts", alerts=fraud_alerts(read_table(spark, folder, "account_txns")))
 
 
 # --- reference SQL (DuckDB) stating the job's result, used by the tests -------------------

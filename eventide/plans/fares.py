@@ -4,6 +4,8 @@ the START-fare equi-join, the expiring full outer join, fact and status tables.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from eventide.functions import sql_text as q
 from eventide.functions import geo
 from eventide.functions.times import millis_between, plus_seconds, utc_date, utc_hour, window_start
 from eventide.operators.basics import distinct_deliveries, distinct_deliveries_by, latest_per_key
+from eventide.sources.results import merge_batch, merged_table, routed, stored
 from eventide.sources.tables import read_table
 
 HOUR = 3600
@@ -209,7 +212,12 @@ def ride_status_state(rides: DataFrame) -> DataFrame:
 
 def merge_ride_status_state(state: DataFrame, batch: DataFrame) -> DataFrame:
     """Merges a new batch of ride rows into a state from :func:`ride_status_state`."""
-    both = state.unionByName(ride_status_state(batch))
+    return merge_ride_status_states(state, ride_status_state(batch))
+
+
+def merge_ride_status_states(*states: DataFrame) -> DataFrame:
+    """Merges states of :func:`ride_status_state` by ride id, the newest START and END winning."""
+    both = functools.reduce(DataFrame.unionByName, states)
     return both.groupBy("ride_id").agg(
         F.max_by("s", F.col("s.seq")).alias("s"), F.max_by("e", F.col("e.seq")).alias("e")
     )
@@ -260,19 +268,27 @@ def run_group_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_rides_and_fares(spark: SparkSession, folder: str) -> DataFrame:
-    return rides_and_fares(_rides(spark, folder), _fares(spark, folder))
+    return stored("rides_and_fares", joined=rides_and_fares(_rides(spark, folder), _fares(spark, folder)))
 
 
 def run_expiring_join(spark: SparkSession, folder: str) -> DataFrame:
-    return expiring_join(_rides(spark, folder), _fares(spark, folder))
+    return routed("expiring_join", expiring_join(_rides(spark, folder), _fares(spark, folder)))
 
 
 def run_ride_fare_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return ride_fare_facts(_rides(spark, folder), _fares(spark, folder))
+    """Merges all ENDs and fares into a new fact table, as one batch, and shows it."""
+    state = ride_fare_state(_rides(spark, folder), _fares(spark, folder))
+    table = merged_table("ride_fare_facts", state, ["ride_id"])
+    merge_batch(table, state, merge_ride_fare_state, 0)
+    return ride_fare_facts_view(table.before(spark, 1))
 
 
 def run_upsert_ride_status(spark: SparkSession, folder: str) -> DataFrame:
-    return upsert_ride_status(_rides(spark, folder))
+    """Merges all ride events into a new status table, as one batch, and shows it."""
+    state = ride_status_state(_rides(spark, folder))
+    table = merged_table("ride_status", state, ["ride_id"])
+    merge_batch(table, state, merge_ride_status_states, 0)
+    return ride_status_view(table.before(spark, 1))
 
 
 # --- reference SQL (DuckDB) stating each job's result, used by the tests -------------------

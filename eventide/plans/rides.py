@@ -23,6 +23,7 @@ from eventide.functions.times import (
 )
 from eventide.operators.basics import arrival_watermark, distinct_deliveries, distinct_deliveries_by, latest_per_key
 from eventide.operators.scan import Running, range_block, running
+from eventide.sources.results import routed, stored
 from eventide.sources.tables import read_table
 
 RIDE_COLUMNS = [
@@ -370,33 +371,43 @@ def popular_places(rides: DataFrame, threshold: int = 20, strict: bool = False,
 # --- (spark, folder) entry points -------------------------------------------------------
 
 
-def _job(fn):
+def _job(fn, keep=None):
     def run(spark: SparkSession, folder: str) -> DataFrame:
-        return fn(_rides(spark, folder))
+        result = fn(_rides(spark, folder))
+        return result if keep is None else keep(fn.__name__, result)
 
     run.__name__ = f"run_{fn.__name__}"
     run.__doc__ = f"Reads ``rides`` from ``folder`` and runs :func:`{fn.__name__}`."
     return run
 
 
-run_ride_cleansing = _job(ride_cleansing)
+def _table(job: str, result: DataFrame) -> DataFrame:
+    return stored(job, result=result)
+
+
+def run_global_event_sort(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all ride events in one event-time order, and those too late for it to an output of their own."""
+    rides = _rides(spark, folder)
+    return stored("global_event_sort", ordered=global_event_sort(rides).orderBy("position"), late=global_event_sort_late(rides))
+
+
+run_ride_cleansing = _job(ride_cleansing, _table)
 run_ride_cells = _job(ride_cells)
 run_ride_event_cell = _job(ride_event_cell)
 run_cell_centers = _job(cell_centers)
 run_ride_durations = _job(ride_durations)
 run_ride_distances = _job(ride_distances)
 run_ride_directions = _job(ride_directions)
-run_ride_features = _job(ride_features)
-run_dedupe_ride_events = _job(dedupe_ride_events)
-run_ride_quality_report = _job(ride_quality_report)
+run_ride_features = _job(ride_features, _table)
+run_dedupe_ride_events = _job(dedupe_ride_events, _table)
+run_ride_quality_report = _job(ride_quality_report, _table)
 run_latest_ride_per_taxi = _job(latest_ride_per_taxi)
 run_ride_count = _job(ride_count)
 run_longest_ride_per_cell = _job(longest_ride_per_cell)
 run_long_rides = _job(long_rides)
-run_long_rides_pattern = _job(long_rides_pattern)
+run_long_rides_pattern = _job(long_rides_pattern, routed)
 run_event_watermarks = _job(event_watermarks)
-run_late_event_split = _job(late_event_split)
-run_global_event_sort = _job(global_event_sort)
+run_late_event_split = _job(late_event_split, routed)
 run_trailing_arrivals = _job(trailing_arrivals)
 run_hourly_cell_demand = _job(hourly_cell_demand)
 run_approx_distinct_taxis_hourly = _job(approx_distinct_taxis_hourly)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from eventide.operators.asof import asof_lookup
 from eventide.operators.basics import distinct_deliveries, latest_per_key
 from eventide.operators.scan import Running, range_block, running
+from eventide.sources.results import stored
 from eventide.sources.tables import read_table
 
 ENRICHED_COLUMNS = ["seq", "event_time", "customer_id", "trade_info", "version_time", "customer_info", "version_seq"]
@@ -78,7 +79,7 @@ def run_latest_value_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_customer_version_history(spark: SparkSession, folder: str) -> DataFrame:
-    return customer_version_history(read_table(spark, folder, "customer_versions"))
+    return stored("customer_version_history", versions=customer_version_history(read_table(spark, folder, "customer_versions")))
 
 
 # --- reference SQL (DuckDB) stating each job's result, used by the tests -------------------

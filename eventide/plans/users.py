@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from eventide.functions import sql_text as q
 from eventide.functions.times import plus_seconds, window_start
 from eventide.operators.basics import arrival_watermark, distinct_deliveries
+from eventide.sources.results import stored
 from eventide.sources.tables import read_table
 
 
@@ -42,7 +43,9 @@ def late_event_counts(events: DataFrame, window_seconds: int = 1) -> DataFrame:
 
 
 def run_user_event_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return user_event_counts(read_table(spark, folder, "user_events"))
+    """Counts events per user and second; late events go to an output of their own."""
+    events = read_table(spark, folder, "user_events")
+    return stored("user_event_counts", counts=user_event_counts(events), late=user_event_late_rows(events))
 
 
 def run_late_event_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.scan import Running, range_block, running
+from eventide.session import scratch_path
+from eventide.sources.results import stored
 from eventide.sources.tables import read_table
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -304,11 +306,11 @@ def convert_raw_fares(lines: DataFrame) -> DataFrame:
 
 def write_converted_trips(converted: DataFrame, path: str) -> None:
     """Writes the ride-event lines as text, in event-time order (a range-partitioned sort)."""
-    converted.orderBy("_event_time", "ride_id", F.col("is_start").desc()).select("line").write.mode("overwrite").text(path)
+    converted.orderBy("_event_time", "ride_id", F.col("is_start").desc()).select("line").write.text(path)
 
 
 def write_lines(df: DataFrame, path: str) -> None:
-    df.select("line").write.mode("overwrite").text(path)
+    df.select("line").write.text(path)
 
 
 # --- words ----------------------------------------------------------------------------------
@@ -325,7 +327,7 @@ TSV_OPTIONS = {"sep": "\t", "header": "false", "ignoreLeadingWhiteSpace": "false
 
 def write_tab_separated(df: DataFrame, path: str) -> None:
     """Writes a tab-separated table; values keep their leading and trailing spaces."""
-    df.write.mode("overwrite").options(**TSV_OPTIONS).csv(path)
+    df.write.options(**TSV_OPTIONS).csv(path)
 
 
 def read_tab_separated(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -368,36 +370,51 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "landing_lines")
 
 
+def _ingested(job: str, parsed: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """Writes the typed rows, and bad lines with file, line number and reason to a quarantine."""
+    good, bad = parsed
+    return stored(job, rows=good, quarantine=bad)
+
+
 def run_ingest_rides(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest_rides(_lines(spark, folder))
+    return _ingested("ingest_rides", parse_ride_lines(feed(_lines(spark, folder), "rides")))
 
 
 def run_ingest_fares(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest_fares(_lines(spark, folder))
+    return _ingested("ingest_fares", parse_fare_lines(feed(_lines(spark, folder), "fares")))
 
 
 def run_ingest_car_events(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest_car_events(_lines(spark, folder))
+    return _ingested("ingest_car_events", parse_car_lines(feed(_lines(spark, folder), "cars")))
 
 
 def run_ingest_readings(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest_readings(_lines(spark, folder))
+    return _ingested("ingest_readings", parse_reading_lines(feed(_lines(spark, folder), "readings")))
 
 
 def run_ingest_location_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest_location_lines(_lines(spark, folder))
+    return _ingested("ingest_location_lines", parse_location_lines(feed(_lines(spark, folder), "locations")))
 
 
 def run_convert_raw_trips(spark: SparkSession, folder: str) -> DataFrame:
-    return convert_raw_trips(_lines(spark, folder)).drop("_event_time")
+    """Writes the converted lines as text in event-time order, and returns them with their ride ids."""
+    converted = convert_raw_trips(_lines(spark, folder))
+    write_converted_trips(converted, scratch_path(spark, "convert_raw_trips"))
+    return converted.drop("_event_time")
 
 
 def run_convert_raw_fares(spark: SparkSession, folder: str) -> DataFrame:
-    return convert_raw_fares(_lines(spark, folder))
+    """Writes the converted lines as text, and returns them with their ride ids."""
+    converted = convert_raw_fares(_lines(spark, folder))
+    write_lines(converted, scratch_path(spark, "convert_raw_fares"))
+    return converted
 
 
 def run_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    return word_count(_lines(spark, folder))
+    """Writes the counts as a tab-separated table and reads them back."""
+    path = scratch_path(spark, "word_count")
+    write_tab_separated(word_count(_lines(spark, folder)), path)
+    return read_tab_separated(spark, path, "word STRING, count BIGINT")
 
 
 def run_blocklist_filter(spark: SparkSession, folder: str) -> DataFrame:

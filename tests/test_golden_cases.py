@@ -16,9 +16,8 @@ from eventide.sources.landing import blocklist_filter, moving_average
 from eventide.sources.tables import SCHEMAS
 
 T0 = dt.datetime(2000, 1, 1)
-PENN = (-73.9947, 40.750626)
-MOMA = (-73.9776, 40.7614)
-POLE = (0.0, 90.0)
+HARBOUR = (-74.0123, 40.7031)
+GARDEN = (-73.8632, 40.8611)
 EPOCH = dt.datetime(1970, 1, 1)
 
 
@@ -49,22 +48,20 @@ def fare(spark, rows):
 # --- cleansing -----------------------------------------------------------------------------
 
 
-def test_cleansing_keeps_city_rides_only(spark):
-    df = ride(spark, [
-        (1, True, at(), EPOCH, PENN, PENN, 1),
-        (2, True, at(), EPOCH, PENN, POLE, 2),
-        (3, True, at(), EPOCH, POLE, PENN, 3),
-        (4, True, at(), EPOCH, POLE, POLE, 4),
-    ])
-    assert [r.ride_id for r in rides.ride_cleansing(df).collect()] == [1]
+def test_cleansing_keeps_rides_with_both_ends_in_the_city_box(spark):
+    west, east, south, north = (-74.0499, 40.7), (-73.7001, 40.7), (-73.9, 40.5001), (-73.9, 40.9999)
+    beyond = [(-74.0501, 40.7), (-73.6999, 40.7), (-73.9, 40.4999), (-73.9, 41.0001)]
+    inside = [(n, True, at(), EPOCH, start, end, n) for n, (start, end) in enumerate([(west, east), (south, north), (north, west)])]
+    outside = [(10 + n, n % 2 == 0, at(), EPOCH, *((point, HARBOUR) if n < 4 else (HARBOUR, point)), 10 + n) for n, point in enumerate(beyond + beyond)]
+    assert sorted(r.ride_id for r in rides.ride_cleansing(ride(spark, inside + outside)).collect()) == [0, 1, 2]
 
 
 def test_cells_of_landmarks(spark):
-    df = ride(spark, [(1, False, at(), at(minutes=5), PENN, MOMA, 1)])
+    df = ride(spark, [(1, False, at(), at(minutes=5), HARBOUR, GARDEN, 1)])
     row = rides.ride_cells(df).first()
-    assert (row.start_cell, row.end_cell) == (49789, 47551)
+    assert (row.start_cell, row.end_cell) == (59276, 27883)
     centers = {r.cell: (r.lon, r.lat) for r in rides.cell_centers(df).collect()}
-    assert centers[47551] == pytest.approx((-73.9779, 40.761875), abs=1e-4)
+    assert centers[27883] == pytest.approx((-73.8631, 40.860625), abs=1e-4)
 
 
 # --- hourly tips -----------------------------------------------------------------------------
@@ -94,8 +91,8 @@ def test_hourly_top_driver_ties_go_to_lowest_driver(spark):
 
 
 def test_popular_places_sliding_counts(spark):
-    rows = [(i, True, at(minutes=m), EPOCH, PENN, PENN, i) for i, m in enumerate([0, 6, 14], start=1)]
-    rows += [(10 + i, False, at(minutes=1), at(minutes=15), MOMA, MOMA, 10 + i) for i in range(3)]
+    rows = [(i, True, at(minutes=m), EPOCH, HARBOUR, HARBOUR, i) for i, m in enumerate([0, 6, 14], start=1)]
+    rows += [(10 + i, False, at(minutes=1), at(minutes=15), GARDEN, GARDEN, 10 + i) for i in range(3)]
     out = rides.popular_places(ride(spark, rows), threshold=2).collect()
     got = sorted((r.is_start, int((r.window_end - T0).total_seconds() // 60), r["count"]) for r in out)
     assert got == sorted([(True, 10, 2), (True, 15, 3), (True, 20, 2), (False, 20, 3), (False, 25, 3), (False, 30, 3)])
@@ -105,14 +102,14 @@ def test_popular_places_sliding_counts(spark):
 
 
 def test_rides_and_fares_pairs_in_any_order(spark):
-    r = ride(spark, [(1, True, at(), EPOCH, PENN, MOMA, 5), (2, True, at(), EPOCH, PENN, MOMA, 1)])
+    r = ride(spark, [(1, True, at(), EPOCH, HARBOUR, GARDEN, 5), (2, True, at(), EPOCH, HARBOUR, GARDEN, 1)])
     f = fare(spark, [(1, 1, at(), "1", 2), (2, 2, at(), "1", 6)])
     got = sorted((x.ride_id, x.ride_seq, x.fare_seq) for x in fares.rides_and_fares(r, f).collect())
     assert got == [(1, 5, 2), (2, 1, 6)]
 
 
 def test_expiring_join_reports_the_lonely_fare(spark):
-    r = ride(spark, [(1, True, at(), EPOCH, PENN, MOMA, 1)])
+    r = ride(spark, [(1, True, at(), EPOCH, HARBOUR, GARDEN, 1)])
     f = fare(spark, [(1, 1, at(), "1", 3), (2, 2, at(), "1", 2)])
     got = sorted((x.ride_id, x.status) for x in fares.expiring_join(r, f).collect())
     assert got == [(1, "matched"), (2, "unmatched_fare")]
@@ -245,21 +242,21 @@ def _long(spark, rows):
 
 
 def test_long_rides_end_within_limit(spark):
-    assert _long(spark, [(1, True, at(), EPOCH, PENN, MOMA, 2), (1, False, at(), at(minutes=1), PENN, MOMA, 1)]) == (
+    assert _long(spark, [(1, True, at(), EPOCH, HARBOUR, GARDEN, 2), (1, False, at(), at(minutes=1), HARBOUR, GARDEN, 1)]) == (
         [], [(1, "completed")])
 
 
 def test_long_rides_without_end(spark):
-    assert _long(spark, [(1, True, at(), EPOCH, PENN, MOMA, 1)]) == ([1], [(1, "timed_out")])
+    assert _long(spark, [(1, True, at(), EPOCH, HARBOUR, GARDEN, 1)]) == ([1], [(1, "timed_out")])
 
 
 def test_long_rides_end_at_exactly_two_hours(spark):
-    rows = [(1, True, at(), EPOCH, PENN, MOMA, 1), (1, False, at(), at(hours=2), PENN, MOMA, 2)]
+    rows = [(1, True, at(), EPOCH, HARBOUR, GARDEN, 1), (1, False, at(), at(hours=2), HARBOUR, GARDEN, 2)]
     assert _long(spark, rows) == ([], [(1, "timed_out")])
 
 
 def test_lone_end_gives_nothing(spark):
-    assert _long(spark, [(1, False, at(), at(minutes=1), PENN, MOMA, 1)]) == ([], [])
+    assert _long(spark, [(1, False, at(), at(minutes=1), HARBOUR, GARDEN, 1)]) == ([], [])
 
 
 def test_travel_time_prediction_learns_slope(spark):

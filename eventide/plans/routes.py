@@ -2,7 +2,8 @@
 
 The line is cut at the column boundaries it crosses. Within one column it covers the rows
 between the heights where it comes in and goes out, so the route follows from a few
-column expressions and no step depends on the one before.
+column expressions and no step depends on the one before. A line never turns back, so a cell's
+place on the route is its distance in columns plus rows from the first one.
 """
 
 from __future__ import annotations
@@ -43,13 +44,25 @@ def route_cells(rides: DataFrame) -> DataFrame:
     def height(boundary: Column) -> Column:
         return F.col("y1") + (boundary - F.col("x1")) * (F.col("y2") - F.col("y1")) / (F.col("x2") - F.col("x1"))
 
-    def column_cells(column: Column) -> Column:
+    def rows_within(column: Column) -> Column:
         enter = F.when(column == first, F.col("y1")).otherwise(height(F.when(east, column).otherwise(column + 1)))
         leave = F.when(column == last, F.col("y2")).otherwise(height(F.when(east, column + 1).otherwise(column)))
-        return F.transform(_span(whole(enter), whole(leave), GRID_ROWS - 1), lambda row: column + geo.GRID_COLUMNS * row)
+        return _span(whole(enter), whole(leave), GRID_ROWS - 1)
 
-    cells = F.flatten(F.transform(_span(first, last, geo.GRID_COLUMNS - 1), column_cells))
-    return lines.select("ride_id", F.posexplode(cells).alias("step", "cell"))
+    def steps_to(column: Column, row: Column) -> Column:
+        return F.abs(column - first) + F.abs(row - whole(F.col("y1")))
+
+    columns = _span(first, last, geo.GRID_COLUMNS - 1)
+    # of a line that begins outside the grid, steps count from the first cell inside
+    starts_inside = first.between(0, geo.GRID_COLUMNS - 1) & whole(F.col("y1")).between(0, GRID_ROWS - 1)
+    inside = F.get(F.flatten(F.transform(columns, lambda c: F.transform(rows_within(c), lambda r: F.struct(c.alias("column"), r.alias("row"))))), F.lit(0))
+    skipped = F.when(starts_inside, F.lit(0)).otherwise(steps_to(inside["column"], inside["row"]))
+    crossed = lines.withColumn("skipped", skipped).select("*", F.explode(columns).alias("column"))
+    crossed = crossed.select("*", F.explode(rows_within(F.col("column"))).alias("row"))
+    return crossed.select(
+        "ride_id", (steps_to(F.col("column"), F.col("row")) - F.col("skipped")).cast("int").alias("step"),
+        (F.col("column") + geo.GRID_COLUMNS * F.col("row")).alias("cell"),
+    )
 
 
 def run_route_cells(spark: SparkSession, folder: str) -> DataFrame:

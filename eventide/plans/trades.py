@@ -70,6 +70,24 @@ def customer_version_history(customer_versions: DataFrame) -> DataFrame:
     )
 
 
+def trade_corrections(trades: DataFrame, customer_versions: DataFrame) -> DataFrame:
+    """Trades that were handled with another customer record than the one valid at their time, to be booked again.
+
+    The used version is the last to arrive before the trade, the valid one the newest at its event
+    time, even if it arrived later. Texts are compared exactly, and two nulls are equal.
+    """
+    used = latest_value_join(trades, customer_versions).select(
+        "seq", "event_time", "customer_id", "trade_info", F.col("version_seq").alias("used_seq"), F.col("customer_info").alias("used_info")
+    )
+    valid = event_time_join(trades, customer_versions).select("seq", F.col("version_seq").alias("valid_seq"), F.col("customer_info").alias("valid_info"))
+    one_missing = F.col("used_seq").isNull() != F.col("valid_seq").isNull()
+    return used.join(valid, "seq").where(one_missing | ~F.col("used_info").eqNullSafe(F.col("valid_info")))
+
+
+def run_trade_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    return trade_corrections(read_table(spark, folder, "trades"), read_table(spark, folder, "customer_versions"))
+
+
 def run_event_time_join(spark: SparkSession, folder: str) -> DataFrame:
     return event_time_join(read_table(spark, folder, "trades"), read_table(spark, folder, "customer_versions"))
 
@@ -101,6 +119,13 @@ FROM (SELECT DISTINCT * FROM trades) t ASOF LEFT JOIN (SELECT DISTINCT * FROM cu
   ON t.customer_id = v.customer_id AND t.seq > v.seq
 """
 
+TRADE_CORRECTIONS_SQL = f"""
+SELECT u.seq, u.event_time, u.customer_id, u.trade_info, u.version_seq AS used_seq, u.customer_info AS used_info,
+       v.version_seq AS valid_seq, v.customer_info AS valid_info
+FROM ({LATEST_VALUE_JOIN_SQL}) u JOIN ({EVENT_TIME_JOIN_SQL}) v USING (seq)
+WHERE (u.version_seq IS NULL) <> (v.version_seq IS NULL) OR u.customer_info IS DISTINCT FROM v.customer_info
+"""
+
 CUSTOMER_VERSION_HISTORY_SQL = f"""
 SELECT customer_id, event_time AS valid_from,
        lead(event_time) OVER (PARTITION BY customer_id ORDER BY event_time) AS valid_to, customer_info, seq

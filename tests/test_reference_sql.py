@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from row_comparison import assert_same_rows
-from eventide.plans import accounts, cars, fares, fleet, live, prediction, rides, sql_views, trades, users
+from eventide.plans import accounts, cars, fares, feeds, fleet, live, prediction, rides, sql_views, trades, users
 from eventide.sources import landing, outputs, trips
 
 CASES = {
@@ -41,6 +41,8 @@ CASES = {
     "event_time_join": (trades.run_event_time_join, trades.EVENT_TIME_JOIN_SQL),
     "latest_value_join": (trades.run_latest_value_join, trades.LATEST_VALUE_JOIN_SQL),
     "customer_version_history": (trades.run_customer_version_history, trades.CUSTOMER_VERSION_HISTORY_SQL),
+    "trade_corrections": (trades.run_trade_corrections, trades.TRADE_CORRECTIONS_SQL),
+    "watermark_advice": (feeds.run_watermark_advice, feeds.WATERMARK_ADVICE_SQL),
     "fraud_alerts": (accounts.run_fraud_alerts, accounts.FRAUD_ALERTS_SQL),
     "driving_sessions": (cars.run_driving_sessions, cars.DRIVING_SESSIONS_SQL),
     "driving_segments": (cars.run_driving_segments, cars.DRIVING_SEGMENTS_SQL),

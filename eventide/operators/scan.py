@@ -145,12 +145,6 @@ def _local(spec: Running, window) -> Column:
     raise ValueError(f"unknown running aggregate {spec.kind!r}")
 
 
-def _total(inclusive: Column, ordering: Column, reverse: bool) -> Column:
-    """A block's total: the inclusive running value at the block's last row in order."""
-    pick = F.min_by if reverse else F.max_by
-    return pick(inclusive, ordering)
-
-
 def _carry(spec: Running, column: Column, window) -> Column:
     frame = window.rowsBetween(Window.unboundedPreceding, -1)
     if spec.kind == "sum":
@@ -210,12 +204,14 @@ def running(
     }
     work = work.withColumns(locals_).withColumns(inclusive)
 
-    # Totals are read off the windowed frame (the inclusive value at each block's
-    # last row): it is already partitioned and sorted by (key, block), so neither
-    # the input nor a shuffle is repeated.
+    # Totals are read off the windowed frame: the inclusive values of each block's last row.
+    # That row is taken whole, or the optimizer would drop columns here that the other side
+    # of the join keeps, and both sides would read and shuffle the input on their own.
     ordering = F.struct(*[F.col(c) for c in order])
-    totals = work.groupBy(*part).agg(
-        *[_total(F.col(f"_scan_incl_{i}"), ordering, reverse).alias(f"_scan_total_{i}") for i in range(len(specs))]
+    rest = [F.col(c) for c in work.columns if c not in part and c not in locals_]
+    last = (F.min_by if reverse else F.max_by)(F.struct(*rest), ordering)
+    totals = work.groupBy(*part).agg(last.alias("_scan_last")).select(
+        *part, *[F.col(f"_scan_last._scan_incl_{i}").alias(f"_scan_total_{i}") for i in range(len(specs))]
     )
     carry_w = Window.partitionBy(*keys, *flags).orderBy(F.col(blk).desc() if reverse else F.col(blk).asc())
     carry = totals.select(

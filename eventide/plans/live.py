@@ -73,7 +73,7 @@ def predicate_schedule(ride_queries: DataFrame) -> list[tuple[int, object, objec
 
     Predicates are Spark SQL text and must be compiled into the plan, so the driver reads them all.
     """
-    preds = ride_queries.filter(F.col("kind") == "predicate").select("query_id", "as_of", "predicate")
+    preds = ride_queries.filter((F.col("kind") == "predicate") & F.col("as_of").isNotNull()).select("query_id", "as_of", "predicate")
     rows = sorted(preds.collect(), key=lambda r: (r["as_of"], r["query_id"]))
     out = []
     for i, r in enumerate(rows):
@@ -91,6 +91,17 @@ def predicate_case(schedule) -> F.Column:
     return F.coalesce(F.expr(f"CASE {parts} ELSE false END"), F.lit(False))
 
 
+def predicate_in_force(schedule) -> F.Column:
+    """The ``query_id`` of the predicate that rules at a row's ``event_time``; null before the first one."""
+    qid = F.lit(None).cast("long")
+    for q, a, b, _ in schedule:
+        within = F.col("event_time") > F.lit(a)
+        if b is not None:
+            within = within & (F.col("event_time") <= F.lit(b))
+        qid = F.when(within, F.lit(int(q))).otherwise(qid)
+    return qid
+
+
 RESULT_COLUMNS = ["query_id", "origin", "seq", "ride_id", "taxi_id", "is_start", "event_time"]
 RESULT_SCHEMA = (
     "query_id BIGINT, origin STRING, seq BIGINT, ride_id BIGINT, taxi_id BIGINT, is_start BOOLEAN, event_time TIMESTAMP"
@@ -118,13 +129,7 @@ def dynamic_ride_query(rides: DataFrame, ride_queries: DataFrame, delay_seconds:
         "seq", "ride_id", "taxi_id", "is_start", "event_time",
     )
 
-    qid = None
-    for q, a, b, _ in schedule:
-        within = F.col("event_time") > F.lit(a)
-        if b is not None:
-            within = within & (F.col("event_time") <= F.lit(b))
-        qid = F.when(within, F.lit(int(q))) if qid is None else qid.when(within, F.lit(int(q)))
-    live = arrival_watermark(dist, "event_time", delay_seconds, source=rides).withColumn("_qid", qid)
+    live = arrival_watermark(dist, "event_time", delay_seconds, source=rides).withColumn("_qid", predicate_in_force(schedule))
     live_hits = live.filter(F.col("_qid").isNotNull() & match).select(
         F.col("_qid").alias("query_id"), F.lit("live").alias("origin"),
         "seq", "ride_id", "taxi_id", "is_start", "event_time",

@@ -2,8 +2,8 @@
 
 Each URL is expanded into expressions: every ending of its host that starts at a label,
 joined with every beginning of its path that is as long as some rule's path. Expressions
-meet rules in an equi-join on a short prefix of their digests; the full digests then
-confirm the match, and the longest matching rule decides.
+meet rules in an equi-join on a short prefix of their digests alone; the full digests of the
+few rules listed under that prefix then confirm the match, and the longest matching rule decides.
 """
 
 from __future__ import annotations
@@ -64,6 +64,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = DEFAULT_VERDIC
     rules = rules.where("rule_host is not null and rule_path is not null and rule_verdict is not null").select(
         rule.alias("rule"), "rule_verdict", F.length("rule_path").alias("path_length"), *_hashed(rule)
     )
+    listed = rules.distinct().groupBy("short").agg(F.collect_list(F.struct("digest", "rule", "rule_verdict")).alias("listed"))
     lengths = [row[0] for row in rules.select("path_length").distinct().collect()]
     judged = packed(pages, host=url_host(F.col("url")), path=url_path(F.col("url")))
 
@@ -76,9 +77,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = DEFAULT_VERDIC
         .select("host", "path", "ending", F.explode(beginnings).alias("length"))
         .select("host", "path", *_hashed(F.concat("ending", F.substring("path", F.lit(1), F.col("length")))))
     )
+    confirmed = F.filter("listed", lambda listed: listed["digest"] == F.col("digest"))
     order = F.struct(F.length("rule"), F.col("rule_verdict") == "block", "rule")
     best = (
-        expressions.join(rules, ["short", "digest"])
+        expressions.join(listed, "short")
+        .select("host", "path", F.inline(confirmed))
         .groupBy("host", "path")
         .agg(F.max_by(F.struct("rule", "rule_verdict"), order).alias("best"))
     )

@@ -37,6 +37,14 @@ def test_urls_are_judged_by_the_longest_rule(spark):
     assert url_filters.judge_urls(pages.limit(0), url_filters.rule_table(spark)).count() == 0
 
 
+def test_rules_that_share_a_hash_prefix_are_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(url_filters, "PREFIX_DIGITS", 0)  # every rule shares it
+    pages = spark.createDataFrame([(i, u) for i, u in enumerate(URLS)], "page_id long, url string")
+    twice = url_filters.rule_table(spark, [*RULES, *RULES])
+    judged = url_filters.judge_urls(pages, twice).collect()
+    assert {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in judged} == {i: plain_verdict(u) for i, u in enumerate(URLS)}
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><header><h1>My Site</h1><a href=x>Home</a></header>
 <div class="cookie-notice"><p>We use cookies on this site to do many things. Please accept them all.</p></div>
 <div id=content><h2>Big &amp; new</h2><p>Some long text of the article with

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from eventide.functions import geo
-from eventide.operators.nearest import nearest_later, tiles_to_search
+from eventide.operators.nearest import SMALLEST_TILE, nearest_later, tiles_to_search
 
 
 def test_nearest_later_points_equal_a_full_search(spark):
@@ -23,3 +23,21 @@ def test_nearest_later_points_equal_a_full_search(spark):
     found = nearest_later(points, queries).select("query_id", "km", "end_seq")
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, best.collect()))
     assert tiles_to_search(points, queries).groupBy("query_id").count().agg(F.avg("count")).first()[0] < 20  # of over a thousand
+
+
+def test_a_crowded_tile_is_not_measured_whole(spark):
+    rng = random.Random(5)
+    crowd = [(i, rng.uniform(-73.9875, -73.9851), rng.uniform(40.7501, 40.7524)) for i in range(20_000)]
+    points = spark.createDataFrame(crowd, "end_seq long, end_lon float, end_lat float")
+    asked = [(n, rng.randrange(10_000), rng.uniform(-73.9875, -73.9851), rng.uniform(40.7501, 40.7524)) for n in range(30)]
+    queries = spark.createDataFrame(asked, "query_id long, q_seq long, q_lon float, q_lat float")
+    side = F.lit(SMALLEST_TILE)
+    placed = points.select(F.floor(F.col("end_lon") / side).alias("tile_x"), F.floor(F.col("end_lat") / side).alias("tile_y"))
+    assert placed.join(tiles_to_search(points, queries), ["tile_x", "tile_y"]).count() < 30 * 500
+
+
+def test_only_answers_within_reach_are_looked_for(spark):
+    points = spark.createDataFrame([(5, -73.9, 40.7), (6, -73.9, 40.7), (7, -73.8, 40.7)], "end_seq long, end_lon float, end_lat float")
+    asked = [(1, 1, -73.91, 40.7, float("inf")), (2, 1, -73.91, 40.7, 0.5), (3, 5, -73.91, 40.7, 2.0), (4, 7, -73.91, 40.7, float("inf"))]
+    queries = spark.createDataFrame(asked, "query_id long, q_seq long, q_lon float, q_lat float, reach double")
+    assert sorted((r.query_id, r.end_seq) for r in nearest_later(points, queries).collect()) == [(1, 5), (3, 6)]

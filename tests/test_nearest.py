@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 from pyspark.sql import functions as F
 
 from eventide.functions import geo
 from eventide.operators.nearest import SMALLEST_TILE, nearest_later, tiles_to_search
+from eventide.plans.live import until_swept
 
 
 def test_nearest_later_points_equal_a_full_search(spark):
@@ -41,3 +43,16 @@ def test_only_answers_within_reach_are_looked_for(spark):
     asked = [(1, 1, -73.91, 40.7, float("inf")), (2, 1, -73.91, 40.7, 0.5), (3, 5, -73.91, 40.7, 2.0), (4, 7, -73.91, 40.7, float("inf"))]
     queries = spark.createDataFrame(asked, "query_id long, q_seq long, q_lon float, q_lat float, reach double")
     assert sorted((r.query_id, r.end_seq) for r in nearest_later(points, queries).collect()) == [(1, 5), (3, 6)]
+
+
+def test_a_query_meets_only_rides_that_arrive_while_it_is_registered(spark):
+    queries = spark.createDataFrame(
+        [(n, 1000 * n, dt.datetime(2024, 1, 1) + dt.timedelta(minutes=20 * n), -73.9, 40.7) for n in range(50)],
+        "query_id long, q_seq long, q_time timestamp, q_lon float, q_lat float",
+    )
+    late = spark.createDataFrame([(99, 25_500, dt.datetime(2024, 1, 1, 1), -73.9, 40.7)], queries.schema)  # out of order
+    swept = until_swept(queries.unionByName(late), queries.unionByName(late))
+    until = {r.query_id: r.q_until for r in swept.collect()}
+    assert until == {n: 1000 * (n + 1) for n in range(49)} | {49: None, 99: 26_000}
+    plan = swept._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" in plan  # a running value instead of all pairs of queries

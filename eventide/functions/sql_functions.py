@@ -44,15 +44,16 @@ RIDE_VIEW_COLUMNS = [
 
 
 def taxi_sql_views(
-    rides: DataFrame, fares: DataFrame, delay_seconds: int = 60, rides_view: str = "rides", fares_view: str = "fares"
+    rides: DataFrame, fares: DataFrame, delay_seconds: int = 60, rides_view: str = "rides", fares_view: str = "fares",
+    more: list[str] | None = None,
 ) -> DataFrame:
     """Registers the rides and fares views and returns the rides view.
 
     Each view has one ``event_time`` column (pickup time for START rows, drop-off
     time for END rows; a fare's start time) with ``delay_seconds`` of allowed
-    disorder declared for streaming SQL.
+    disorder declared for streaming SQL. ``more`` names further columns for the rides view.
     """
-    r = rides.select(*RIDE_VIEW_COLUMNS, ride_event_time().alias("event_time")).withWatermark(
+    r = rides.select(*RIDE_VIEW_COLUMNS, *(more or []), ride_event_time().alias("event_time")).withWatermark(
         "event_time", f"{delay_seconds} seconds"
     )
     f = fares.select(
@@ -64,16 +65,27 @@ def taxi_sql_views(
     return r
 
 
+# Rides are counted in slots of 5 minutes. Only where enough rides lie around a slot is its count
+# copied into the three windows that hold it; all other slots are left out early.
 POPULAR_PLACES_QUERY = """
 SELECT to_coords(cell).lon AS lon, to_coords(cell).lat AS lat,
-       window.start AS window_start, window.end AS window_end, is_start, count(*) AS count
+       window_start, window_start + INTERVAL 15 MINUTES AS window_end, is_start, sum(rides) AS count
 FROM (
-  SELECT is_start, event_time,
-         CASE WHEN is_start THEN to_cell_id(start_lon, start_lat) ELSE to_cell_id(end_lon, end_lat) END AS cell
-  FROM {view}
-  WHERE is_in_nyc(start_lon, start_lat) AND is_in_nyc(end_lon, end_lat))
-GROUP BY cell, is_start, window(event_time, '15 minutes', '5 minutes')
-HAVING count(*) > {threshold}
+  SELECT cell, is_start, rides, explode(array(slot, slot - INTERVAL 5 MINUTES, slot - INTERVAL 10 MINUTES)) AS window_start
+  FROM (
+    SELECT *, sum(rides) OVER (
+      PARTITION BY cell, is_start ORDER BY slot RANGE BETWEEN INTERVAL 10 MINUTES PRECEDING AND INTERVAL 10 MINUTES FOLLOWING) AS around
+    FROM (
+      SELECT cell, is_start, slot, count(*) AS rides
+      FROM (
+        SELECT DISTINCT seq, is_start, timestamp_seconds(unix_seconds(event_time) - pmod(unix_seconds(event_time), 300)) AS slot,
+               CASE WHEN is_start THEN to_cell_id(start_lon, start_lat) ELSE to_cell_id(end_lon, end_lat) END AS cell
+        FROM {view}
+        WHERE is_in_nyc(start_lon, start_lat) AND is_in_nyc(end_lon, end_lat))
+      GROUP BY cell, is_start, slot))
+  WHERE around > {threshold})
+GROUP BY cell, is_start, window_start
+HAVING sum(rides) > {threshold}
 """
 
 
@@ -81,7 +93,7 @@ def popular_places_sql(rides: DataFrame, fares: DataFrame, threshold: int = 20)
     """Popular places written in SQL over the registered ride view and geo functions."""
     spark = rides.sparkSession
     register_sql_functions(spark)
-    taxi_sql_views(distinct_deliveries(rides), fares, rides_view="popular_rides", fares_view="popular_fares")
+    taxi_sql_views(rides, fares, rides_view="popular_rides", fares_view="popular_fares", more=["seq"])
     return spark.sql(POPULAR_PLACES_QUERY.format(view="popular_rides", threshold=int(threshold)))
 
 

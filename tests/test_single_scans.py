@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from eventide.plans import accounts, cars, prediction, rides
+from eventide.plans import accounts, cars, prediction, rides, sql_views
 from eventide.sources.tables import read_table
 
 JOBS = {
@@ -30,3 +30,9 @@ def test_input_is_scanned_once(spark, sf001, name):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("FileScan") == 1
+
+
+def test_popular_places_copy_counts_instead_of_rides_into_windows(spark, sf001):
+    for run in (rides.run_popular_places, sql_views.run_popular_places_sql):
+        plan = run(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        assert "Expand" not in plan

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.basics import arrival_watermark, distinct_deliveries, latest_per_key
-from eventide.session import scratch_path
+from eventide.session import checkpoint_root, scratch_path
 from eventide.sources.tables import read_table
 from eventide.streaming.storage import read_batches, write_batch_once
 
@@ -42,13 +42,16 @@ def read_output(spark: SparkSession, root: str, name: str) -> DataFrame:
 def route_rides_and_fares(rides: DataFrame, fares: DataFrame, delay_seconds: float = 60.0) -> dict[str, DataFrame]:
     """STARTs and fares sorted into late rows, matches and rows without a partner.
 
-    A row is late when its start_time is at or before the watermark of its own input.
+    A row is late when its start_time is at or before the watermark of its own input. Both inputs are
+    judged once and checkpointed, as several of the outputs are made from each.
     """
     late = F.coalesce(F.col("start_time") <= F.col("watermark"), F.lit(False))
-    starts = distinct_deliveries(rides.filter("is_start"), "ride_id", "taxi_id", "start_time")
-    starts = arrival_watermark(starts, "start_time", delay_seconds).select("ride_id", F.col("seq").alias("ride_seq"), "taxi_id", "start_time", late.alias("late"))
-    paid = arrival_watermark(distinct_deliveries(fares, "ride_id", "start_time", "total_fare"), "start_time", delay_seconds)
-    paid = paid.select("ride_id", F.col("seq").alias("fare_seq"), "start_time", "total_fare", late.alias("late"))
+    checkpoint_root(rides.sparkSession)
+    started = rides.filter("is_start")
+    starts = arrival_watermark(distinct_deliveries(started, "ride_id", "taxi_id", "start_time"), "start_time", delay_seconds, source=started)
+    starts = starts.select("ride_id", F.col("seq").alias("ride_seq"), "taxi_id", "start_time", late.alias("late")).checkpoint()
+    paid = arrival_watermark(distinct_deliveries(fares, "ride_id", "start_time", "total_fare"), "start_time", delay_seconds, source=fares)
+    paid = paid.select("ride_id", F.col("seq").alias("fare_seq"), "start_time", "total_fare", late.alias("late")).checkpoint()
     on_time, paid_on_time = starts.filter("not late").drop("late"), paid.filter("not late").drop("late")
     return {
         "late_rides": starts.filter("late").drop("late"),

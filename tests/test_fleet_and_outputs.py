@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
 from eventide.plans.fleet import demand_forecast_hourly
 from eventide.plans.rides import hourly_cell_demand
 from eventide.sources.outputs import output_report, publish, route_rides_and_fares
-from eventide.sources.tables import read_table
+from eventide.sources.tables import SCHEMAS, read_table
 from eventide.sources.trips import load_trips
 
 
@@ -44,6 +47,35 @@ def test_publishing_twice_changes_nothing(spark, sf001, tmp_path):
     assert sorted(output_report(spark, root).collect()) == first and len(first) == 6
 
 
+def test_outputs_are_made_from_rows_that_were_judged_once(spark, sf001):
+    routed = route_rides_and_fares(read_table(spark, sf001, "rides"), read_table(spark, sf001, "fares"))
+    for rows in routed.values():
+        assert "FileScan" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_repeats_and_gaps_are_published_as_they_came(spark, tmp_path):
+    """Made-up rows: deliveries that come twice, a ride with two fares, a fare without an amount and one without a ride."""
+    def ride(number, second, seq):
+        at = dt.datetime(2024, 4, 1) + dt.timedelta(seconds=second)
+        return (number, True, at, at, -73.9, 40.7, -73.9, 40.7, 1, 1, 1, seq)
+
+    def fare(number, second, amount, seq):
+        return (number, 1, 1, dt.datetime(2024, 4, 1) + dt.timedelta(seconds=second), "CSH", None, None, amount and Decimal(amount), seq)
+
+    rides = [ride(1, 0, 1), ride(1, 0, 1), ride(2, 100, 2), ride(3, 0, 3), ride(4, 90, 4)]
+    fares = [fare(1, 0, 5, 1), fare(1, 0, 5, 1), fare(1, 10, 7, 2), fare(9, 20, None, 3), fare(None, 30, 3, 4)]
+    tables = [spark.createDataFrame(rides, SCHEMAS["rides"]), spark.createDataFrame(fares, SCHEMAS["fares"])]
+    reports = []
+    for root, (started, paid) in (("all", tables), ("none", [t.limit(0) for t in tables])):
+        publish(route_rides_and_fares(started, paid), str(tmp_path / root))
+        reports.append({r.output: (r["rows"], r.rides, r.total) for r in output_report(spark, str(tmp_path / root)).collect()})
+    assert reports[0] == {
+        "late_rides": (1, 1, None), "late_fares": (0, 0, 0), "matched": (2, 1, 12),
+        "unmatched_rides": (2, 2, None), "unmatched_fares": (2, 1, 3), "latest_fares": (3, 2, 10),
+    }
+    assert reports[1] == {name: (0, 0, None if name.endswith("_rides") else 0) for name in reports[0]}
+
+
 def test_loading_trips_twice_changes_nothing(spark, sf001, tmp_path):
     lines, root = read_table(spark, sf001, "landing_lines"), str(tmp_path / "trips")
     load_trips(lines, root)
